@@ -26,12 +26,13 @@ from panelspark.operators.timeseries import compound
 MEMBERSHIP_START = "1990-01-31"
 MEMBERSHIP_END = "2023-12-29"
 
-_OPEN_END = F.lit("9999-12-31").cast("date")
+#: Stand-in end date of an open spell.
+OPEN_END = "9999-12-31"
 
 
 def spell_covers(date_col: Column, start: Column, end: Column) -> Column:
     """start <= date <= end, a NULL end meaning the spell is still open."""
-    return (date_col >= start) & (date_col <= F.coalesce(end, _OPEN_END))
+    return (date_col >= start) & (date_col <= F.coalesce(end, F.lit(OPEN_END).cast("date")))
 
 
 def spells_on(membership: DataFrame, as_of: str) -> DataFrame:

@@ -6,7 +6,15 @@ gives every job the same types whatever file produced the data.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
+
+#: Column types used by the source tables.
+_TYPES: dict[str, DataType] = {
+    "DATE": DateType(), "BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(),
+    "STRING": StringType(), "TIMESTAMP_NTZ": TimestampNTZType(),
+}
 
 _DDL = {
     "stock_month": (
@@ -42,7 +50,16 @@ _DDL = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+
+def _struct(ddl: str) -> StructType:
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
+
+SCHEMAS: dict[str, StructType] = {name: _struct(ddl) for name, ddl in _DDL.items()}
 
 #: Tables whose row counts the inventory job reports, in a fixed order.
 SOURCE_TABLES = tuple(_DDL)
