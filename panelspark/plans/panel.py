@@ -197,11 +197,8 @@ def leave_one_out_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total market cap of each security's industry peers on its date, excluding itself."""
     panel = panel_of(spark, data_dir).select(
         "permno", "date", F.floor(F.col("siccd") / 100).cast("int").alias("industry"), "market_cap")
-    totals = panel.groupBy("date", "industry").agg(F.sum("market_cap").alias("_total")).select(
-        F.col("date").alias("_t_date"), F.col("industry").alias("_t_industry"), "_total")
-    cond = (F.col("date") == F.col("_t_date")) & F.col("industry").eqNullSafe(F.col("_t_industry"))
-    return panel.join(totals, cond, "left").select(
-        "permno", "date", "industry", "market_cap", (F.col("_total") - F.col("market_cap")).alias("peer_cap"))
+    return reconcile.leave_one_out_sum(panel, ["date", "industry"], "market_cap", "peer_cap").select(
+        "permno", "date", "industry", "market_cap", "peer_cap")
 
 
 def cross_section_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:

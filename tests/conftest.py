@@ -54,3 +54,13 @@ def sf0001() -> str:
 @pytest.fixture()
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "tables")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no folder of odd rows beside the scale folders")
+    return path
