@@ -28,7 +28,7 @@ def panel_of(spark: SparkSession, data_dir: str, start_date: str = P.DEFAULT_STA
 
 def store_panel(panel: DataFrame, path: str) -> None:
     """Replace the stored panel, partitioned by year."""
-    write_table(panel.withColumn("year", F.year("date")), path, ["year"])
+    write_table(panel.withColumn("year", F.year("date")), path, ["year"], ["permno", "date"])
 
 
 def build_security_panel(spark: SparkSession, data_dir: str, start_date: str = P.DEFAULT_START,

@@ -27,7 +27,7 @@ def repo_trades_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     clean, rejected = R.split_ingest(read_table(spark, data_dir, "repo_trades"))
     write_table(rejected, table_path(spark, "repo_trades_quarantine", out_dir))
     path = table_path(spark, "repo_trades_clean", out_dir)
-    write_table(clean, path, ["start_date"])
+    write_table(clean, path, ["start_date"], ["trade_id"])
     return read_written(spark, path, R.TRADE_COLUMNS)
 
 

@@ -13,8 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path`` with ``df``, optionally partitioned."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, optionally partitioned.
+
+    For a partitioned table the rows are first range-partitioned on the partition
+    columns (then ``cluster_by``), so each task writes a contiguous run of
+    partition folders instead of one file per folder per task, and a large
+    folder is still split over several tasks.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -92,7 +92,8 @@ def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: st
     ).drop("window")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("day", F.col("hour").cast("date")), path, ["collateral_type", "hour"], "day")
+        upsert_partitions(batch.withColumn("month", F.trunc(F.col("hour").cast("date"), "month")), path,
+                          ["collateral_type", "hour"], "month")
 
     w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", path + "_progress")
     _run(w, available_now)
@@ -111,7 +112,7 @@ def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     ).drop("window")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("day_part", F.col("day")), path, ["collateral_type", "day"], "day_part")
+        upsert_partitions(batch.withColumn("month", F.trunc("day", "month")), path, ["collateral_type", "day"], "month")
 
     w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", path + "_progress")
     _run(w, available_now)
