@@ -20,8 +20,14 @@ from panelspark.operators.panel import previous_month_value
 INDEX_RETURN_SERIES = ("vwretd", "vwretx", "ewretd", "ewretx")
 
 
-def _drop_first_date(df: DataFrame, first_date) -> DataFrame:
-    return df.where(F.col("date") > first_date)
+def _drop_first_date(df: DataFrame) -> DataFrame:
+    """Drop rows of the earliest date of a per-date aggregate.
+
+    Every input date appears in the aggregate, so its minimum is the input's
+    earliest date; the window runs over the small aggregated table only.
+    """
+    first = F.min("date").over(Window.partitionBy())
+    return df.withColumn("_first", first).where(F.col("date") > F.col("_first")).drop("_first")
 
 
 def equal_weighted_index(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,9 +71,7 @@ def value_weighted_index(panel: DataFrame, by: Sequence[str] = (), cap_expr=None
     out = lagged.groupBy(*by, "date").agg(
         vw("ret").alias("vwretd"), vw("retx").alias("vwretx"), F.sum("cap").alias("totval")
     )
-    if drop_first:
-        out = _drop_first_date(out, panel.agg(F.min("date")).scalar())
-    return out
+    return _drop_first_date(out) if drop_first else out
 
 
 def market_indices_by_group(panel: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -87,7 +91,7 @@ def market_indices_by_group(panel: DataFrame, by: Sequence[str]) -> DataFrame:
         vw("ret").alias("vwretd"), vw("retx").alias("vwretx"), F.sum("cap").alias("totval"),
         F.avg("ret").alias("ewretd"), F.avg("retx").alias("ewretx"), F.count(F.lit(1)).alias("totcnt"),
     )
-    return _drop_first_date(out, panel.agg(F.min("date")).scalar())
+    return _drop_first_date(out)
 
 
 def compare_with_published(published: DataFrame, vw: DataFrame, ew: DataFrame) -> DataFrame:

@@ -76,11 +76,13 @@ def attach_latest_name(stock: DataFrame, names: DataFrame, keep_unmatched: bool
     cond = (F.col("permno") == F.col("_n_permno")) & F.col("date").between(F.col("namedt"), F.col("nameendt"))
     joined = stock.join(n, cond, "left" if keep_unmatched else "inner").drop("_n_permno")
     spell_cols = ["namedt", "nameendt", "comnam", "shrcd", "exchcd", "shrcls", "naics", "siccd"]
-    stock_cols = [c for c in stock.columns]
-    # One row per stock row: keep the spell struct with the greatest namedt.
-    latest = F.max_by(F.struct(*spell_cols), F.col("namedt"))
-    grouped = joined.groupBy(*stock_cols).agg(latest.alias("_spell"))
-    return grouped.select(*stock_cols, *[F.col(f"_spell.{c}").alias(c) for c in spell_cols])
+    # One row per stock row: the spell with the greatest namedt. The window is
+    # keyed by the whole stock row (permno and date first) and runs inside the
+    # partitioning by permno, so it needs no shuffle of its own.
+    key = ["permno", "date"] + [c for c in stock.columns if c not in ("permno", "date")]
+    w = Window.partitionBy(*key).orderBy(F.col("namedt").desc_nulls_last())
+    ranked = joined.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select(*stock.columns, *spell_cols)
 
 
 def attach_same_month_delisting(stock: DataFrame, delistings: DataFrame) -> DataFrame:

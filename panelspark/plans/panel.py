@@ -145,13 +145,17 @@ def quarter_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_caps_on_date(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` largest securities by adjusted market cap on the panel's latest date."""
-    panel = panel_of(spark, data_dir)
-    latest = panel.agg(F.max("date")).scalar()
-    top = panel.where((F.col("date") == latest) & F.col("market_cap").isNotNull()).orderBy(
-        F.col("market_cap").desc(), F.col("permno").asc()).limit(k)
+    """The ``k`` largest securities by adjusted market cap on the panel's latest date.
+
+    A top-k on (date desc, cap desc, permno) keeps at most ``k`` rows per task, and
+    holds every row of the latest date that can rank; the small result is then cut
+    to that date and numbered.
+    """
+    panel = panel_of(spark, data_dir).where(F.col("market_cap").isNotNull())
+    top = panel.orderBy(F.col("date").desc(), F.col("market_cap").desc(), F.col("permno").asc()).limit(k)
     w = Window.partitionBy().orderBy(F.col("market_cap").desc(), F.col("permno").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "permno", "date", "market_cap")
+    latest = top.withColumn("_latest", F.max("date").over(Window.partitionBy())).where(F.col("date") == F.col("_latest"))
+    return latest.select(F.row_number().over(w).cast("int").alias("rank"), "permno", "date", "market_cap")
 
 
 def security_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +206,17 @@ def leave_one_out_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_section_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the previous-month-cap weighted median return and its quartile band."""
+    """Per month, the previous-month-cap weighted median return and its quartile band.
+
+    On the panel's earliest date no security has a lagged cap, so it has no
+    weighted rows; it is dropped from the date list on the small table of dates.
+    """
     panel = panel_of(spark, data_dir)
     lagged = with_lagged_cap(panel)
-    first = panel.agg(F.min("date")).scalar()
-    dates = panel.select("date").distinct().where(F.col("date") > first)
-    q = weighted_quantiles(lagged.where(F.col("date") > first), "ret", "lag_cap", (0.25, 0.5, 0.75), ["date"])
+    dates = panel.select("date").distinct()
+    dates = dates.withColumn("_first", F.min("date").over(Window.partitionBy())).where(
+        F.col("date") > F.col("_first")).drop("_first")
+    q = weighted_quantiles(lagged, "ret", "lag_cap", (0.25, 0.5, 0.75), ["date"])
     wide = q.groupBy("date").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in ((0.25, "lower"), (0.5, "median"), (0.75, "upper"))],
         F.max("n").alias("n_weighted"),

@@ -584,6 +584,94 @@ SELECT * FROM index_series WHERE caldt BETWEEN DATE '1965-01-29' AND DATE '2022-
 
 MEMBERSHIP_SPELLS_EXTRACT_SQL = "SELECT * FROM membership"
 
+CROSS_SECTION_RETURN_BANDS_SQL = _with_panel(f""", {_LAGGED_CAP.strip()},
+{_WQ.format(by="date,", grp="date", src="SELECT date, ret AS v, lag_cap AS w FROM lagged", qs="[0.25, 0.5, 0.75]").strip()}
+SELECT d.date,
+  max(wq.quantile) FILTER (WHERE wq.q = 0.25) AS lower,
+  max(wq.quantile) FILTER (WHERE wq.q = 0.5) AS median,
+  max(wq.quantile) FILTER (WHERE wq.q = 0.75) AS upper,
+  coalesce(max(wq.n), 0) AS n_weighted
+FROM (SELECT DISTINCT date FROM panel WHERE date > (SELECT min(date) FROM panel)) d
+LEFT JOIN wq ON wq.date = d.date GROUP BY d.date
+""")
+
+WEIGHTED_MEDIAN_BANDS_SQL = f"""WITH {_TRADES.strip()},
+{_WQ.format(by="day,", grp="day", src="SELECT trade_ts::DATE AS day, rate AS v, start_leg_amount AS w FROM trades", qs="[0.25, 0.5, 0.75]").strip()},
+days AS (SELECT DISTINCT trade_ts::DATE AS day FROM trades),
+daily AS (
+  SELECT d.day, max(wq.quantile) FILTER (WHERE wq.q = 0.25) AS lo, max(wq.quantile) FILTER (WHERE wq.q = 0.5) AS me,
+         max(wq.quantile) FILTER (WHERE wq.q = 0.75) AS up
+  FROM days d LEFT JOIN wq ON wq.day = d.day GROUP BY d.day
+)
+SELECT day,
+  CASE WHEN count(lo) OVER w = 5 THEN avg(lo) OVER w * 100 END AS lower,
+  CASE WHEN count(me) OVER w = 5 THEN avg(me) OVER w * 100 END AS median,
+  CASE WHEN count(up) OVER w = 5 THEN avg(up) OVER w * 100 END AS upper
+FROM daily WINDOW w AS (ORDER BY day ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+_PEARSON = "CASE WHEN regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END"
+
+MEMBERSHIP_INDEX_COMPARISON_SQL = f"""WITH ap AS ({MEMBERSHIP_INDEX_APPROXIMATIONS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY indno ORDER BY date) AS rn FROM ap)
+SELECT indno, date, ret_approx_B - sprtrn AS gap_B, ret_approx_A - ret_approx_B AS gap_A_B,
+  CASE WHEN ret_approx_B IS NOT NULL THEN product(1 + ret_approx_B) OVER run END AS cumret_approx_B,
+  first_value(spindx) OVER (PARTITION BY indno ORDER BY date)
+    * coalesce(product(1 + CASE WHEN rn > 1 THEN ret_approx_B END) OVER run, 1) AS level_approx_B
+FROM r WINDOW run AS (PARTITION BY indno ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MEMBERSHIP_TRACKING_REPORT_SQL = f"""WITH ap AS ({MEMBERSHIP_INDEX_APPROXIMATIONS_SQL})
+SELECT indno, count(*) AS n_months,
+  {_PEARSON.format(a="sprtrn", b="ret_approx_A")} AS corr_A,
+  {_PEARSON.format(a="sprtrn", b="ret_approx_B")} AS corr_B,
+  abs(avg(ret_approx_A) - avg(sprtrn)) AS mean_gap_A, abs(avg(ret_approx_B) - avg(sprtrn)) AS mean_gap_B,
+  min(n_constituents) AS min_constituents, max(n_constituents) AS max_constituents,
+  max(cumret_approx_A) / ((DATE '2023-12-29' - DATE '1990-01-31') / 365.25) AS peak_cumret_A_per_year,
+  max(sp500_cumret) / ((DATE '2023-12-29' - DATE '1990-01-31') / 365.25) AS peak_cumret_actual_per_year,
+  arg_min(sp500_market_cap_norm / nullif(spindx, 0), date) AS first_level_ratio
+FROM ap GROUP BY indno
+"""
+
+MARKET_INDEX_TRACKING_REPORT_SQL = f"""WITH c AS ({MARKET_INDEX_COMPARISON_SQL}),
+l AS (
+  SELECT date, totcnt, totcnt_manual, unnest(['vwretd', 'vwretx', 'ewretd', 'ewretx']) AS series,
+         unnest([vwretd, vwretx, ewretd, ewretx]) AS pub,
+         unnest([vwretd_manual, vwretx_manual, ewretd_manual, ewretx_manual]) AS man
+  FROM c
+),
+p AS (
+  SELECT *,
+    CASE WHEN pub IS NOT NULL THEN product(1 + pub) OVER run END AS ppub,
+    CASE WHEN man IS NOT NULL THEN product(1 + man) OVER run END AS pman
+  FROM l WINDOW run AS (PARTITION BY series ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT series,
+  count(*) FILTER (WHERE pub IS NOT NULL AND man IS NOT NULL) AS n_months,
+  avg(abs(pub - man)) AS mean_abs_error, max(abs(pub - man)) AS max_abs_error,
+  count(*) FILTER (WHERE pub * man > 0) / count(*) AS sign_agreement,
+  {_PEARSON.format(a="pub", b="man")} AS correlation,
+  max(abs(ppub - pman)) / ((DATE '2022-12-31' - DATE '1965-01-29') / 365.25) AS max_cum_gap_per_year,
+  max(abs(totcnt - totcnt_manual) / totcnt_manual) AS max_count_gap
+FROM p GROUP BY series
+"""
+
+PUBLISHED_RETURN_CORRELATIONS_SQL = """
+WITH l AS (
+  SELECT unnest(['vwretd', 'vwretx', 'ewretd', 'ewretx', 'sprtrn']) AS series_a,
+         unnest([vwretd, vwretx, ewretd, ewretx, sprtrn]) AS a, vwretd, vwretx, ewretd, ewretx, sprtrn
+  FROM index_series
+),
+ll AS (
+  SELECT series_a, a, unnest(['vwretd', 'vwretx', 'ewretd', 'ewretx', 'sprtrn']) AS series_b,
+         unnest([vwretd, vwretx, ewretd, ewretx, sprtrn]) AS b FROM l
+)
+SELECT series_a, series_b,
+  CASE WHEN series_a = series_b THEN CASE WHEN regr_sxx(a, a) > 0 THEN 1.0 END
+       WHEN regr_sxx(a, b) > 0 AND regr_syy(a, b) > 0 THEN regr_sxy(a, b) / sqrt(regr_sxx(a, b) * regr_syy(a, b)) END AS correlation
+FROM ll GROUP BY series_a, series_b
+"""
+
 BUILD_SECURITY_PANEL_SQL = SECURITY_PANEL_SQL
 
 
