@@ -672,6 +672,30 @@ SELECT series_a, series_b,
 FROM ll GROUP BY series_a, series_b
 """
 
+_ON_TIME_TRADES = """
+counted AS (
+  SELECT DISTINCT trade_id, trade_ts, collateral_type,
+         CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate, start_leg_amount
+  FROM repo_trades WHERE report_ts <= trade_ts + INTERVAL 3 DAY
+)"""
+
+REPO_DAILY_RATE_STREAM_SQL = f"""WITH {_ON_TIME_TRADES.strip()}
+SELECT collateral_type, trade_ts::DATE AS day,
+  sum(rate * start_leg_amount) FILTER (WHERE rate IS NOT NULL AND start_leg_amount IS NOT NULL)
+    / nullif(sum(start_leg_amount) FILTER (WHERE rate IS NOT NULL AND start_leg_amount IS NOT NULL), 0) AS weighted_rate,
+  count(*) AS n_trades, sum(start_leg_amount) AS total_amount
+FROM counted GROUP BY collateral_type, trade_ts::DATE
+"""
+
+REPO_HOURLY_LAST_RATE_STREAM_SQL = f"""WITH {_ON_TIME_TRADES.strip()}
+SELECT collateral_type, date_trunc('hour', trade_ts) AS hour,
+  arg_max(rate, (trade_ts, trade_id)) FILTER (WHERE rate IS NOT NULL) AS last_rate,
+  count(*) AS n_trades, sum(start_leg_amount) AS total_amount
+FROM counted GROUP BY collateral_type, date_trunc('hour', trade_ts)
+"""
+
+PANEL_UPSERT_STREAM_SQL = SECURITY_PANEL_SQL
+
 BUILD_SECURITY_PANEL_SQL = SECURITY_PANEL_SQL
 
 

@@ -9,6 +9,8 @@ everything present and stops; without it the job keeps running.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,41 @@ from panelspark.sources.tables import read_table
 from panelspark.streaming.upsert import upsert_partitions
 
 #: Watermark delay: reports up to three days late still count, so state for an
-#: hour or day is kept until the newest trade time is three days past it.
-LATENESS = "3 days 1 second"
+#: hour or day is kept until the newest trade time is three days past it, plus an
+#: hour of slack for files that arrive slightly out of order.
+LATENESS = "3 days 1 hour"
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """File stream over ``<data_dir>/<name>.parquet`` files, in file order."""
-    return (spark.readStream.schema(schema_of(name))
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+    """File stream over the table ``<data_dir>/<name>.parquet``, in file order.
+
+    A table stored as a folder streams the folder's files; a table stored as one
+    file streams that file from its parent folder.
+    """
+    location = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, location):
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _sink(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
+    """Location of a streaming job's table; by default tagged with its source folder.
+
+    A stream's table and progress belong to one source, so two sources never
+    write into the same table by accident.
+    """
+    if out_dir is not None:
+        return table_path(spark, name, out_dir)
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return table_path(spark, f"{name}_{tag}")
 
 
 def _run(query_writer, available_now: bool):
@@ -41,6 +68,7 @@ def _run(query_writer, available_now: bool):
     q = writer.start()
     if available_now:
         q.awaitTermination()
+        q.stop()
     return q
 
 
@@ -52,7 +80,7 @@ def panel_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     static name and delisting tables, then upserted by (permno, date) into the
     panel table partitioned by year.
     """
-    path = table_path(spark, "security_panel_live", out_dir)
+    path = _sink(spark, "security_panel_live", data_dir, out_dir)
     names = read_table(spark, data_dir, "name_history")
     delistings = read_table(spark, data_dir, "delistings")
     spec = P.PanelSpec()
@@ -82,7 +110,7 @@ def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: st
 
     Hours are final once the watermark passes them; their state is then dropped.
     """
-    path = table_path(spark, "repo_hourly_last_rate", out_dir)
+    path = _sink(spark, "repo_hourly_last_rate", data_dir, out_dir)
     t = _counted_trades(spark, data_dir)
     order = F.when(F.col("rate").isNotNull(), F.struct("trade_ts", "trade_id"))
     agg = t.groupBy("collateral_type", F.window("_event", "1 hour"), hour_floor("trade_ts").alias("hour")).agg(
@@ -103,7 +131,7 @@ def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: st
 def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            available_now: bool = True) -> DataFrame:
     """Daily amount-weighted rate, trade count and amount per collateral type, from the trade stream."""
-    path = table_path(spark, "repo_daily_rate", out_dir)
+    path = _sink(spark, "repo_daily_rate", data_dir, out_dir)
     t = _counted_trades(spark, data_dir)
     agg = t.groupBy("collateral_type", F.window("_event", "1 day"), F.col("trade_ts").cast("date").alias("day")).agg(
         weighted_mean_expr("rate", "start_leg_amount").alias("weighted_rate"),
