@@ -35,10 +35,14 @@ def build_security_panel(spark: SparkSession, data_dir: str, start_date: str = P
                          end_date: str = P.DEFAULT_END, out_dir: str | None = None) -> DataFrame:
     """Build the panel, store it partitioned by year and return the stored table.
 
-    Repeated (permno, date) keys of the source are reported by
-    :func:`panel_key_check`; the panel itself has one row per key.
+    (permno, date) keys that repeat in the source stock file are stored beside it
+    as ``security_panel_repeated_keys`` (see :func:`panel_key_check`); the panel
+    itself has one row per key.
     """
     path = table_path(spark, "security_panel", out_dir)
+    stock = read_table(spark, data_dir, "stock_month")
+    write_table(reconcile.duplicate_key_report(stock, ["permno", "date"]),
+                table_path(spark, "security_panel_repeated_keys", out_dir))
     store_panel(panel_of(spark, data_dir, start_date, end_date), path)
     return read_written(spark, path, P.PANEL_COLUMNS)
 
