@@ -696,6 +696,28 @@ FROM counted GROUP BY collateral_type, date_trunc('hour', trade_ts)
 
 PANEL_UPSERT_STREAM_SQL = SECURITY_PANEL_SQL
 
+LINKED_FUNDAMENTALS_PANEL_SQL = _with_panel("""
+, pairs AS (
+  SELECT p.permno, p.date, p.market_cap, l.gvkey
+  FROM panel p LEFT JOIN link_table l
+    ON l.lpermno = p.permno AND substr(l.linktype, 1, 1) = 'L' AND l.linkprim IN ('C', 'P')
+   AND p.date >= l.linkdt AND p.date <= coalesce(l.linkenddt, DATE '9999-12-31')
+), facts AS (
+  SELECT DISTINCT gvkey, datadate, "at", "lt" FROM fundamentals
+  WHERE datafmt = 'STD' AND consol = 'C' AND indfmt = 'INDL'
+)
+SELECT pr.permno, pr.date, pr.gvkey, f.datadate, f."at", f."lt", pr.market_cap
+FROM pairs pr ASOF LEFT JOIN facts f ON f.gvkey = pr.gvkey AND pr.date >= f.datadate
+""")
+
+REPO_TRADES_INGEST_SQL = """
+SELECT DISTINCT trade_id, trade_ts, report_ts, start_date, dealer_id, upper(trim(trade_direction)) AS trade_direction,
+       collateral_type, tenor_days, CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate, start_leg_amount
+FROM repo_trades WHERE upper(trim(trade_direction)) IN ('RECEIVED', 'DELIVERED')
+"""
+
+MARKET_INDEX_REFRESH_SQL = MARKET_INDEX_COMPARISON_SQL
+
 BUILD_SECURITY_PANEL_SQL = SECURITY_PANEL_SQL
 
 
