@@ -11,7 +11,7 @@ from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
 from panelspark.operators.weighted import weighted_inverse_cdf, weighted_quantiles, weighted_std
 from panelspark.session import table_path
-from panelspark.sources.sinks import read_written, write_table
+from panelspark.sources.sinks import write_table
 from panelspark.sources.tables import read_table
 
 QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -23,12 +23,16 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_trades_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store clean trades partitioned by start date, and rejected rows in a quarantine table."""
+    """Store clean trades partitioned by start date, and rejected rows in a quarantine table.
+
+    Returns the clean trades. They are a deterministic function of the source
+    (repeated reports are identical), so the returned frame equals the stored
+    table without listing its many date folders again.
+    """
     clean, rejected = R.split_ingest(read_table(spark, data_dir, "repo_trades"))
     write_table(rejected, table_path(spark, "repo_trades_quarantine", out_dir))
-    path = table_path(spark, "repo_trades_clean", out_dir)
-    write_table(clean, path, ["start_date"], ["trade_id"])
-    return read_written(spark, path, R.TRADE_COLUMNS)
+    write_table(clean, table_path(spark, "repo_trades_clean", out_dir), ["start_date"], ["trade_id"])
+    return clean
 
 
 def weighted_average_rate(spark: SparkSession, data_dir: str) -> DataFrame:
