@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.calendar import is_rebalance_month, month_start
+from panelspark.functions.calendar import REBALANCE_MONTHS, month_start
 from panelspark.functions.numeric import pearson
 from panelspark.operators.timeseries import compound
 
@@ -119,7 +119,7 @@ def member_weights(panel: DataFrame, membership: DataFrame, start: str = MEMBERS
     )
 
 
-def rebalance_calendar(dates: DataFrame, months: Sequence[int] = (3, 6, 9, 12)) -> DataFrame:
+def rebalance_calendar(dates: DataFrame, months: Sequence[int] = REBALANCE_MONTHS) -> DataFrame:
     """For each date: the latest rebalance date on or before it, and the previous date.
 
     Rebalance dates are the dates in ``months`` plus the earliest date. The input

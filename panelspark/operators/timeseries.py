@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.calendar import month_end, month_number
-
 #: Period numbering and labels for calendar lags and grids: a number that steps by
 #: one from period to period, and the label date of a period number.
 PERIODS = {
@@ -185,5 +183,5 @@ def first_over(value: Column | str, partition_by: Sequence[str], order_by: Seque
 
 __all__ = [
     "PERIODS", "row_lag", "calendar_lag", "compound", "level_returns", "monthly_grid_fill",
-    "resample_last", "trailing_mean", "first_over", "month_end", "month_number",
+    "resample_last", "trailing_mean", "first_over",
 ]
