@@ -87,7 +87,7 @@ def panel_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = P.build_panel(batch, names, delistings, spec).withColumn("year", F.year("date"))
-        upsert_partitions(rows, path, ["permno", "date"], "year")
+        upsert_partitions(rows, path, ["permno", "date"], "year", batch_id)
 
     w = stream_table(spark, data_dir, "stock_month").writeStream.foreachBatch(merge).option(
         "checkpointLocation", path + "_progress")
@@ -121,7 +121,7 @@ def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch.withColumn("month", F.trunc(F.col("hour").cast("date"), "month")), path,
-                          ["collateral_type", "hour"], "month")
+                          ["collateral_type", "hour"], "month", batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", path + "_progress")
     _run(w, available_now)
@@ -140,7 +140,8 @@ def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     ).drop("window")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("month", F.trunc("day", "month")), path, ["collateral_type", "day"], "month")
+        upsert_partitions(batch.withColumn("month", F.trunc("day", "month")), path, ["collateral_type", "day"], "month",
+                          batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", path + "_progress")
     _run(w, available_now)
