@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import month_start, years_between
 from panelspark.operators import membership as M
-from panelspark.plans.panel import panel_of
+from panelspark.plans.panel import panel_of, panel_snapshot
 from panelspark.session import table_path
 from panelspark.sources.schemas import SCHEMAS
 from panelspark.sources.sinks import read_written, write_table
@@ -59,7 +59,7 @@ def _calendar(panel: DataFrame) -> DataFrame:
 
 def rebalanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly rebalanced member weights held unchanged between rebalances."""
-    panel = panel_of(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir)
     weights = M.member_weights(panel, read_table(spark, data_dir, "membership"))
     return M.rebalanced_weights(weights, _calendar(panel))
 
@@ -72,12 +72,12 @@ def _method_b(panel: DataFrame, membership: DataFrame) -> DataFrame:
 
 def membership_index_method_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximation B: returns of the quarterly rebalanced cap-weighted member portfolio."""
-    return _method_b(panel_of(spark, data_dir), read_table(spark, data_dir, "membership"))
+    return _method_b(panel_snapshot(spark, data_dir), read_table(spark, data_dir, "membership"))
 
 
 def _approximations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TableSet(spark, data_dir)
-    panel = panel_of(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir)
     a = M.method_a(M.member_market_cap(panel, t.membership), t.index_series)
     return M.approximations(a, _method_b(panel, t.membership))
 
@@ -121,7 +121,7 @@ def free_float_index_level(spark: SparkSession, data_dir: str, float_factors: Da
     that month; with no corporate-action data the divisor is then held.
     """
     t = TableSet(spark, data_dir)
-    panel = panel_of(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir)
     in_range = panel.where(F.col("date").between(F.lit(M.MEMBERSHIP_START).cast("date"), F.lit(M.MEMBERSHIP_END).cast("date")))
     members = M.member_rows(in_range.withColumns({"price": F.col("prc"), "shares": F.col("shrout")}), t.membership,
                             ["price", "shares"])

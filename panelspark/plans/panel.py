@@ -12,7 +12,7 @@ from panelspark.operators import reconcile, timeseries
 from panelspark.operators.describe import describe_columns
 from panelspark.operators.indices import with_lagged_cap
 from panelspark.operators.weighted import weighted_quantiles
-from panelspark.session import table_path
+from panelspark.session import checkpoint_dir, table_path, unique_suffix
 from panelspark.sources.schemas import SOURCE_TABLES
 from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import TableSet, read_table
@@ -26,6 +26,19 @@ def panel_of(spark: SparkSession, data_dir: str, start_date: str = P.DEFAULT_STA
     return P.build_panel(t.stock_month, t.name_history, t.delistings, P.PanelSpec(start_date, end_date))
 
 
+def panel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel written once as Parquet under the checkpoint folder and read back.
+
+    Jobs that use the panel several times (dates, caps, weights, returns) read
+    this snapshot instead of re-running the scan, shuffle and joins for every
+    reference; the read keeps column pruning and filter pushdown. Each call writes
+    a new folder of its own, so concurrent jobs never share one.
+    """
+    path = checkpoint_dir(spark).rstrip("/") + f"/panel-{unique_suffix()}"
+    panel_of(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def store_panel(panel: DataFrame, path: str) -> None:
     """Replace the stored panel, partitioned by year."""
     write_table(panel.withColumn("year", F.year("date")), path, ["year"], ["permno", "date"])
@@ -215,7 +228,7 @@ def cross_section_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     On the panel's earliest date no security has a lagged cap, so it has no
     weighted rows; it is dropped from the date list on the small table of dates.
     """
-    panel = panel_of(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir)
     lagged = with_lagged_cap(panel)
     dates = panel.select("date").distinct()
     dates = dates.withColumn("_first", F.min("date").over(Window.partitionBy())).where(
