@@ -146,6 +146,34 @@ def rebalanced_weights(weights: DataFrame, calendar: DataFrame) -> DataFrame:
     return cal.join(set_weights, "rebalance_date", "inner").select("indno", "date", "permno", "rebalance_date", "weight")
 
 
+def rebalance_turnover(weights: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Change of the held portfolio at each rebalance after the first, per index.
+
+    The weights set on a rebalance date are compared with those set on the
+    previous rebalance date: ``n_added`` securities enter, ``n_removed`` leave and
+    ``turnover = 0.5 * sum |w_new - w_old|`` (one-way; 0 for an unchanged
+    portfolio, 1 for a full replacement). Both weight sets are keyed by the
+    rebalance they lead into, so a single full outer join on (indno, permno, date)
+    lines them up.
+    """
+    rebal = calendar.select("rebalance_date").distinct()
+    w = Window.partitionBy().orderBy("rebalance_date")
+    pairs = rebal.select(F.col("rebalance_date").alias("date"),
+                         F.lag("rebalance_date", 1).over(w).alias("prev_rebalance_date")).where(
+        F.col("prev_rebalance_date").isNotNull())
+    set_w = weights.where(F.col("weight").isNotNull()).select("indno", "permno", "date", "weight")
+    new = set_w.join(pairs.select("date"), "date", "left_semi").select(
+        "indno", "permno", "date", F.col("weight").alias("w_new"))
+    old = set_w.join(pairs, set_w["date"] == pairs["prev_rebalance_date"], "inner").select(
+        "indno", "permno", pairs["date"].alias("date"), F.col("weight").alias("w_old"))
+    both = new.join(old, ["indno", "permno", "date"], "full_outer")
+    return both.groupBy("indno", "date").agg(
+        F.count_if(F.col("w_old").isNull()).alias("n_added"),
+        F.count_if(F.col("w_new").isNull()).alias("n_removed"),
+        (F.lit(0.5) * F.sum(F.abs(F.coalesce("w_new", F.lit(0.0)) - F.coalesce("w_old", F.lit(0.0))))).alias("turnover"),
+    )
+
+
 def method_b(weights: DataFrame, calendar: DataFrame, panel: DataFrame, grid: DataFrame) -> DataFrame:
     """Approximation B: sum of the previous date's held weights times today's ``retx``.
 

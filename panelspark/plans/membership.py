@@ -70,6 +70,13 @@ def _method_b(panel: DataFrame, membership: DataFrame) -> DataFrame:
     return M.method_b(weights, _calendar(panel), panel, grid)
 
 
+def rebalance_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Securities added and removed, and one-way turnover, at each quarterly rebalance."""
+    panel = panel_snapshot(spark, data_dir)
+    weights = M.member_weights(panel, read_table(spark, data_dir, "membership"))
+    return M.rebalance_turnover(weights, _calendar(panel)).select("indno", "date", "n_added", "n_removed", "turnover")
+
+
 def membership_index_method_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximation B: returns of the quarterly rebalanced cap-weighted member portfolio."""
     return _method_b(panel_snapshot(spark, data_dir), read_table(spark, data_dir, "membership"))

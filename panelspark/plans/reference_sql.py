@@ -718,6 +718,19 @@ FROM repo_trades WHERE upper(trim(trade_direction)) IN ('RECEIVED', 'DELIVERED')
 
 MARKET_INDEX_REFRESH_SQL = MARKET_INDEX_COMPARISON_SQL
 
+REBALANCE_TURNOVER_SQL = _with_panel(f""", {_MEMBERS.strip()}, {_WEIGHTS.strip()}, {_STUDY.strip()}, {_CALENDAR.strip()},
+reb AS (SELECT DISTINCT rebalance_date FROM cal),
+pairs AS (SELECT rebalance_date AS date, lag(rebalance_date) OVER (ORDER BY rebalance_date) AS prev FROM reb),
+ws AS (SELECT indno, permno, date, weight FROM weights WHERE weight IS NOT NULL),
+nw AS (SELECT ws.indno, ws.permno, ws.date, ws.weight AS w_new FROM ws JOIN pairs p ON p.date = ws.date AND p.prev IS NOT NULL),
+ow AS (SELECT ws.indno, ws.permno, p.date, ws.weight AS w_old FROM ws JOIN pairs p ON p.prev = ws.date),
+b AS (SELECT coalesce(nw.indno, ow.indno) AS indno, coalesce(nw.date, ow.date) AS date, w_new, w_old
+      FROM nw FULL OUTER JOIN ow ON nw.indno = ow.indno AND nw.permno = ow.permno AND nw.date = ow.date)
+SELECT indno, date, count(*) FILTER (WHERE w_old IS NULL) AS n_added, count(*) FILTER (WHERE w_new IS NULL) AS n_removed,
+       0.5 * sum(abs(coalesce(w_new, 0) - coalesce(w_old, 0))) AS turnover
+FROM b GROUP BY indno, date
+""")
+
 BUILD_SECURITY_PANEL_SQL = SECURITY_PANEL_SQL
 
 

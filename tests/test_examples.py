@@ -299,6 +299,9 @@ def test_methods_a_and_b_example(spark):
     held = {(r.date, r.permno): r.weight for r in M.rebalanced_weights(weights, calendar).collect()}
     assert approx(held[(dates[2], 2)], 0.6) and (dates[2], 3) not in held
     assert approx(b[dates[2]], -0.08) and approx(b[dates[3]], -0.05)
+    turnover = M.rebalance_turnover(weights, calendar).collect()
+    assert len(turnover) == 1 and turnover[0].date == dates[1]
+    assert (turnover[0].n_added, turnover[0].n_removed) == (0, 0) and approx(turnover[0].turnover, 0.15)
 
 
 def test_monthly_grid_fill(spark):
