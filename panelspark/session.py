@@ -11,8 +11,10 @@ OUTPUT_DIR_CONF = "spark.panelspark.output.dir"
 
 #: Settings the jobs are tuned for. AQE re-plans joins and coalesces partitions at
 #: run time; skew-join splitting covers hot keys; the session zone is pinned so
-#: calendar functions never depend on the machine's zone.
+#: calendar functions never depend on the machine's zone. Batch jobs need no web
+#: UI, so none is started unless asked for.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
