@@ -92,3 +92,78 @@ def years_between(start: str, end: str) -> float:
     from datetime import date
 
     return (date.fromisoformat(end) - date.fromisoformat(start)).days / 365.25
+
+
+def business_day_on_or_before(d: Column | str) -> Column:
+    """``d`` when it is Monday to Friday, else the Friday before it."""
+    day = _col(d).cast("date")
+    dow = F.dayofweek(day)  # 1 = Sunday ... 7 = Saturday
+    return F.when(dow == 1, F.date_sub(day, 2)).when(dow == 7, F.date_sub(day, 1)).otherwise(day)
+
+
+def first_business_day(d: Column | str) -> Column:
+    """First Monday-to-Friday day on or after ``d``."""
+    day = _col(d).cast("date")
+    dow = F.dayofweek(day)
+    return F.when(dow == 1, F.date_add(day, 1)).when(dow == 7, F.date_add(day, 2)).otherwise(day)
+
+
+def _truncated_time(ts: Column, unit: str) -> Column:
+    y, mo, d = F.year(ts), F.month(ts), F.dayofmonth(ts)
+    h = F.hour(ts) if unit in ("h", "min", "s", "ms") else F.lit(0)
+    mi = F.minute(ts) if unit in ("min", "s", "ms") else F.lit(0)
+    if unit == "s":
+        sec = F.second(ts).cast("decimal(8,6)")
+    elif unit == "ms":
+        sec = (F.floor(F.date_part(F.lit("SECOND"), ts) * 1000) / 1000).cast("decimal(8,6)")
+    else:
+        sec = F.lit(0).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(y, mo, d, h, mi, sec)
+
+
+#: Supported frequency aliases: day, business day, week ending Sunday, month,
+#: quarter and year starts and ends (with business-day variants), and time units
+#: from hour to microsecond.
+FREQUENCIES = (
+    "D", "B", "W", "MS", "ME", "BMS", "BME", "QS", "QE", "BQS", "BQE", "YS", "YE", "BYS", "BYE",
+    "h", "min", "s", "ms", "us",
+)
+
+
+def period_label(ts: Column | str, freq: str) -> Column:
+    """Label of the period of frequency ``freq`` that contains ``ts``.
+
+    Day and longer frequencies give a DATE (start or end of the period, business
+    variants moved to the nearest Monday-to-Friday day inside it); hour and
+    shorter give the truncated TIMESTAMP_NTZ. Spark timestamps stop at
+    microseconds, so nanosecond frequencies are rejected.
+    """
+    t = _col(ts)
+    day = t.cast("date")
+    labels = {
+        "D": lambda: day,
+        "B": lambda: business_day_on_or_before(day),
+        "W": lambda: week_end_sunday(day),
+        "MS": lambda: month_start(day),
+        "ME": lambda: month_end(day),
+        "BMS": lambda: first_business_day(month_start(day)),
+        "BME": lambda: business_month_end(day),
+        "QS": lambda: quarter_start(day),
+        "QE": lambda: quarter_end(day),
+        "BQS": lambda: first_business_day(quarter_start(day)),
+        "BQE": lambda: business_day_on_or_before(quarter_end(day)),
+        "YS": lambda: year_start(day),
+        "YE": lambda: year_end(day),
+        "BYS": lambda: first_business_day(year_start(day)),
+        "BYE": lambda: business_day_on_or_before(year_end(day)),
+        "h": lambda: _truncated_time(t, "h"),
+        "min": lambda: _truncated_time(t, "min"),
+        "s": lambda: _truncated_time(t, "s"),
+        "ms": lambda: _truncated_time(t, "ms"),
+        "us": lambda: t.cast("timestamp_ntz"),
+    }
+    if freq in ("ns", "N"):
+        raise ValueError("nanosecond periods are finer than Spark timestamps (microseconds)")
+    if freq not in labels:
+        raise ValueError(f"unknown frequency {freq!r}; expected one of {', '.join(FREQUENCIES)}")
+    return labels[freq]()

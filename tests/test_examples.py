@@ -323,3 +323,18 @@ def test_trade_cleaning_and_quarantine(spark):
     got = sorted((r.trade_id, r.trade_direction, r.rate) for r in clean.collect())
     assert got == [(1, "RECEIVED", None), (2, "DELIVERED", 1.5)]
     assert sorted(r.trade_id for r in rejected.collect()) == [3, 4]
+
+
+def test_period_label_aliases(spark):
+    df = spark.createDataFrame([(dt.datetime(2023, 12, 30, 13, 45, 7, 123456),)], "ts timestamp_ntz")
+    freqs = ["D", "B", "W", "MS", "ME", "BMS", "BME", "QS", "QE", "BQS", "BQE", "YS", "YE", "BYS", "BYE", "h", "min", "s", "ms", "us"]
+    r = df.select(*[cal.period_label("ts", f).alias(f) for f in freqs]).first()
+    assert r["D"] == D(2023, 12, 30) and r["B"] == D(2023, 12, 29) and r["W"] == D(2023, 12, 31)
+    assert (r["MS"], r["ME"], r["BMS"], r["BME"]) == (D(2023, 12, 1), D(2023, 12, 31), D(2023, 12, 1), D(2023, 12, 29))
+    assert (r["QS"], r["QE"], r["BQS"], r["BQE"]) == (D(2023, 10, 1), D(2023, 12, 31), D(2023, 10, 2), D(2023, 12, 29))
+    assert (r["YS"], r["YE"], r["BYS"], r["BYE"]) == (D(2023, 1, 1), D(2023, 12, 31), D(2023, 1, 2), D(2023, 12, 29))
+    assert r["h"] == dt.datetime(2023, 12, 30, 13) and r["min"] == dt.datetime(2023, 12, 30, 13, 45)
+    assert r["s"] == dt.datetime(2023, 12, 30, 13, 45, 7) and r["ms"] == dt.datetime(2023, 12, 30, 13, 45, 7, 123000)
+    assert r["us"] == dt.datetime(2023, 12, 30, 13, 45, 7, 123456)
+    with pytest.raises(ValueError):
+        cal.period_label("ts", "ns")
