@@ -103,6 +103,7 @@ def weighted_quantiles(
     qs: Sequence[float],
     by: Sequence[str] = (),
     max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    old_style: bool = False,
 ) -> DataFrame:
     """Exact weighted quantiles per group, long format ``(*by, q, quantile, n)``.
 
@@ -111,6 +112,10 @@ def weighted_quantiles(
     q-quantile interpolates linearly between the neighbouring positions and takes
     the first or last value outside [p_1, p_n]. ``n`` counts the rows used. Groups
     without a qualifying row are absent. ``q`` must lie in [0, 1].
+
+    With ``old_style`` the positions are first rescaled to run from 0 at the first
+    row to 1 at the last; that equals evaluating the plain rule at
+    p_1 + q (p_n - p_1), which is how it is computed.
     """
     for q in qs:
         if not 0.0 <= q <= 1.0:
@@ -128,14 +133,36 @@ def weighted_quantiles(
     first_p = (F.col("_cum_w") - w * F.col("_copies") + w / 2) / W
     last_p = (F.col("_cum_w") - w / 2) / W
     cum = cum.withColumns({"_p0": first_p, "_p1": last_p})
+    if old_style:
+        ends = cum.groupBy(*by).agg(F.min("_p0").alias("_pa"), F.max("_p1").alias("_pb")) if by else \
+            cum.agg(F.min("_p0").alias("_pa"), F.max("_p1").alias("_pb"))
+        if by:
+            ends = ends.select(*[F.col(b).alias(f"_e_{b}") for b in by], "_pa", "_pb")
+            cond = None
+            for b in by:
+                e = F.col(b).eqNullSafe(F.col(f"_e_{b}"))
+                cond = e if cond is None else cond & e
+            cum = cum.join(ends, cond, "inner").drop(*[f"_e_{b}" for b in by])
+        else:
+            cum = cum.withColumns({c: ends.select(c).scalar() for c in ("_pa", "_pb")})
+
+    def target(q: float):
+        if old_style:
+            return F.col("_pa") + F.lit(float(q)) * (F.col("_pb") - F.col("_pa"))
+        return F.lit(float(q))
+
     aggs = [F.max("_tot_n").alias("n")]
     for i, q in enumerate(qs):
-        ql = F.lit(float(q))
+        ql = target(q)
+        if old_style:
+            cum = cum.withColumn(f"_t{i}", ql)
+            ql = F.col(f"_t{i}")
         lo = F.when(F.col("_p1") <= ql, F.col("_p1")).when(F.col("_p0") <= ql, ql)
         hi = F.when(F.col("_p0") >= ql, F.col("_p0")).when(F.col("_p1") >= ql, ql)
         aggs += [
             F.max(lo).alias(f"_lp{i}"), F.max_by(F.col(value), lo).alias(f"_lv{i}"),
             F.min(hi).alias(f"_hp{i}"), F.min_by(F.col(value), hi).alias(f"_hv{i}"),
+            F.max(ql).alias(f"_tq{i}"),
         ]
     per_group = cum.groupBy(*by).agg(*aggs) if by else cum.agg(*aggs)
     rows_q = []
@@ -143,7 +170,7 @@ def weighted_quantiles(
         lp, lv, hp, hv = (F.col(f"_{k}{i}") for k in ("lp", "lv", "hp", "hv"))
         est = (
             F.when(lv.isNull(), hv).when(hv.isNull(), lv).when(hp == lp, lv)
-            .otherwise(lv + (F.lit(float(q)) - lp) * (hv - lv) / (hp - lp))
+            .otherwise(lv + (F.col(f"_tq{i}") - lp) * (hv - lv) / (hp - lp))
         )
         rows_q.append(F.struct(F.lit(float(q)).alias("q"), est.alias("quantile")))
     return per_group.select(*by, "n", F.explode(F.array(*rows_q)).alias("_r")).select(

@@ -338,3 +338,13 @@ def test_period_label_aliases(spark):
     assert r["us"] == dt.datetime(2023, 12, 30, 13, 45, 7, 123456)
     with pytest.raises(ValueError):
         cal.period_label("ts", "ns")
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_weighted_quantile_old_style(spark, plan):
+    df = spark.createDataFrame([("g", 1.0, 1.0), ("g", 2.0, 1.0), ("g", 3.0, 2.0), ("h", 7.0, 3.0)], "k string, v double, w double")
+    got = {(r.k, r.q): r.quantile for r in weighted_quantiles(df, "v", "w", [0, 0.5, 1], ["k"], plan, old_style=True).collect()}
+    assert round(got[("g", 0.5)], 4) == 2.1667 and got[("g", 0.0)] == 1.0 and got[("g", 1.0)] == 3.0
+    assert got[("h", 0.5)] == 7.0
+    whole = {r.q: r.quantile for r in weighted_quantiles(df.where("k = 'g'"), "v", "w", [0.5], [], plan, old_style=True).collect()}
+    assert round(whole[0.5], 4) == 2.1667
