@@ -40,32 +40,38 @@ def key_overlap_stats(left: DataFrame, right: DataFrame, left_keys: Sequence[str
     )
 
 
-def set_difference(left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def set_difference(left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None,
+                   id_col: str | None = None) -> DataFrame:
     """Rows of ``left`` with no equal row in ``right``; NULL equals NULL, left repeats survive.
 
-    A left-anti join on null-safe equality of every column. Catalyst plans
-    null-safe keys as an equi-join, so this is a hash or sort-merge join.
+    A left-anti join on null-safe equality of every compared column. Catalyst
+    plans null-safe keys as an equi-join, so this is a hash or sort-merge join.
+    ``id_col`` names a left column (for example a row number) carried into the
+    output without being compared.
     """
-    cols = list(columns or left.columns)
+    cols = [c for c in (columns or left.columns) if c != id_col]
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
     cond = None
     for c in cols:
         e = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = e if cond is None else cond & e
-    return left.select(*cols).join(r, cond, "left_anti")
+    keep = ([id_col] if id_col else []) + cols
+    return left.select(*keep).join(r, cond, "left_anti")
 
 
-def frequency_table(df: DataFrame, column: str) -> DataFrame:
+def frequency_table(df: DataFrame, column: str, with_count: bool = True, with_cum_freq: bool = True) -> DataFrame:
     """Count, percent of rows and cumulative percent per value, most frequent first.
 
     NULL is a value of its own. Ties in the count are ordered by value ascending,
     NULL last. The running sum is a window over the small table of counts.
+    ``with_count`` and ``with_cum_freq`` drop those columns when false.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     whole = Window.partitionBy()
     order = whole.orderBy(F.col("n").desc(), F.col(column).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     freq = F.lit(100.0) * F.col("n") / F.sum("n").over(whole)
-    return counts.withColumn("freq", freq).withColumn("cum_freq", F.sum("freq").over(order)).select(column, "n", "freq", "cum_freq")
+    out = counts.withColumn("freq", freq).withColumn("cum_freq", F.sum("freq").over(order))
+    return out.select(column, *(["n"] if with_count else []), "freq", *(["cum_freq"] if with_cum_freq else []))
 
 
 def duplicate_key_report(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -348,3 +348,11 @@ def test_weighted_quantile_old_style(spark, plan):
     assert got[("h", 0.5)] == 7.0
     whole = {r.q: r.quantile for r in weighted_quantiles(df.where("k = 'g'"), "v", "w", [0.5], [], plan, old_style=True).collect()}
     assert round(whole[0.5], 4) == 2.1667
+
+
+def test_set_difference_keeps_row_ids(spark):
+    left = spark.createDataFrame([(0, 1, "a"), (1, 1, "a"), (2, 2, None), (3, 3, "c")], "row_id int, k int, s string")
+    right = spark.createDataFrame([(2, None), (3, "x")], "k int, s string")
+    got = sorted(tuple(r) for r in reconcile.set_difference(left, right, ["k", "s"], id_col="row_id").collect())
+    assert got == [(0, 1, "a"), (1, 1, "a"), (3, 3, "c")]
+    assert reconcile.frequency_table(left, "k", with_count=False, with_cum_freq=False).columns == ["k", "freq"]
