@@ -77,8 +77,9 @@ def weighted_std(df: DataFrame, value: str, weight: str, by: Sequence[str], ddof
         s = stats.select(*[F.col(b).alias(f"_s_{b}") for b in by], "_n", "_W", "_mu")
         joined = rows.join(s, cond, "inner")
     else:
-        # One group: the statistics are scalar subqueries, no join needed.
-        joined = rows.withColumns({c: stats.select(c).scalar() for c in ("_n", "_W", "_mu")})
+        # One group: the statistics are one scalar subquery, no join needed.
+        one = stats.select(F.struct("_n", "_W", "_mu")).scalar()
+        joined = rows.withColumns({c: one.getField(c) for c in ("_n", "_W", "_mu")})
     dev_aggs = [
         F.first("_n").alias("_n"), F.first("_W").alias("_W"),
         F.sum(w * (x - F.col("_mu")) * (x - F.col("_mu"))).alias("_ss"),
@@ -144,7 +145,8 @@ def weighted_quantiles(
                 cond = e if cond is None else cond & e
             cum = cum.join(ends, cond, "inner").drop(*[f"_e_{b}" for b in by])
         else:
-            cum = cum.withColumns({c: ends.select(c).scalar() for c in ("_pa", "_pb")})
+            one = ends.select(F.struct("_pa", "_pb")).scalar()
+            cum = cum.withColumns({c: one.getField(c) for c in ("_pa", "_pb")})
 
     def target(q: float):
         if old_style:
