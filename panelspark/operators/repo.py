@@ -87,10 +87,10 @@ def last_rate_grid(t: DataFrame) -> DataFrame:
     typed = t.where(F.col("collateral_type").isNotNull()).withColumn("day", trade_day())
     order = F.when(F.col("rate").isNotNull(), F.struct("trade_ts", "trade_id"))
     observed = typed.groupBy("collateral_type", "day").agg(F.max_by("rate", order).alias("last_rate"))
-    all_days = t.select(trade_day().alias("d"))
-    lo, hi = all_days.agg(F.min("d")).scalar(), all_days.agg(F.max("d")).scalar()
+    span = t.select(trade_day().alias("d")).agg(F.struct(F.min("d").alias("lo"), F.max("d").alias("hi"))).scalar()
     grid = typed.select("collateral_type").distinct().select(
-        "collateral_type", F.explode(F.sequence(lo, hi)).alias("day"), F.lit(None).cast("double").alias("last_rate")
+        "collateral_type", F.explode(F.sequence(span.getField("lo"), span.getField("hi"))).alias("day"),
+        F.lit(None).cast("double").alias("last_rate"),
     )
     return observed.unionByName(grid).groupBy("collateral_type", "day").agg(F.max("last_rate").alias("last_rate"))
 
