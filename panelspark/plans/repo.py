@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import repo as R
 from panelspark.operators.ordered import DEFAULT_MAX_GROUP_ROWS
+from panelspark.operators.sketch import weighted_rank_summary
 from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
 from panelspark.operators.weighted import weighted_inverse_cdf, weighted_quantiles, weighted_std
@@ -87,15 +88,24 @@ def grouped_weighted_quantiles(spark: SparkSession, data_dir: str, max_group_row
     return _per_dealer(t, weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"], max_group_rows))
 
 
-def approx_weighted_quantiles(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """Dealer rate quartiles as observed rates meeting a 1% weighted rank tolerance.
+def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
+    """Dealer rate quartiles within a weighted rank error, from mergeable summaries.
 
-    Each answer is the smallest observed rate whose cumulative amount share reaches
-    q, so its rank error is zero; rates are collapsed to their amount totals first,
-    which keeps the sort small for dealers with many repeated rates.
+    Each task summarises its own trades per dealer (at most 1 / ``rank_error``
+    points), only the summaries are shuffled, and the smallest summary rate whose
+    cumulative amount share reaches q is returned. That rate is an observed trade
+    rate; the share of amount strictly below it exceeds q by less than
+    ``rank_error`` and the share at or below it is at least q. The summaries per
+    dealer are bounded by tasks x points, so the final ordering runs as one small
+    window per dealer. ``n_trades`` is an exact count.
     """
     t = _trades(spark, data_dir)
-    return _per_dealer(t, weighted_inverse_cdf(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"], max_group_rows))
+    summary = weighted_rank_summary(t, "rate", "start_leg_amount", ["dealer_id"], rank_error)
+    qs = weighted_inverse_cdf(summary, "rate", "mass", QUARTILES, ["dealer_id"], max_group_rows=None)
+    counts = t.where(F.col("rate").isNotNull() & (F.col("start_leg_amount") > 0)).groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("_exact_n"))
+    qs = qs.join(counts, "dealer_id", "left").select("dealer_id", "q", "quantile", F.col("_exact_n").alias("n"))
+    return _per_dealer(t, qs)
 
 
 def weighted_median_bands(spark: SparkSession, data_dir: str, window_days: int = 5, scale: float = 100.0,

@@ -356,3 +356,27 @@ def test_set_difference_keeps_row_ids(spark):
     got = sorted(tuple(r) for r in reconcile.set_difference(left, right, ["k", "s"], id_col="row_id").collect())
     assert got == [(0, 1, "a"), (1, 1, "a"), (3, 3, "c")]
     assert reconcile.frequency_table(left, "k", with_count=False, with_cum_freq=False).columns == ["k", "freq"]
+
+
+def test_rank_summary_bounds_on_skewed_groups(spark):
+    import random
+
+    from panelspark.operators.sketch import weighted_rank_summary
+
+    rnd = random.Random(11)
+    # Made-up trades: one heavy group over many partitions, one with a single huge weight.
+    rows = [(1, round(rnd.gauss(2, 1), 3), rnd.choice([1.0, 5.0, 20.0])) for _ in range(5000)]
+    rows += [(2, float(i % 7), 1.0) for i in range(300)] + [(2, 9.0, 10_000.0)]
+    df = spark.createDataFrame(rows, "g long, v double, w double").repartition(7)
+    summary = weighted_rank_summary(df, "v", "w", ["g"], 0.01)
+    pts = summary.collect()
+    for g in (1, 2):
+        mine = [(v, w) for gg, v, w in rows if gg == g]
+        total = sum(w for _, w in mine)
+        got = [(r.v, r.mass) for r in pts if r.g == g]
+        assert math.isclose(sum(m for _, m in got), total, rel_tol=1e-9)
+        assert len(got) <= 7 * 101
+        for probe in sorted({v for v, _ in mine})[::17]:
+            true = sum(w for v, w in mine if v <= probe)
+            est = sum(m for v, m in got if v <= probe)
+            assert true - 0.01 * total - 1e-9 <= est <= true + 1e-9
