@@ -1,7 +1,9 @@
-"""Plan checks: every batch job stays JVM-side and never pairs rows without a key.
+"""Plan checks: batch jobs stay JVM-side and never pair rows without a key.
 
 A cartesian product or nested-loop join would grow with the product of two
-tables, and Python evaluation would leave whole-stage code generation.
+tables, and row-wise Python evaluation would leave whole-stage code generation.
+The one vectorised Python step, the per-task rank summary of the approximate
+quantiles, is allowed there and nowhere else.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ def test_plan_has_no_pairing_or_python(spark, sf0001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [p for p in FORBIDDEN if p in plan]
     assert not found, f"{name}: {found}"
+    assert ("MapInPandas" in plan) == (name == "approx_weighted_quantiles"), name
 
 
 def test_panel_scan_prunes_and_pushes(spark, sf0001):
