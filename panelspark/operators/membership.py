@@ -42,9 +42,11 @@ def spells_on(membership: DataFrame, as_of: str) -> DataFrame:
 
 def member_rows(panel: DataFrame, membership: DataFrame, columns: Sequence[str] = ("market_cap",)) -> DataFrame:
     """Panel rows of securities that are members of ``indno`` on the row's date, once each."""
+    # Repeated spells are removed before the join (with map-side combining), so
+    # copies of a spell can never multiply panel rows.
     spells = membership.select(
         F.col("permno").alias("_s_permno"), "indno", "mbrstartdt", "mbrenddt"
-    )
+    ).dropDuplicates()
     cond = (F.col("permno") == F.col("_s_permno")) & spell_covers(F.col("date"), F.col("mbrstartdt"), F.col("mbrenddt"))
     joined = panel.join(spells, cond, "inner")
     return joined.select("indno", "permno", "date", *columns).dropDuplicates(["indno", "permno", "date"])

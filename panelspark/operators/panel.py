@@ -157,9 +157,11 @@ def build_panel(stock: DataFrame, names: DataFrame, delistings: DataFrame, spec:
     The window filter reaches the Parquet scan as a pushed filter.
     """
     s = stock.where(within_warmup_range(F.col("date"), spec.start_date, spec.end_date)).drop("cusip")
-    # One shuffle by security serves the de-duplication, the spell pick, the
-    # delisting join and any later per-security window.
-    s = distinct_rows(s.repartition("permno"))
+    # Exact copies collapse first, with map-side combining, so even a key whose
+    # copies fill a third of the file reaches the shuffle at most once per task.
+    # One shuffle by security then serves the spell pick, the delisting join and
+    # any later per-security window.
+    s = distinct_rows(s).repartition("permno")
     named = attach_latest_name(s, names)
     named = named.where(F.col("shrcd").isin(*spec.share_codes))
     withd = attach_same_month_delisting(named, delistings)
