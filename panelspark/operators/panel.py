@@ -179,16 +179,3 @@ def previous_month_value(df: DataFrame, value: str, out: str, id_col: str = "per
     m = F.year(date_col) * 12 + F.month(date_col)
     prev_m = F.lag(m, 1).over(w)
     return df.withColumn(out, F.when(prev_m == m - 1, F.lag(F.col(value), 1).over(w)))
-
-
-def repeated_keys(stock: DataFrame, key: tuple[str, ...] = ("permno", "date")) -> DataFrame:
-    """Keys that occur on more than one row, with row and distinct-row counts.
-
-    Distinct rows compare every column with NULL equal to NULL.
-    """
-    per_row = stock.groupBy(*stock.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        per_row.groupBy(*key)
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
-        .where(F.col("n_rows") >= 2)
-    )

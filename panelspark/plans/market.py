@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.calendar import years_between
 from panelspark.operators import indices
 from panelspark.operators.describe import correlation_matrix
-from panelspark.operators.panel import DEFAULT_END, DEFAULT_START
+from panelspark.operators.panel import DEFAULT_END, DEFAULT_START, PANEL_COLUMNS
 from panelspark.operators.timeseries import level_returns
 from panelspark.plans.panel import panel_of, store_panel
 from panelspark.session import table_path
@@ -56,8 +56,6 @@ def market_index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     panel_path = table_path(spark, "security_panel", out_dir)
     store_panel(panel_of(spark, data_dir), panel_path)
-    from panelspark.operators.panel import PANEL_COLUMNS
-
     panel = read_written(spark, panel_path, PANEL_COLUMNS)
     comp_path = table_path(spark, "market_index_comparison", out_dir)
     write_table(_comparison(panel, read_table(spark, data_dir, "index_series")), comp_path)
