@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.functions import calendar as cal
+
 #: Period numbering and labels for calendar lags and grids: a number that steps by
 #: one from period to period, and the label date of a period number.
 PERIODS = {
@@ -162,6 +164,34 @@ def resample_last(
     return merged.select(*id_cols, lab.alias("period"), *value_cols)
 
 
+def _freq_grid(freq: str):
+    grids = {
+        "D": (lambda c: c.cast("date"), "1 DAY", None),
+        "W": (lambda c: F.date_sub(cal.week_end_sunday(c), 6), "7 DAYS", lambda s: F.date_add(s, 6)),
+        "MS": (cal.month_start, "1 MONTH", None),
+        "ME": (cal.month_start, "1 MONTH", cal.month_end),
+        "QS": (cal.quarter_start, "3 MONTHS", None),
+        "QE": (cal.quarter_start, "3 MONTHS", cal.quarter_end),
+        "YS": (cal.year_start, "1 YEAR", None),
+        "YE": (cal.year_start, "1 YEAR", cal.year_end),
+    }
+    if freq not in grids:
+        raise ValueError(f"unsupported resampling frequency {freq!r}; expected one of {', '.join(grids)}")
+    return grids[freq]
+
+
+def resample_last_freq(df: DataFrame, id_cols: Sequence[str], ts_col: str, value_cols: Sequence[str], freq: str,
+                       tiebreak: Sequence[str] = ()) -> DataFrame:
+    """:func:`resample_last` for a frequency alias.
+
+    ``D`` days, ``W`` weeks ending Sunday (labelled by the Sunday), ``MS``/``ME``
+    months, ``QS``/``QE`` quarters and ``YS``/``YE`` years, labelled by the first
+    or last day of the period.
+    """
+    start, step, label = _freq_grid(freq)
+    return resample_last(df, id_cols, ts_col, value_cols, start, step, label, tiebreak)
+
+
 def trailing_mean(value: Column | str, window_rows: int, min_periods: int | None, partition_by: Sequence[str], order_by: Sequence[str]) -> Column:
     """Mean over this and the previous ``window_rows - 1`` rows of the same partition.
 
@@ -183,5 +213,5 @@ def first_over(value: Column | str, partition_by: Sequence[str], order_by: Seque
 
 __all__ = [
     "PERIODS", "row_lag", "calendar_lag", "compound", "level_returns", "monthly_grid_fill",
-    "resample_last", "trailing_mean", "first_over",
+    "resample_last", "resample_last_freq", "trailing_mean", "first_over",
 ]

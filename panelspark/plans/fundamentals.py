@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions import calendar as cal
 from panelspark.operators import fundamentals as FU
 from panelspark.operators.reconcile import key_overlap_stats, set_difference
-from panelspark.operators.timeseries import resample_last
+from panelspark.operators.timeseries import resample_last_freq
 from panelspark.plans.panel import panel_of
 from panelspark.sources.tables import TableSet, read_table
 
@@ -59,6 +58,5 @@ def fundamentals_format_difference(spark: SparkSession, data_dir: str) -> DataFr
 def quarterly_last_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company prices and shares resampled to quarters: last non-NULL value, empty quarters kept."""
     sm = read_table(spark, data_dir, "security_month")
-    out = resample_last(sm, ["gvkey"], "datadate", ["prccm", "cshoq"], cal.quarter_start, "3 MONTHS",
-                        label=cal.quarter_end)
+    out = resample_last_freq(sm, ["gvkey"], "datadate", ["prccm", "cshoq"], "QE")
     return out.select("gvkey", F.col("period").alias("quarter_end"), "prccm", "cshoq")

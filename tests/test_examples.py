@@ -380,3 +380,15 @@ def test_rank_summary_bounds_on_skewed_groups(spark):
             true = sum(w for v, w in mine if v <= probe)
             est = sum(m for v, m in got if v <= probe)
             assert true - 0.01 * total - 1e-9 <= est <= true + 1e-9
+
+
+def test_resample_last_by_frequency(spark):
+    rows = [("x", dt.datetime(2024, 1, 3, 9), 1.0), ("x", dt.datetime(2024, 1, 3, 17), None),
+            ("x", dt.datetime(2024, 1, 2, 12), 5.0), ("x", dt.datetime(2024, 1, 17, 8), 2.0)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double")
+    weeks = {r.period: r.v for r in T.resample_last_freq(df, ["k"], "ts", ["v"], "W").collect()}
+    assert weeks == {D(2024, 1, 7): 1.0, D(2024, 1, 14): None, D(2024, 1, 21): 2.0}
+    months = {r.period: r.v for r in T.resample_last_freq(df, ["k"], "ts", ["v"], "ME").collect()}
+    assert months == {D(2024, 1, 31): 2.0}
+    with pytest.raises(ValueError):
+        T.resample_last_freq(df, ["k"], "ts", ["v"], "ns")
