@@ -52,17 +52,22 @@ def running_totals(
     order: Sequence[Column | str],
     measures: Mapping[str, Column | str],
     max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_cum_<m>`` (running total through the row) and ``_tot_<m>`` per group.
 
     ``order`` must be a total order within each group, otherwise rows tied on it
     get an arbitrary split of their running total. ``max_group_rows=None`` always
-    uses the window plan and ``0`` always the range plan.
+    uses the window plan and ``0`` always the range plan. ``size_source`` is an
+    optional cheaper table whose groups (same ``by`` columns) are at least as
+    large as the input's, such as the raw table before de-duplication and
+    filtering; the size check then scans it instead of the prepared input.
     """
     by = list(by)
     order_cols = [_as_col(o) for o in order]
     base = df.withColumns({f"_m_{name}": _as_col(expr) for name, expr in measures.items()})
-    use_window = max_group_rows is None or (max_group_rows > 0 and largest_group_rows(base, by) <= max_group_rows)
+    sized = size_source if size_source is not None else base
+    use_window = max_group_rows is None or (max_group_rows > 0 and largest_group_rows(sized, by) <= max_group_rows)
     if use_window:
         return _running_by_window(base, by, order_cols, list(measures))
     return _running_by_range(base, by, order_cols, list(measures))

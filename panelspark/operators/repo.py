@@ -114,7 +114,8 @@ def period_labels(t: DataFrame) -> DataFrame:
     )
 
 
-def dealer_running_volume(t: DataFrame, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def dealer_running_volume(t: DataFrame, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+                          size_source: DataFrame | None = None) -> DataFrame:
     """Trade sequence number and running traded amount per dealer in (trade_ts, trade_id) order.
 
     A NULL amount adds 0. The heavy dealer is spread over many tasks by the
@@ -125,6 +126,7 @@ def dealer_running_volume(t: DataFrame, max_group_rows: int | None = DEFAULT_MAX
         ["dealer_id"], [F.col("trade_ts"), F.col("trade_id")],
         {"seq": F.lit(1), "amount": F.coalesce(F.col("start_leg_amount"), F.lit(0.0))},
         max_group_rows,
+        size_source,
     )
     return r.select(
         "dealer_id", "trade_id", "trade_ts",

@@ -105,6 +105,7 @@ def weighted_quantiles(
     by: Sequence[str] = (),
     max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
     old_style: bool = False,
+    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Exact weighted quantiles per group, long format ``(*by, q, quantile, n)``.
 
@@ -128,6 +129,7 @@ def weighted_quantiles(
         runs, by, [F.col(value), F.col(weight)],
         {"w": F.col(weight) * F.col("_copies"), "n": F.col("_copies")},
         max_group_rows,
+        size_source,
     )
     W = F.col("_tot_w")
     w = F.col(weight)
@@ -222,6 +224,7 @@ def weighted_inverse_cdf(
     qs: Sequence[float],
     by: Sequence[str] = (),
     max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Smallest observed value v with weight share(x <= v) >= q, per group.
 
@@ -233,7 +236,8 @@ def weighted_inverse_cdf(
     by = list(by)
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
     per_value = rows.groupBy(*by, value).agg(F.sum(weight).alias("_w"), F.count(F.lit(1)).alias("_copies"))
-    cum = running_totals(per_value, by, [F.col(value)], {"w": F.col("_w"), "n": F.col("_copies")}, max_group_rows)
+    cum = running_totals(per_value, by, [F.col(value)], {"w": F.col("_w"), "n": F.col("_copies")}, max_group_rows,
+                         size_source)
     aggs = [F.max("_tot_n").alias("n")]
     for i, q in enumerate(qs):
         reached = F.col("_cum_w") >= F.lit(float(q)) * F.col("_tot_w")

@@ -23,6 +23,11 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trades(read_table(spark, data_dir, "repo_trades"))
 
 
+def _raw(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    """Raw trade reports: their group sizes bound those of the de-duplicated trades."""
+    return read_table(spark, data_dir, "repo_trades").select(*columns)
+
+
 def repo_trades_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store clean trades partitioned by start date, and rejected rows in a quarantine table.
 
@@ -68,7 +73,8 @@ def grouped_weighted_std_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_quantiles_rate(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Amount-weighted rate quantiles over all trades; NULL when no trade qualifies."""
     t = _trades(spark, data_dir)
-    qs = weighted_quantiles(t, "rate", "start_leg_amount", QUANTILES, [], max_group_rows)
+    qs = weighted_quantiles(t, "rate", "start_leg_amount", QUANTILES, [], max_group_rows,
+                            size_source=_raw(spark, data_dir, "trade_id"))
     grid = spark.range(len(QUANTILES)).select(
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), (F.col("id") + 1).cast("int")).alias("q"))
     return grid.join(qs.select("q", F.col("quantile").alias("rate_quantile")), "q", "left")
@@ -85,7 +91,9 @@ def _per_dealer(t: DataFrame, qs: DataFrame) -> DataFrame:
 def grouped_weighted_quantiles(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Amount-weighted rate quartiles for every dealer, the heaviest included."""
     t = _trades(spark, data_dir)
-    return _per_dealer(t, weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"], max_group_rows))
+    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"], max_group_rows,
+                           size_source=_raw(spark, data_dir, "dealer_id"))
+    return _per_dealer(t, q)
 
 
 def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
@@ -112,7 +120,8 @@ def weighted_median_bands(spark: SparkSession, data_dir: str, window_days: int =
                           max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Daily weighted median rate with quartile bands, smoothed over trading days, in basis points."""
     t = _trades(spark, data_dir).withColumn("day", R.trade_day())
-    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["day"], max_group_rows)
+    raw_days = _raw(spark, data_dir, R.trade_day().alias("day"))
+    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["day"], max_group_rows, size_source=raw_days)
     days = t.select("day").distinct()
     wide = days.join(q.groupBy("day").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in zip(QUARTILES, ("lower", "median", "upper"))]
@@ -131,7 +140,7 @@ def rolling_mean_rate(spark: SparkSession, data_dir: str, window_days: int = 5)
 
 def dealer_running_volume(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Running traded amount and trade sequence number per dealer."""
-    return R.dealer_running_volume(_trades(spark, data_dir), max_group_rows)
+    return R.dealer_running_volume(_trades(spark, data_dir), max_group_rows, _raw(spark, data_dir, "dealer_id"))
 
 
 def collateral_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
