@@ -233,7 +233,9 @@ def cross_section_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = panel.select("date").distinct()
     dates = dates.withColumn("_first", F.min("date").over(Window.partitionBy())).where(
         F.col("date") > F.col("_first")).drop("_first")
-    q = weighted_quantiles(lagged, "ret", "lag_cap", (0.25, 0.5, 0.75), ["date"])
+    # Stock rows per date bound the panel's weighted rows per date.
+    q = weighted_quantiles(lagged, "ret", "lag_cap", (0.25, 0.5, 0.75), ["date"],
+                           size_source=read_table(spark, data_dir, "stock_month").select("date"))
     wide = q.groupBy("date").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in ((0.25, "lower"), (0.5, "median"), (0.75, "upper"))],
         F.max("n").alias("n_weighted"),
