@@ -26,7 +26,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str], qs: Sequence[float]
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    pct = exact_percentiles(long, "value", qs, ["column_name"])
+    # Every column's group holds at most as many rows as the table: one group of
+    # all rows is a cheap upper bound for choosing the ranking plan.
+    whole = df.select(F.lit("*").alias("column_name"))
+    pct = exact_percentiles(long, "value", qs, ["column_name"], size_source=whole)
     wide = pct.groupBy("column_name").pivot("q", [float(q) for q in qs]).agg(F.first("quantile"))
     names = {float(q): f"p{int(round(q * 100))}" for q in qs}
     wide = wide.select("column_name", *[F.col(f"`{k}`").alias(v) for k, v in names.items()])

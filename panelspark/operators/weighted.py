@@ -188,6 +188,7 @@ def exact_percentiles(
     qs: Sequence[float],
     by: Sequence[str] = (),
     max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Unweighted percentiles by linear interpolation at position q * (n - 1).
 
@@ -197,7 +198,7 @@ def exact_percentiles(
     """
     by = list(by)
     runs = _collapse(df.where(F.col(value).isNotNull()).select(*by, value), by, [value])
-    cum = running_totals(runs, by, [F.col(value)], {"n": F.col("_copies")}, max_group_rows)
+    cum = running_totals(runs, by, [F.col(value)], {"n": F.col("_copies")}, max_group_rows, size_source)
     C = F.col("_cum_n")
     aggs = [F.max("_tot_n").alias("n")]
     for i, q in enumerate(qs):
