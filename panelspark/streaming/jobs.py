@@ -73,7 +73,7 @@ def _run(query_writer, available_now: bool):
 
 
 def panel_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        available_now: bool = True) -> DataFrame:
+                        available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Keep the security panel current as stock rows stream in.
 
     Each micro-batch is turned into panel rows by the panel rules against the
@@ -89,14 +89,14 @@ def panel_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         rows = P.build_panel(batch, names, delistings, spec).withColumn("year", F.year("date"))
         upsert_partitions(rows, path, ["permno", "date"], "year", batch_id)
 
-    w = stream_table(spark, data_dir, "stock_month").writeStream.foreachBatch(merge).option(
+    w = stream_table(spark, data_dir, "stock_month", files_per_batch).writeStream.foreachBatch(merge).option(
         "checkpointLocation", path + "_progress")
     _run(w, available_now)
     return read_written(spark, path, P.PANEL_COLUMNS)
 
 
-def _counted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = stream_table(spark, data_dir, "repo_trades")
+def _counted_trades(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    raw = stream_table(spark, data_dir, "repo_trades", files_per_batch)
     t = on_time(raw).withColumns({
         "rate": nan_to_null("rate"),
         "_event": F.col("trade_ts").cast("timestamp"),
@@ -105,13 +105,13 @@ def _counted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                 available_now: bool = True) -> DataFrame:
+                                 available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Hourly last rate, trade count and amount per collateral type, from the trade stream.
 
     Hours are final once the watermark passes them; their state is then dropped.
     """
     path = _sink(spark, "repo_hourly_last_rate", data_dir, out_dir)
-    t = _counted_trades(spark, data_dir)
+    t = _counted_trades(spark, data_dir, files_per_batch)
     order = F.when(F.col("rate").isNotNull(), F.struct("trade_ts", "trade_id"))
     agg = t.groupBy("collateral_type", F.window("_event", "1 hour"), hour_floor("trade_ts").alias("hour")).agg(
         F.max_by("rate", order).alias("last_rate"),
@@ -129,10 +129,10 @@ def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: st
 
 
 def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           available_now: bool = True) -> DataFrame:
+                           available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Daily amount-weighted rate, trade count and amount per collateral type, from the trade stream."""
     path = _sink(spark, "repo_daily_rate", data_dir, out_dir)
-    t = _counted_trades(spark, data_dir)
+    t = _counted_trades(spark, data_dir, files_per_batch)
     agg = t.groupBy("collateral_type", F.window("_event", "1 day"), F.col("trade_ts").cast("date").alias("day")).agg(
         weighted_mean_expr("rate", "start_leg_amount").alias("weighted_rate"),
         F.count(F.lit(1)).alias("n_trades"),
