@@ -80,8 +80,10 @@ def weighted_quantiles_rate(spark: SparkSession, data_dir: str, max_group_rows:
     return grid.join(qs.select("q", F.col("quantile").alias("rate_quantile")), "q", "left")
 
 
-def _per_dealer(t: DataFrame, qs: DataFrame) -> DataFrame:
-    dealers = t.select("dealer_id").distinct()
+def _per_dealer(dealers: DataFrame, qs: DataFrame) -> DataFrame:
+    """Every dealer with each quartile; dealers come from the raw reports, which
+    name the same dealers as the de-duplicated trades."""
+    dealers = dealers.select("dealer_id").distinct()
     grid = dealers.select("dealer_id", F.explode(F.array(*[F.lit(q) for q in QUARTILES])).alias("q"))
     return grid.join(qs, ["dealer_id", "q"], "left").select(
         "dealer_id", "q", F.col("quantile").alias("rate_quantile"),
@@ -93,7 +95,7 @@ def grouped_weighted_quantiles(spark: SparkSession, data_dir: str, max_group_row
     t = _trades(spark, data_dir)
     q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"], max_group_rows,
                            size_source=_raw(spark, data_dir, "dealer_id"))
-    return _per_dealer(t, q)
+    return _per_dealer(_raw(spark, data_dir, "dealer_id"), q)
 
 
 def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
@@ -113,7 +115,7 @@ def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
     counts = t.where(F.col("rate").isNotNull() & (F.col("start_leg_amount") > 0)).groupBy("dealer_id").agg(
         F.count(F.lit(1)).alias("_exact_n"))
     qs = qs.join(counts, "dealer_id", "left").select("dealer_id", "q", "quantile", F.col("_exact_n").alias("n"))
-    return _per_dealer(t, qs)
+    return _per_dealer(_raw(spark, data_dir, "dealer_id"), qs)
 
 
 def weighted_median_bands(spark: SparkSession, data_dir: str, window_days: int = 5, scale: float = 100.0,
@@ -122,7 +124,7 @@ def weighted_median_bands(spark: SparkSession, data_dir: str, window_days: int =
     t = _trades(spark, data_dir).withColumn("day", R.trade_day())
     raw_days = _raw(spark, data_dir, R.trade_day().alias("day"))
     q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["day"], max_group_rows, size_source=raw_days)
-    days = t.select("day").distinct()
+    days = raw_days.distinct()
     wide = days.join(q.groupBy("day").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in zip(QUARTILES, ("lower", "median", "upper"))]
     ), "day", "left")
