@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Conf key naming the folder where jobs store their tables when no path is given.
 OUTPUT_DIR_CONF = "spark.panelspark.output.dir"
@@ -37,8 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, registering it with the context.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is read from
-    the session and never replaced. Only when it is unset does the job fall back to
-    a ``_checkpoints`` folder under the output root.
+    the session and never replaced. On a single machine an unset folder becomes
+    ``_checkpoints`` under the output root. On a cluster that could be a disk that
+    other machines don't see, so there the job stops instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,11 +48,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not (sc.master.startswith("local[") or sc.master == "local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = output_root(spark).rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder beside the checkpoints and return it as read back.
+
+    Like a checkpoint it survives lost executors and cuts the lineage, but keeps
+    compressed columns. Every call has a folder of its own, which is removed when the
+    Python process ends, since results that read it are evaluated later.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    atexit.register(_remove_step, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove_step(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by :func:`stored_step` if the session can still be reached."""
+    jvm = spark.sparkContext._jvm
+    if spark.sparkContext._jsc is None or jvm is None:
+        return
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for stored tables: ``spark.panelspark.output.dir`` or the SQL warehouse."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
