@@ -14,7 +14,8 @@ def with_offsets(rows: DataFrame, group: str, key: str, size: str, out: str) ->
 
     Rows come in the order of their slice, a hash of ``key``, and then of ``key``, which
     should be unique. Each slice is summed by one task, and the totals of earlier slices are
-    added. Groups are expected to be few, such as shards or queues.
+    added; they are broadcast, as there are ``SLICES`` per group at most. Groups are expected
+    to be few, such as shards or queues.
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(key, F.lit("slice")), F.lit(SLICES)))
     earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
@@ -22,6 +23,6 @@ def with_offsets(rows: DataFrame, group: str, key: str, size: str, out: str) ->
         group, "_slice", F.coalesce(F.sum("_total").over(earlier(Window.partitionBy(group).orderBy("_slice"))), F.lit(0)).alias("_base")
     )
     inside = F.coalesce(F.sum(size).over(earlier(Window.partitionBy(group, "_slice").orderBy(key))), F.lit(0))
-    return sliced.withColumn("_inside", inside).join(totals, [group, "_slice"]).withColumn(
+    return sliced.withColumn("_inside", inside).join(F.broadcast(totals), [group, "_slice"]).withColumn(
         out, (F.col("_base") + F.col("_inside")).cast("long")
     ).drop("_slice", "_inside", "_base")
