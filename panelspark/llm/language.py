@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.shared import documents, on_workers
+from panelspark.llm.shared import documents, on_workers, tokenizer_file
 from panelspark.session import stored_step
 
 #: Labelled documents per language that the model is fitted on, roughly, at any size of the table.
@@ -33,6 +33,8 @@ LONGEST = 12
 CACHE_WORDS = 400_000
 #: Name given to texts without a letter.
 UNKNOWN = "und"
+#: File of the pieces.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -249,18 +251,19 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def language_report(spark: SparkSession, data_dir: str, vocabulary: str) -> DataFrame:
+def language_report(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Language of every document, learned from those not held out.
 
-    ``vocabulary`` is a rank file of a public byte-level tokenizer.
+    ``vocabulary`` is a rank file of a public byte-level tokenizer, by default the one
+    for many languages in the tokenizer folder.
     """
     docs = documents(spark, data_dir)
-    model = fit(docs.where(~held_out()), Pieces.read(vocabulary))
+    model = fit(docs.where(~held_out()), Pieces.read(vocabulary or tokenizer_file(VOCABULARY)))
     found = detect(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def drop_unknown_language(docs: DataFrame, vocabulary: str) -> DataFrame:
+def drop_unknown_language(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Documents whose text is in one of the languages that the table labels, all columns kept."""
-    model = fit(docs, Pieces.read(vocabulary))
+    model = fit(docs, Pieces.read(vocabulary or tokenizer_file(VOCABULARY)))
     return detect(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)

@@ -21,18 +21,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelspark.llm.numbering import with_offsets
-from panelspark.llm.shared import documents, on_workers
+from panelspark.llm.shared import documents, on_workers, tokenizer_file
 from panelspark.session import stored_step
 
 #: Tokens in a window, and the id that ends every document.
 WINDOW, END_ID = 2048, 1
+#: File of the tokenizer.
+TOKENIZER = "word_bpe_49k.json"
 #: Sources with less than one part in so many share a queue, so that windows aren't made of crumbs.
 LEAST_SHARE = 64
 #: Distinct words whose ids a task keeps.
 CACHE_WORDS = 400_000
 
 #: White space on which Python and tokenizers may differ; texts with it are encoded whole.
-_UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+_UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -179,11 +181,14 @@ def _pieces(batch: pa.RecordBatch, queues: list[int], window: int) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Tokenise and pack documents with a unique ``doc_id``, a ``source`` and a ``text``."""
-    return pack(stored_step(tokenize(docs, tokenizer), "tokens"))
+def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Tokenise and pack documents with a unique ``doc_id``, a ``source`` and a ``text``.
+
+    ``tokenizer`` is the path of a tokenizer file, by default one in the tokenizer folder.
+    """
+    return pack(stored_step(tokenize(docs, tokenizer or tokenizer_file(TOKENIZER)), "tokens"))
 
 
-def packing_report(spark: SparkSession, data_dir: str, tokenizer: str) -> DataFrame:
+def packing_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents; see :func:`pack` for the columns."""
     return pack_documents(documents(spark, data_dir), tokenizer)

@@ -31,6 +31,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def on_workers(spark: SparkSession) -> None:
     """Let Python workers import this package from where the driver has it."""
     home = os.path.dirname(os.path.dirname(os.path.abspath(panelspark.__file__)))
