@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import atexit
+import gc
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +71,19 @@ def stored_step(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of steps that are done.
+
+    They keep them until the driver's garbage collector finds that nothing refers to
+    them, which can take longer than the job. Worth a call after a large stored step.
+    Python's own references reach the JVM from another thread, hence the pause.
+    """
+    for _ in range(2):
+        gc.collect()
+        time.sleep(0.4)
+        spark.sparkContext._jvm.System.gc()
+
+
 def _remove_step(spark: SparkSession, path: str) -> None:
     """Delete a folder written by :func:`stored_step` if the session can still be reached."""
     jvm = spark.sparkContext._jvm
