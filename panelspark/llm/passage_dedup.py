@@ -24,7 +24,7 @@ from panelspark.llm.hashing import RollingHash, byte_values, find_words
 from panelspark.llm.repeats import STRETCHES, compare_stretches, stretches
 from panelspark.llm.shared import Block, documents, on_workers, text_blocks
 from panelspark.llm.suffix_dedup import cut_spans, kept_mask
-from panelspark.session import stored_step
+from panelspark.session import free_shuffles, stored_step
 
 #: Length in words of the passages that may occur in one document only.
 WINDOW = 50
@@ -43,11 +43,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     on_workers(docs.sparkSession)
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     found = stored_step(compare_stretches(docs.mapInArrow(_stretches, STRETCHES), same_doc=False), "passages")
+    free_shuffles(docs.sparkSession)
     whole = found.where("repeat").select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("n") + (WINDOW - 1)).alias("end")
     )
     unsettled = found.where(~F.col("repeat")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
     edges = stored_step(docs.join(unsettled, "doc_id").mapInArrow(_edges, EDGES), "edges")
+    free_shuffles(docs.sparkSession)
     return whole.unionByName(path_spans(edges))
 
 

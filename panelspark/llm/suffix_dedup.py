@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.hashing import RollingHash, byte_values, mix
 from panelspark.llm.repeats import STRETCHES, compare_stretches, merge_windows, stretches
 from panelspark.llm.shared import documents, on_workers, text_blocks
-from panelspark.session import stored_step
+from panelspark.session import free_shuffles, stored_step
 
 #: Length in bytes of the strings that may occur only once.
 WINDOW = 100
@@ -43,6 +43,9 @@ SPREAD = 4096
 #: Suffixes per tree, roughly.
 LANE_ROWS = 64
 
+#: Suffixes that start close to each other hold the same text, which this finds in a run.
+_CODEC = pa.Codec("zstd", compression_level=1)
+
 RUNS = "part int, shared binary, tails binary, docs binary, starts binary"
 SPANS = "doc_id long, begin int, end int"
 
@@ -59,6 +62,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = stored_step(
         compare_stretches(docs.mapInArrow(_stretches, STRETCHES), same_doc=True), "stretches"
     )
+    free_shuffles(spark)
     whole = found.where("repeat").select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("n") + (WINDOW - 1)).alias("end")
     )
@@ -146,7 +150,7 @@ def _encode_run(key: np.ndarray, docs: np.ndarray, starts: np.ndarray, parts: in
         own = shared[a:b].copy()
         own[0] = 0
         tails = words[a:b][np.arange(KEY_WORDS) >= own[:, None]]
-        rows.append((int(part[a]), own.tobytes(), tails.tobytes(), docs[first[a:b]].astype(np.int64).tobytes(),
+        rows.append((int(part[a]), own.tobytes(), _CODEC.compress(tails.astype(">u8").tobytes(), asbytes=True), docs[first[a:b]].astype(np.int64).tobytes(),
                      starts[first[a:b]].astype(np.int32).tobytes()))
     if len(again):
         rows.append((int(part[0]), None, None, docs[again].astype(np.int64).tobytes(),
@@ -174,7 +178,8 @@ def _merge_part(table: pa.Table) -> pa.Table:
         docs.append(doc)
         starts.append(start)
         shared.append(np.frombuffer(row["shared"], np.int8))
-        keys.append(_decode_run(shared[-1], np.frombuffer(row["tails"], np.uint64)))
+        size = 8 * (KEY_WORDS * len(doc) - int(shared[-1].sum()))
+        keys.append(_decode_run(shared[-1], np.frombuffer(_CODEC.decompress(row["tails"], size), ">u8").astype(np.uint64)))
     if keys:
         sizes = [len(d) for d in docs]
         doc, start = np.concatenate(docs), np.concatenate(starts)
@@ -261,7 +266,13 @@ def merge_runs(keys: np.ndarray, shared: np.ndarray, sizes: list[int]) -> tuple[
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with ``cuts``, the list of spans of each document or null."""
+    """``docs`` (``doc_id``, ``text``) with ``cuts``, the list of spans of each document or null.
+
+    The spans are stored first, so that finding them doesn't hold disk space while the
+    texts are exchanged.
+    """
+    spans = stored_step(spans, "spans")
+    free_shuffles(docs.sparkSession)
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("cuts"))
     return docs.select("doc_id", "text").join(lists, "doc_id", "left")
 
@@ -323,8 +334,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     left are dropped, others keep all their columns, with ``n_chars`` counted anew
     where it exists. Documents that had no text before stay as they are.
     """
-    spans = stored_step(repeated_spans(docs), "spans")
-    new = cut_spans(docs, spans).where(F.col("cuts").isNotNull()).mapInArrow(_without_spans, "doc_id long, text string")
+    new = cut_spans(docs, repeated_spans(docs)).where(F.col("cuts").isNotNull()).mapInArrow(_without_spans, "doc_id long, text string")
     joined = docs.join(new.withColumnRenamed("text", "_left"), "doc_id", "left")
     out = joined.where(F.col("_left").isNull() | (F.trim(F.regexp_replace("_left", r"\s+", " ")) != ""))
     out = out.withColumn("text", F.coalesce("_left", "text"))
