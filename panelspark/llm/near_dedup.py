@@ -5,8 +5,9 @@ intersection over union, are linked. ``MINIMA`` universal hash minima per set ar
 into bands of ``ROWS``; two linked sets agree on some band but for a chance of 5e-8.
 
 Equal sets are one class from the start, so exact copies never meet in pairs. Each
-band bucket then compares its members with one of them, and later only those that
-ended up outside that member's component with the rest of the bucket. A bucket of
+band bucket then compares its members with one of them, the one that meets most others
+over all bands: among edited copies of a text, that text. Later only those members that
+ended up outside its component are compared with the rest of the bucket. A bucket of
 thousands of near copies therefore costs one comparison each, and no link between
 components is lost. Candidates must pass a check on the minima before their texts
 are fetched and the full sets decide.
@@ -116,9 +117,15 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     firsts = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
 
     buckets = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    members = stored_step(buckets.join(shared.drop("_n"), "band"), "buckets")
-    first_pairs = members.where("doc_id > pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    shared = buckets.groupBy("band").count().where("count > 1")
+    meetings = stored_step(buckets.join(shared, "band"), "meetings")
+    central = meetings.join(meetings.groupBy("doc_id").agg(F.sum("count").alias("_met")), "doc_id").groupBy("band").agg(
+        F.max(F.struct("_met", (-F.col("doc_id")).alias("_id"))).alias("_c")
+    ).select("band", (-F.col("_c._id")).alias("pivot"))
+    members = stored_step(meetings.drop("count").join(central, "band"), "buckets")
+    first_pairs = members.where("doc_id != pivot").select(
+        F.least("pivot", "doc_id").alias("a"), F.greatest("pivot", "doc_id").alias("b")
+    ).distinct()
     links = _links(docs, firsts, first_pairs, words)
 
     found = components(links)

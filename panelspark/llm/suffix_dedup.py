@@ -40,6 +40,8 @@ KEY_WORDS = 1 + -(-WINDOW // 8)
 RUN_ROWS = 1 << 18
 #: Stretches under one anchor beyond which its suffixes are spread over more keys.
 SPREAD = 4096
+#: Key ranges per shuffle partition; a task merges one range at a time.
+FINER = 6
 #: Suffixes per tree, roughly.
 LANE_ROWS = 64
 
@@ -69,7 +71,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     unsettled = found.where(~F.col("repeat")).groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "n", "rivals")).alias("parts")
     )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = FINER * int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = docs.join(unsettled, "doc_id").mapInArrow(lambda batches: _sorted_runs(batches, parts), RUNS)
     merged = runs.groupBy("part").applyInArrow(_merge_part, SPANS)
     return whole.unionByName(merged)
