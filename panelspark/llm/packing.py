@@ -31,7 +31,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: Sources with less than one part in so many share a queue, so that windows aren't made of crumbs.
 LEAST_SHARE = 64
 #: Distinct words whose ids a task keeps.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 
 #: White space on which Python and tokenizers may differ; texts with it are encoded whole.
 _UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -62,7 +62,10 @@ class WordEncoder:
         new = list({w for own in words for w in own}.difference(self.place))
         if new:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = [
+                e.ids for first in range(0, len(new), 2000)
+                for e in self.tokenizer.encode_batch_fast(new[first:first + 2000], add_special_tokens=False)
+            ]
             size = np.fromiter(map(len, found), np.int64, len(found))
             self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
             self.size = np.concatenate([self.size, size])
