@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 #: Character alphabet of CUSIPs in value order: position = character value.
 CUSIP_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ*@#"
 
-_VALID = r"^[0-9A-Z*@#]{8}$"
+_VALID = r"^[0-9A-Z*@#]{8}\z"
 
 
 def cusip_check_digit(cusip: Column | str) -> Column:

@@ -11,7 +11,8 @@ from panelspark.operators.membership import spell_covers
 
 #: The standard annual reporting format: standardized data, consolidated, industrial.
 STANDARD_FORMAT = {"datafmt": "STD", "consol": "C", "indfmt": "INDL"}
-SUMMARY_FORMAT = {"datafmt": "SUMM_STD", "consol": "C", "indfmt": "INDL"}
+#: Summary figures, whatever their consolidation and industry format.
+SUMMARY_FORMAT = {"datafmt": "SUMM_STD"}
 
 #: Usable primary links: link type starting with L, primary flag C or P.
 PRIMARY_LINK_FLAGS = ("C", "P")

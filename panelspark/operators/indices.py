@@ -124,7 +124,7 @@ def tracking_report(comparison: DataFrame, years: float, series: Sequence[str] =
         for col in (s, f"{s}_manual"):
             r = F.col(col)
             cum = cum.withColumn(f"_P_{col}", F.when(r.isNotNull(), F.product(F.lit(1.0) + r).over(order)))
-    count_gap = F.max(F.abs(F.col("totcnt") - F.col("totcnt_manual")) / F.col("totcnt_manual"))
+    count_gap = F.max(F.try_divide(F.abs(F.col("totcnt") - F.col("totcnt_manual")), F.col("totcnt_manual")))
     rows = []
     for s in series:
         pub, man = F.col(s), F.col(f"{s}_manual")
@@ -135,7 +135,7 @@ def tracking_report(comparison: DataFrame, years: float, series: Sequence[str] =
             F.count(err).alias("n_months"),
             F.avg(err).alias("mean_abs_error"),
             F.max(err).alias("max_abs_error"),
-            (F.count_if(F.coalesce(pub * man > 0, F.lit(False))) / F.count(F.lit(1))).alias("sign_agreement"),
+            F.try_divide(F.count_if(F.coalesce(pub * man > 0, F.lit(False))), F.count(F.lit(1))).alias("sign_agreement"),
             pearson(pub, man).alias("correlation"),
             (F.max(F.abs(F.col(f"_P_{s}") - F.col(f"_P_{s}_manual"))) / F.lit(years)).alias("max_cum_gap_per_year"),
             count_gap.alias("max_count_gap"),

@@ -4,21 +4,15 @@ A window ``sum(x) OVER (PARTITION BY g ORDER BY o)`` sends every row of a group
 to one task. That is fine for securities (a few hundred months each) but not for
 a dealer that reports a tenth of all trades, or for a whole-table quantile.
 
-:func:`running_totals` therefore picks one of two plans after measuring the
-largest group with a small partial aggregate:
-
-* **window** - all groups are below ``max_group_rows``: one shuffle by group and
-  a window, the cheapest plan.
-* **range** - some group is larger: rows are range-partitioned on
-  (group, order), so a large group spreads over many partitions in order. Each
-  partition's per-group subtotal is computed (a partial aggregate), turned into
-  an offset by a window over the small table of subtotals, and added to a window
-  sum restricted to (partition, group). No task holds more than one range
-  partition. The partition id is made durable with a reliable checkpoint, so
-  recomputation after a lost executor can never reassign rows.
-
-Both plans return the same columns: for every measure ``m`` the inclusive running
-total ``_cum_m`` and the group total ``_tot_m``.
+:func:`running_totals` range-partitions rows on (group, order), so a large group
+spreads over many partitions in order. Each partition's per-group subtotal is
+computed (a partial aggregate), turned into an offset by a window over the small
+table of subtotals, and added to a window sum restricted to (partition, group). No
+task holds more than one range partition. The partition id is made durable with a
+reliable checkpoint, so recomputation after a lost executor can never reassign rows.
+
+For every measure ``m`` the result has the inclusive running total ``_cum_m`` and
+the group total ``_tot_m``.
 """
 
 from __future__ import annotations
@@ -30,46 +24,25 @@ from pyspark.sql import functions as F
 
 from panelspark.session import checkpoint_dir
 
-#: Largest group handled by a single window task.
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def largest_group_rows(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest group (one small partial aggregate)."""
-    if not by:
-        return df.count()
-    row = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Column | str],
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
-    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_cum_<m>`` (running total through the row) and ``_tot_<m>`` per group.
 
     ``order`` must be a total order within each group, otherwise rows tied on it
-    get an arbitrary split of their running total. ``max_group_rows=None`` always
-    uses the window plan and ``0`` always the range plan. ``size_source`` is an
-    optional cheaper table whose groups (same ``by`` columns) are at least as
-    large as the input's, such as the raw table before de-duplication and
-    filtering; the size check then scans it instead of the prepared input.
+    get an arbitrary split of their running total.
     """
     by = list(by)
     order_cols = [_as_col(o) for o in order]
     base = df.withColumns({f"_m_{name}": _as_col(expr) for name, expr in measures.items()})
-    sized = size_source if size_source is not None else base
-    use_window = max_group_rows is None or (max_group_rows > 0 and largest_group_rows(sized, by) <= max_group_rows)
-    if use_window:
-        return _running_by_window(base, by, order_cols, list(measures))
     return _running_by_range(base, by, order_cols, list(measures))
 
 
@@ -77,16 +50,6 @@ def _finish(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[f"_m_{n}" for n in names])
 
 
-def _running_by_window(base: DataFrame, by: list[str], order: list[Column], names: list[str]) -> DataFrame:
-    group = Window.partitionBy(*by) if by else Window.partitionBy()
-    running = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = base.withColumns({
-        **{f"_cum_{n}": F.sum(f"_m_{n}").over(running) for n in names},
-        **{f"_tot_{n}": F.sum(f"_m_{n}").over(group) for n in names},
-    })
-    return _finish(out, names)
-
-
 def _running_by_range(base: DataFrame, by: list[str], order: list[Column], names: list[str]) -> DataFrame:
     spark = base.sparkSession
     checkpoint_dir(spark)

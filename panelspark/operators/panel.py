@@ -58,8 +58,11 @@ def within_warmup_range(date_col: Column, start_date: str, end_date: str) -> Col
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows count once."""
-    return df.dropDuplicates()
+    """Stock rows of the same ``permno`` and ``date`` are copies; one of each counts.
+
+    Naming the key lets Spark read only the columns that a job uses.
+    """
+    return df.dropDuplicates(["permno", "date"])
 
 
 def attach_latest_name(stock: DataFrame, names: DataFrame, keep_unmatched: bool = False) -> DataFrame:
@@ -76,11 +79,9 @@ def attach_latest_name(stock: DataFrame, names: DataFrame, keep_unmatched: bool
     cond = (F.col("permno") == F.col("_n_permno")) & F.col("date").between(F.col("namedt"), F.col("nameendt"))
     joined = stock.join(n, cond, "left" if keep_unmatched else "inner").drop("_n_permno")
     spell_cols = ["namedt", "nameendt", "comnam", "shrcd", "exchcd", "shrcls", "naics", "siccd"]
-    # One row per stock row: the spell with the greatest namedt. The window is
-    # keyed by the whole stock row (permno and date first) and runs inside the
-    # partitioning by permno, so it needs no shuffle of its own.
-    key = ["permno", "date"] + [c for c in stock.columns if c not in ("permno", "date")]
-    w = Window.partitionBy(*key).orderBy(F.col("namedt").desc_nulls_last())
+    # One row per stock row: the spell with the greatest namedt. The window runs
+    # inside the partitioning by permno, so it needs no shuffle of its own.
+    w = Window.partitionBy("permno", "date").orderBy(F.col("namedt").desc_nulls_last())
     ranked = joined.withColumn("_rank", F.row_number().over(w))
     return ranked.where(F.col("_rank") == 1).select(*stock.columns, *spell_cols)
 

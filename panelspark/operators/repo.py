@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import calendar as cal
 from panelspark.functions.numeric import nan_to_null
-from panelspark.operators.ordered import DEFAULT_MAX_GROUP_ROWS, running_totals
+from panelspark.operators.ordered import running_totals
 from panelspark.operators.weighted import weighted_mean_expr
 
 #: Accepted trade directions after normalisation.
@@ -114,8 +114,7 @@ def period_labels(t: DataFrame) -> DataFrame:
     )
 
 
-def dealer_running_volume(t: DataFrame, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
-                          size_source: DataFrame | None = None) -> DataFrame:
+def dealer_running_volume(t: DataFrame) -> DataFrame:
     """Trade sequence number and running traded amount per dealer in (trade_ts, trade_id) order.
 
     A NULL amount adds 0. The heavy dealer is spread over many tasks by the
@@ -124,9 +123,7 @@ def dealer_running_volume(t: DataFrame, max_group_rows: int | None = DEFAULT_MAX
     r = running_totals(
         t.select("dealer_id", "trade_id", "trade_ts", "start_leg_amount"),
         ["dealer_id"], [F.col("trade_ts"), F.col("trade_id")],
-        {"seq": F.lit(1), "amount": F.coalesce(F.col("start_leg_amount"), F.lit(0.0))},
-        max_group_rows,
-        size_source,
+        {"seq": F.lit(1), "amount": F.coalesce(F.col("start_leg_amount"), F.lit(0.0))}
     )
     return r.select(
         "dealer_id", "trade_id", "trade_ts",

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.ordered import DEFAULT_MAX_GROUP_ROWS, running_totals
+from panelspark.operators.ordered import running_totals
 
 
 def _c(c: Column | str) -> Column:
@@ -57,15 +57,16 @@ def weighted_std(df: DataFrame, value: str, weight: str, by: Sequence[str], ddof
     """Weighted standard deviation per group for each ``ddof``.
 
     Over rows with non-NULL value and weight: n rows (zero weights included),
-    W = sum(w), mu = weighted mean; std = sqrt(sum(w (x - mu)^2) / (((n - ddof) / n) W)),
+    W = sum(w), mu = weighted mean; groups without such a row give NULLs; std = sqrt(sum(w (x - mu)^2) / (((n - ddof) / n) W)),
     NULL when W is 0 or n <= ddof. Computed in one pass from sum(w), sum(w x) and
     sum(w x^2) around a per-group shift (the first-pass mean) for stability.
     """
     names = list(names or [f"weighted_std_ddof{d}" for d in ddofs])
     x, w = F.col(value), F.col(weight)
-    rows = df.where(x.isNotNull() & w.isNotNull())
+    both = x.isNotNull() & w.isNotNull()
+    rows = df.select(*by, F.when(both, x).alias(value), F.when(both, w).alias(weight))
     stats = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.count(value).alias("_n"),
         F.sum(w).alias("_W"),
         F.try_divide(F.sum(w * x), F.sum(w)).alias("_mu"),
     )
@@ -103,9 +104,7 @@ def weighted_quantiles(
     weight: str,
     qs: Sequence[float],
     by: Sequence[str] = (),
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
     old_style: bool = False,
-    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Exact weighted quantiles per group, long format ``(*by, q, quantile, n)``.
 
@@ -127,9 +126,7 @@ def weighted_quantiles(
     runs = _collapse(rows, by, [value, weight])
     cum = running_totals(
         runs, by, [F.col(value), F.col(weight)],
-        {"w": F.col(weight) * F.col("_copies"), "n": F.col("_copies")},
-        max_group_rows,
-        size_source,
+        {"w": F.col(weight) * F.col("_copies"), "n": F.col("_copies")}
     )
     W = F.col("_tot_w")
     w = F.col(weight)
@@ -187,8 +184,6 @@ def exact_percentiles(
     value: str,
     qs: Sequence[float],
     by: Sequence[str] = (),
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
-    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Unweighted percentiles by linear interpolation at position q * (n - 1).
 
@@ -198,7 +193,7 @@ def exact_percentiles(
     """
     by = list(by)
     runs = _collapse(df.where(F.col(value).isNotNull()).select(*by, value), by, [value])
-    cum = running_totals(runs, by, [F.col(value)], {"n": F.col("_copies")}, max_group_rows, size_source)
+    cum = running_totals(runs, by, [F.col(value)], {"n": F.col("_copies")})
     C = F.col("_cum_n")
     aggs = [F.max("_tot_n").alias("n")]
     for i, q in enumerate(qs):
@@ -224,8 +219,6 @@ def weighted_inverse_cdf(
     weight: str,
     qs: Sequence[float],
     by: Sequence[str] = (),
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
-    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Smallest observed value v with weight share(x <= v) >= q, per group.
 
@@ -237,8 +230,7 @@ def weighted_inverse_cdf(
     by = list(by)
     rows = df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
     per_value = rows.groupBy(*by, value).agg(F.sum(weight).alias("_w"), F.count(F.lit(1)).alias("_copies"))
-    cum = running_totals(per_value, by, [F.col(value)], {"w": F.col("_w"), "n": F.col("_copies")}, max_group_rows,
-                         size_source)
+    cum = running_totals(per_value, by, [F.col(value)], {"w": F.col("_w"), "n": F.col("_copies")})
     aggs = [F.max("_tot_n").alias("n")]
     for i, q in enumerate(qs):
         reached = F.col("_cum_w") >= F.lit(float(q)) * F.col("_tot_w")

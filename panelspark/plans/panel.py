@@ -123,19 +123,19 @@ def monthly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of one unit per security, compounded month by month."""
-    s = P.distinct_rows(read_table(spark, data_dir, "stock_month")).select("permno", "date", "ret")
+    s = P.distinct_rows(read_table(spark, data_dir, "stock_month").select("permno", "date", "ret"))
     return timeseries.compound(s, "ret", ["permno"], "date", "growth")
 
 
 def calendar_lag_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-month calendar lag of returns, NULL after a gap, with rows added where only the lag exists."""
-    s = P.distinct_rows(read_table(spark, data_dir, "stock_month")).select("permno", "date", "ret")
+    s = P.distinct_rows(read_table(spark, data_dir, "stock_month").select("permno", "date", "ret"))
     return timeseries.calendar_lag(s, "ret", "permno", "date", lags=1, prefix="L")
 
 
 def row_lag_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous observation's return per security, ignoring calendar gaps."""
-    s = P.distinct_rows(read_table(spark, data_dir, "stock_month")).select("permno", "date", "ret")
+    s = P.distinct_rows(read_table(spark, data_dir, "stock_month").select("permno", "date", "ret"))
     return timeseries.row_lag(s, ["ret"], ["permno"], "date", lags=1, prefix="L")
 
 
@@ -168,10 +168,11 @@ def top_caps_on_date(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     holds every row of the latest date that can rank; the small result is then cut
     to that date and numbered.
     """
-    panel = panel_of(spark, data_dir).where(F.col("market_cap").isNotNull())
-    top = panel.orderBy(F.col("date").desc(), F.col("market_cap").desc(), F.col("permno").asc()).limit(k)
+    panel = panel_of(spark, data_dir)
+    top = panel.orderBy(F.col("date").desc(), F.col("market_cap").desc_nulls_last(), F.col("permno").asc()).limit(k)
     w = Window.partitionBy().orderBy(F.col("market_cap").desc(), F.col("permno").asc())
-    latest = top.withColumn("_latest", F.max("date").over(Window.partitionBy())).where(F.col("date") == F.col("_latest"))
+    latest = top.withColumn("_latest", F.max("date").over(Window.partitionBy())).where(
+        (F.col("date") == F.col("_latest")) & F.col("market_cap").isNotNull())
     return latest.select(F.row_number().over(w).cast("int").alias("rank"), "permno", "date", "market_cap")
 
 
@@ -233,9 +234,7 @@ def cross_section_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = panel.select("date").distinct()
     dates = dates.withColumn("_first", F.min("date").over(Window.partitionBy())).where(
         F.col("date") > F.col("_first")).drop("_first")
-    # Stock rows per date bound the panel's weighted rows per date.
-    q = weighted_quantiles(lagged, "ret", "lag_cap", (0.25, 0.5, 0.75), ["date"],
-                           size_source=read_table(spark, data_dir, "stock_month").select("date"))
+    q = weighted_quantiles(lagged, "ret", "lag_cap", (0.25, 0.5, 0.75), ["date"])
     wide = q.groupBy("date").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in ((0.25, "lower"), (0.5, "median"), (0.75, "upper"))],
         F.max("n").alias("n_weighted"),

@@ -411,7 +411,7 @@ FUNDAMENTALS_FORMAT_DIFFERENCE_SQL = """
 SELECT gvkey, datadate, "at", "lt" FROM fundamentals l
 WHERE datafmt = 'STD' AND consol = 'C' AND indfmt = 'INDL'
   AND NOT EXISTS (SELECT 1 FROM fundamentals r
-    WHERE r.datafmt = 'SUMM_STD' AND r.consol = 'C' AND r.indfmt = 'INDL'
+    WHERE r.datafmt = 'SUMM_STD'
       AND r.gvkey IS NOT DISTINCT FROM l.gvkey AND r.datadate IS NOT DISTINCT FROM l.datadate
       AND r."at" IS NOT DISTINCT FROM l."at" AND r."lt" IS NOT DISTINCT FROM l."lt")
 """
@@ -460,8 +460,9 @@ FROM trades t LEFT JOIN g ON g.collateral_type IS NOT DISTINCT FROM t.collateral
 """
 
 GROUPED_WEIGHTED_STD_RATE_SQL = f"""WITH {_TRADES.strip()},
-x AS (SELECT trade_direction, rate AS v, start_leg_amount AS w FROM trades WHERE rate IS NOT NULL AND start_leg_amount IS NOT NULL),
-s AS (SELECT trade_direction, count(*) AS n, sum(w) AS wt, sum(w * v) / nullif(sum(w), 0) AS mu FROM x GROUP BY trade_direction),
+x AS (SELECT trade_direction, CASE WHEN start_leg_amount IS NOT NULL THEN rate END AS v,
+             CASE WHEN rate IS NOT NULL THEN start_leg_amount END AS w FROM trades),
+s AS (SELECT trade_direction, count(v) AS n, sum(w) AS wt, sum(w * v) / nullif(sum(w), 0) AS mu FROM x GROUP BY trade_direction),
 d AS (SELECT x.trade_direction, sum(x.w * (x.v - s.mu) * (x.v - s.mu)) AS ss, any_value(s.n) AS n, any_value(s.wt) AS wt
       FROM x JOIN s ON s.trade_direction IS NOT DISTINCT FROM x.trade_direction GROUP BY x.trade_direction)
 SELECT trade_direction,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import repo as R
-from panelspark.operators.ordered import DEFAULT_MAX_GROUP_ROWS
 from panelspark.operators.sketch import weighted_rank_summary
 from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
@@ -70,11 +69,10 @@ def grouped_weighted_std_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["weighted_std", "weighted_std_pop"])
 
 
-def weighted_quantiles_rate(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def weighted_quantiles_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount-weighted rate quantiles over all trades; NULL when no trade qualifies."""
     t = _trades(spark, data_dir)
-    qs = weighted_quantiles(t, "rate", "start_leg_amount", QUANTILES, [], max_group_rows,
-                            size_source=_raw(spark, data_dir, "trade_id"))
+    qs = weighted_quantiles(t, "rate", "start_leg_amount", QUANTILES, [])
     grid = spark.range(len(QUANTILES)).select(
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), (F.col("id") + 1).cast("int")).alias("q"))
     return grid.join(qs.select("q", F.col("quantile").alias("rate_quantile")), "q", "left")
@@ -90,11 +88,10 @@ def _per_dealer(dealers: DataFrame, qs: DataFrame) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_trades"))
 
 
-def grouped_weighted_quantiles(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def grouped_weighted_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount-weighted rate quartiles for every dealer, the heaviest included."""
     t = _trades(spark, data_dir)
-    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"], max_group_rows,
-                           size_source=_raw(spark, data_dir, "dealer_id"))
+    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["dealer_id"])
     return _per_dealer(_raw(spark, data_dir, "dealer_id"), q)
 
 
@@ -111,19 +108,18 @@ def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
     """
     t = _trades(spark, data_dir)
     summary = weighted_rank_summary(t, "rate", "start_leg_amount", ["dealer_id"], rank_error)
-    qs = weighted_inverse_cdf(summary, "rate", "mass", QUARTILES, ["dealer_id"], max_group_rows=None)
+    qs = weighted_inverse_cdf(summary, "rate", "mass", QUARTILES, ["dealer_id"])
     counts = t.where(F.col("rate").isNotNull() & (F.col("start_leg_amount") > 0)).groupBy("dealer_id").agg(
         F.count(F.lit(1)).alias("_exact_n"))
     qs = qs.join(counts, "dealer_id", "left").select("dealer_id", "q", "quantile", F.col("_exact_n").alias("n"))
     return _per_dealer(_raw(spark, data_dir, "dealer_id"), qs)
 
 
-def weighted_median_bands(spark: SparkSession, data_dir: str, window_days: int = 5, scale: float = 100.0,
-                          max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def weighted_median_bands(spark: SparkSession, data_dir: str, window_days: int = 5, scale: float = 100.0) -> DataFrame:
     """Daily weighted median rate with quartile bands, smoothed over trading days, in basis points."""
     t = _trades(spark, data_dir).withColumn("day", R.trade_day())
     raw_days = _raw(spark, data_dir, R.trade_day().alias("day"))
-    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["day"], max_group_rows, size_source=raw_days)
+    q = weighted_quantiles(t, "rate", "start_leg_amount", QUARTILES, ["day"])
     days = raw_days.distinct()
     wide = days.join(q.groupBy("day").agg(
         *[F.max(F.when(F.col("q") == v, F.col("quantile"))).alias(n) for v, n in zip(QUARTILES, ("lower", "median", "upper"))]
@@ -140,9 +136,9 @@ def rolling_mean_rate(spark: SparkSession, data_dir: str, window_days: int = 5)
                     trailing_mean("daily_rate", window_days, None, ["collateral_type"], ["day"]).alias("rolling_rate"))
 
 
-def dealer_running_volume(spark: SparkSession, data_dir: str, max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def dealer_running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running traded amount and trade sequence number per dealer."""
-    return R.dealer_running_volume(_trades(spark, data_dir), max_group_rows, _raw(spark, data_dir, "dealer_id"))
+    return R.dealer_running_volume(_trades(spark, data_dir))
 
 
 def collateral_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,12 @@ everything present and stops; without it the job keeps running.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelspark.functions.calendar import hour_floor
 from panelspark.functions.numeric import nan_to_null
@@ -23,12 +26,13 @@ from panelspark.session import table_path
 from panelspark.sources.schemas import schema_of
 from panelspark.sources.sinks import read_written
 from panelspark.sources.tables import read_table
-from panelspark.streaming.upsert import upsert_partitions
+from panelspark.streaming.upsert import path_exists, upsert_partitions
 
-#: Watermark delay: reports up to three days late still count, so state for an
-#: hour or day is kept until the newest trade time is three days past it, plus an
-#: hour of slack for files that arrive slightly out of order.
-LATENESS = "3 days 1 hour"
+#: A trade counts if it is reported within this time, so a period is closed once
+#: reports are this much newer than its end.
+LATENESS = "INTERVAL 3 DAYS"
+
+TRADE_COLUMNS = ("trade_id", "trade_ts", "report_ts", "collateral_type", "rate", "start_leg_amount")
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -92,57 +96,88 @@ def panel_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     w = stream_table(spark, data_dir, "stock_month", files_per_batch).writeStream.foreachBatch(merge).option(
         "checkpointLocation", path + "_progress")
     _run(w, available_now)
+    _with_schema(spark, path, P.build_panel(read_table(spark, data_dir, "stock_month").limit(0), names, delistings, spec))
     return read_written(spark, path, P.PANEL_COLUMNS)
 
 
-def _counted_trades(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    raw = stream_table(spark, data_dir, "repo_trades", files_per_batch)
-    t = on_time(raw).withColumns({
-        "rate": nan_to_null("rate"),
-        "_event": F.col("trade_ts").cast("timestamp"),
-    })
-    return t.withWatermark("_event", LATENESS).dropDuplicates(["trade_id", "_event"])
+def _with_schema(spark: SparkSession, path: str, like: DataFrame) -> None:
+    """Create an empty table at ``path`` if a stream has written none."""
+    if not path_exists(spark, path):
+        like.limit(0).write.mode("ignore").parquet(path)
 
 
-def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                 available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
-    """Hourly last rate, trade count and amount per collateral type, from the trade stream.
+def _rate_stream(spark: SparkSession, data_dir: str, path: str, period: str, summarise: Callable[[DataFrame], DataFrame],
+                 available_now: bool, files_per_batch: int) -> DataFrame:
+    """Keep a table of trades summarised by ``period`` current, whatever order they arrive in.
 
-    Hours are final once the watermark passes them; their state is then dropped.
+    Each micro-batch stores its on-time trades under its own number, replacing what a
+    stopped run left there. The months it touches are then summarised again from the
+    distinct trades of all batches. Nothing depends on a watermark, so no trade that
+    counts is dropped. Periods that no on-time report can change any more are also
+    written to a table of their own, ``<path>_closed``.
     """
-    path = _sink(spark, "repo_hourly_last_rate", data_dir, out_dir)
-    t = _counted_trades(spark, data_dir, files_per_batch)
-    order = F.when(F.col("rate").isNotNull(), F.struct("trade_ts", "trade_id"))
-    agg = t.groupBy("collateral_type", F.window("_event", "1 hour"), hour_floor("trade_ts").alias("hour")).agg(
-        F.max_by("rate", order).alias("last_rate"),
-        F.count(F.lit(1)).alias("n_trades"),
-        F.sum("start_leg_amount").alias("total_amount"),
-    ).drop("window")
+    trades, closed = path + "_trades", path + "_closed"
+    month = F.trunc(F.col("trade_ts").cast("date"), "month")
+    length = F.expr("INTERVAL 1 HOUR" if period == "hour" else "INTERVAL 1 DAY")
+
+    def kept() -> DataFrame:
+        return spark.read.schema(kept_schema).option("basePath", trades).parquet(trades)
+
+    def replace(rows: DataFrame, to: str) -> None:
+        (rows.repartitionByRange("month", period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(to))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("month", F.trunc(F.col("hour").cast("date"), "month")), path,
-                          ["collateral_type", "hour"], "month", batch_id)
+        rows = on_time(batch).withColumn("rate", nan_to_null("rate")).select(*TRADE_COLUMNS, month.alias("month"))
+        rows.repartitionByRange("month", "trade_id").write.mode("overwrite").partitionBy("month").parquet(f"{trades}/batch={batch_id}")
+        here = F.col("batch") == batch_id
+        touched = [r[0] for r in kept().where(here).select("month").distinct().collect()]
+        if not touched:
+            return
+        known = kept().where(F.col("batch") <= batch_id)
+        counted = known.where(F.col("month").isin(touched)).dropDuplicates(["trade_id"])
+        replace(summarise(counted).withColumn("month", F.trunc(F.col(period).cast("date"), "month")), path)
+        newest = known.agg(F.max("report_ts"), F.max(F.when(~here, F.col("report_ts")))).first()
+        since = F.lit(newest[1] or datetime(1, 1, 1)).cast("timestamp_ntz") - F.expr("INTERVAL 40 DAYS")
+        table = spark.read.parquet(path)
+        ended = F.col(period).cast("timestamp_ntz") + length + F.expr(LATENESS) < F.lit(newest[0]).cast("timestamp_ntz")
+        recent = F.col("month").isin(touched) | (F.col("month") >= F.trunc(since.cast("date"), "month"))
+        replace(table.where(recent & ended), closed)
+
+    source = stream_table(spark, data_dir, "repo_trades", files_per_batch)
+    kept_schema = T.StructType([*(source.schema[c] for c in TRADE_COLUMNS), T.StructField("batch", T.LongType()),
+                                T.StructField("month", T.DateType())])
+    _run(source.writeStream.foreachBatch(merge).option("checkpointLocation", path + "_progress"), available_now)
+    empty = summarise(spark.createDataFrame([], kept_schema))
+    for table in (path, closed):
+        _with_schema(spark, table, empty)
+    return read_written(spark, path, empty.columns)
 
-    w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", path + "_progress")
-    _run(w, available_now)
-    return read_written(spark, path, ["collateral_type", "hour", "last_rate", "n_trades", "total_amount"])
+
+def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
+    """Hourly last rate, trade count and amount per collateral type, from the trade stream."""
+    order = F.when(F.col("rate").isNotNull(), F.struct("trade_ts", "trade_id"))
+
+    def summarise(trades: DataFrame) -> DataFrame:
+        return trades.groupBy("collateral_type", hour_floor("trade_ts").alias("hour")).agg(
+            F.max_by("rate", order).alias("last_rate"), F.count(F.lit(1)).alias("n_trades"),
+            F.sum("start_leg_amount").alias("total_amount"),
+        )
+
+    path = _sink(spark, "repo_hourly_last_rate", data_dir, out_dir)
+    return _rate_stream(spark, data_dir, path, "hour", summarise, available_now, files_per_batch)
 
 
 def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
     """Daily amount-weighted rate, trade count and amount per collateral type, from the trade stream."""
-    path = _sink(spark, "repo_daily_rate", data_dir, out_dir)
-    t = _counted_trades(spark, data_dir, files_per_batch)
-    agg = t.groupBy("collateral_type", F.window("_event", "1 day"), F.col("trade_ts").cast("date").alias("day")).agg(
-        weighted_mean_expr("rate", "start_leg_amount").alias("weighted_rate"),
-        F.count(F.lit(1)).alias("n_trades"),
-        F.sum("start_leg_amount").alias("total_amount"),
-    ).drop("window")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("month", F.trunc("day", "month")), path, ["collateral_type", "day"], "month",
-                          batch_id)
+    def summarise(trades: DataFrame) -> DataFrame:
+        return trades.groupBy("collateral_type", F.col("trade_ts").cast("date").alias("day")).agg(
+            weighted_mean_expr("rate", "start_leg_amount").alias("weighted_rate"), F.count(F.lit(1)).alias("n_trades"),
+            F.sum("start_leg_amount").alias("total_amount"),
+        )
 
-    w = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", path + "_progress")
-    _run(w, available_now)
-    return read_written(spark, path, ["collateral_type", "day", "weighted_rate", "n_trades", "total_amount"])
+    path = _sink(spark, "repo_daily_rate", data_dir, out_dir)
+    return _rate_stream(spark, data_dir, path, "day", summarise, available_now, files_per_batch)

@@ -1,7 +1,7 @@
 """Hand-computed cases for the operators, on small inputs built here.
 
 All rows below are made up for the tests. Quantile and running-total cases run
-with both the single-window plan and the range plan used for large groups.
+spread over range partitions as large groups are.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from panelspark.operators.weighted import (
 )
 
 D = dt.date
-PLANS = [None, 0]  # None: one window per group; 0: always the range plan
 
 
 def approx(a, b, tol=1e-4):
@@ -146,10 +145,9 @@ def test_weighted_mean_and_std(spark):
     assert approx(whole.s1, 0.5)
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_weighted_quantile_example(spark, plan):
+def test_weighted_quantile_example(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 2.0), (None, 5.0), (9.0, 0.0)], "v double, w double")
-    got = {r.q: r.quantile for r in weighted_quantiles(df, "v", "w", [0, 0.25, 0.5, 0.75, 1], [], plan).collect()}
+    got = {r.q: r.quantile for r in weighted_quantiles(df, "v", "w", [0, 0.25, 0.5, 0.75, 1], []).collect()}
     assert [round(got[q], 4) for q in (0.0, 0.25, 0.5, 0.75, 1.0)] == [1.0, 1.5, 2.3333, 3.0, 3.0]
 
 
@@ -174,8 +172,7 @@ def _brute_quantile(pairs, q):
             return vals[i] + (q - pos[i]) * (vals[i + 1] - vals[i]) / (pos[i + 1] - pos[i])
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_grouped_weighted_quantiles_match_brute_force(spark, plan):
+def test_grouped_weighted_quantiles_match_brute_force(spark):
     import random
 
     rnd = random.Random(7)
@@ -189,7 +186,7 @@ def test_grouped_weighted_quantiles_match_brute_force(spark, plan):
     rows += [(3, 1.25, 10.0)] * 5  # repeated identical rows
     df = spark.createDataFrame(rows, "g int, v double, w double").repartition(5)
     qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {(r.g, r.q): r.quantile for r in weighted_quantiles(df, "v", "w", qs, ["g"], plan).collect()}
+    got = {(r.g, r.q): r.quantile for r in weighted_quantiles(df, "v", "w", qs, ["g"]).collect()}
     for g in range(4):
         pairs = [(v, w) for gg, v, w in rows if gg == g]
         for q in qs:
@@ -200,14 +197,13 @@ def test_grouped_weighted_quantiles_match_brute_force(spark, plan):
                 assert approx(got[(g, q)], want, 1e-9), (g, q, got[(g, q)], want)
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_inverse_cdf_meets_rank_tolerance(spark, plan):
+def test_inverse_cdf_meets_rank_tolerance(spark):
     import random
 
     rnd = random.Random(3)
     rows = [(g, round(rnd.uniform(0, 3), 1), rnd.choice([0.0, 1.0, 5.0, 50.0])) for g in range(3) for _ in range(200)]
     df = spark.createDataFrame(rows, "g int, v double, w double")
-    out = weighted_inverse_cdf(df, "v", "w", [0.25, 0.5, 0.75], ["g"], plan).collect()
+    out = weighted_inverse_cdf(df, "v", "w", [0.25, 0.5, 0.75], ["g"]).collect()
     for r in out:
         pairs = [(v, w) for g, v, w in rows if g == r.g and w > 0]
         total = sum(w for _, w in pairs)
@@ -217,25 +213,23 @@ def test_inverse_cdf_meets_rank_tolerance(spark, plan):
         assert r.quantile in {v for v, _ in pairs}
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_exact_percentiles_match_numpy(spark, plan):
+def test_exact_percentiles_match_numpy(spark):
     import numpy as np
 
     vals = [3.0, 1.0, None, 2.0, 2.0, 10.0, -4.5, 7.25, 2.0]
     df = spark.createDataFrame([("a", v) for v in vals] + [("b", 5.0)], "k string, v double")
-    got = {(r.k, r.q): r.quantile for r in exact_percentiles(df, "v", [0.25, 0.5, 0.75], ["k"], plan).collect()}
+    got = {(r.k, r.q): r.quantile for r in exact_percentiles(df, "v", [0.25, 0.5, 0.75], ["k"]).collect()}
     arr = np.array([v for v in vals if v is not None])
     for q in (0.25, 0.5, 0.75):
         assert approx(got[("a", q)], float(np.quantile(arr, q)), 1e-12)
         assert got[("b", q)] == 5.0
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_running_totals_per_dealer(spark, plan):
+def test_running_totals_per_dealer(spark):
     rows = [(1 if i % 3 else 2, i, dt.datetime(2020, 1, 1) + dt.timedelta(minutes=i % 17), None if i % 11 == 0 else float(i))
             for i in range(300)]
     df = spark.createDataFrame(rows, "dealer_id long, trade_id long, trade_ts timestamp_ntz, start_leg_amount double")
-    got = {r.trade_id: (r.trade_seq, r.running_amount) for r in R.dealer_running_volume(df, plan).collect()}
+    got = {r.trade_id: (r.trade_seq, r.running_amount) for r in R.dealer_running_volume(df).collect()}
     for dealer in (1, 2):
         mine = sorted((ts, tid, amt) for d, tid, ts, amt in rows if d == dealer)
         total = 0.0
@@ -246,7 +240,7 @@ def test_running_totals_per_dealer(spark, plan):
 
 def test_running_totals_keep_null_group(spark):
     df = spark.createDataFrame([(None, 1, 1.0), (None, 2, 2.0), ("x", 1, 5.0)], "g string, o int, m double")
-    got = {(r.g, r.o): r._cum_m for r in running_totals(df, ["g"], ["o"], {"m": "m"}, 0).collect()}
+    got = {(r.g, r.o): r._cum_m for r in running_totals(df, ["g"], ["o"], {"m": "m"}).collect()}
     assert got == {(None, 1): 1.0, (None, 2): 3.0, ("x", 1): 5.0}
 
 
@@ -340,13 +334,12 @@ def test_period_label_aliases(spark):
         cal.period_label("ts", "ns")
 
 
-@pytest.mark.parametrize("plan", PLANS)
-def test_weighted_quantile_old_style(spark, plan):
+def test_weighted_quantile_old_style(spark):
     df = spark.createDataFrame([("g", 1.0, 1.0), ("g", 2.0, 1.0), ("g", 3.0, 2.0), ("h", 7.0, 3.0)], "k string, v double, w double")
-    got = {(r.k, r.q): r.quantile for r in weighted_quantiles(df, "v", "w", [0, 0.5, 1], ["k"], plan, old_style=True).collect()}
+    got = {(r.k, r.q): r.quantile for r in weighted_quantiles(df, "v", "w", [0, 0.5, 1], ["k"], old_style=True).collect()}
     assert round(got[("g", 0.5)], 4) == 2.1667 and got[("g", 0.0)] == 1.0 and got[("g", 1.0)] == 3.0
     assert got[("h", 0.5)] == 7.0
-    whole = {r.q: r.quantile for r in weighted_quantiles(df.where("k = 'g'"), "v", "w", [0.5], [], plan, old_style=True).collect()}
+    whole = {r.q: r.quantile for r in weighted_quantiles(df.where("k = 'g'"), "v", "w", [0.5], [], old_style=True).collect()}
     assert round(whole[0.5], 4) == 2.1667
 
 
@@ -392,3 +385,14 @@ def test_resample_last_by_frequency(spark):
     assert months == {D(2024, 1, 31): 2.0}
     with pytest.raises(ValueError):
         T.resample_last_freq(df, ["k"], "ts", ["v"], "ns")
+
+
+def test_std_keeps_groups_without_a_usable_row(spark):
+    df = spark.createDataFrame([("a", 1.0, 1.0), ("a", 3.0, 1.0), ("b", None, 2.0)], "g string, v double, w double")
+    got = {r.g: (r.s, r.p) for r in weighted_std(df, "v", "w", ["g"], (1, 0), ["s", "p"]).collect()}
+    assert got["b"] == (None, None) and got["a"][1] == pytest.approx(1.0) and got["a"][0] == pytest.approx(2 ** 0.5)
+
+
+def test_cusip_with_a_trailing_newline_has_no_check_digit(spark):
+    df = spark.createDataFrame([("03783310",), ("03783310\n",)], "c string")
+    assert [r.d for r in df.select(cusip_check_digit("c").alias("d")).collect()] == [0, None]
