@@ -36,6 +36,8 @@ POWER = 0.5
 COMMON, ANSWERED = 0.7, 0.5
 #: Items with fewer words are too short to tell a copy from chance.
 LEAST_WORDS = 8
+#: Rows that are summed in one go.
+RUN = 64
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -138,12 +140,27 @@ def _passages_with(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.
     )
 
 
-def _sum_rows(key: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum ``rows`` that have the same ``key``; keys are sorted."""
-    out = np.zeros((size, rows.shape[1]), np.float32)
-    if len(key):
+def _sum_rows(key: np.ndarray, table: np.ndarray, row: np.ndarray, size: int) -> np.ndarray:
+    """Sum ``table[row]`` over entries with the same ``key``; keys are sorted.
+
+    Adds the first entries of all runs, then the second ones, and so on, which keeps the
+    rows at hand in the processor's cache. Long runs are cut, and their parts summed again.
+    """
+    out = np.zeros((size, table.shape[1]), np.float32)
+    while len(key):
         head = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        out[key[head]] = np.add.reduceat(rows, head, axis=0)
+        place = np.arange(len(key)) - np.repeat(head, np.diff(np.append(head, len(key))))
+        start = np.flatnonzero(place % RUN == 0)
+        count = np.diff(np.append(start, len(key)))
+        order = np.argsort(-count, kind="stable")
+        begin, longer = start[order], len(start) - np.cumsum(np.bincount(count, minlength=RUN + 1))
+        sums = table[row[begin]]
+        for k in range(1, RUN):
+            sums[:longer[k]] += table[row[begin[:longer[k]] + k]]
+        if len(start) == len(head):
+            out[key[begin]] = sums
+            break
+        key, table, row = key[start], sums, np.argsort(order)
     return out
 
 
@@ -155,9 +172,9 @@ def _sketch(batches: Iterable[pa.RecordBatch], weight: np.ndarray, probe: np.nda
         steps = _steps(batch)
         passage = steps.step // STEPS
         if len(passage):
-            seen = _sum_rows(passage, weighted[steps.term], int(passage[-1]) + 1)
+            seen = _sum_rows(passage, weighted, steps.term, int(passage[-1]) + 1)
             order = np.argsort(steps.term, kind="stable")
-            total += _sum_rows(steps.term[order], seen[passage[order]], len(weight))
+            total += _sum_rows(steps.term[order], seen, passage[order], len(weight))
     total *= weight[:, None]
     bands = range(0, len(weight), 16)
     yield pa.RecordBatch.from_arrays(
@@ -223,7 +240,7 @@ def _search(batches: Iterable[pa.RecordBatch], items: list[Item], space: np.ndar
     for batch in _slices(batches):
         steps = _steps(batch)
         sums = np.zeros((int(steps.first[-1]) + STEPS, space.shape[1]), np.float32)
-        sums[:-STEPS] = _sum_rows(steps.step, space[steps.term], int(steps.first[-1]))
+        sums[:-STEPS] = _sum_rows(steps.step, space, steps.term, int(steps.first[-1]))
         doc = np.repeat(np.arange(batch.num_rows), np.diff(steps.first))
         passage = sum(sums[k:len(sums) - STEPS + k] * (np.append(doc, [-1] * STEPS)[k:len(doc) + k] == doc)[:, None] for k in range(STEPS))
         cosine = passage @ target.T / np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-12)
