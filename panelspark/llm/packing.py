@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class WordEncoder:
         words = [[t] if _UNUSUAL_SPACE.search(t) else t.split() for t in texts]
         if len(self.place) > CACHE_WORDS:
             self._clear()
-        new = list({w for own in words for w in own}.difference(self.place))
+        new = list(set().union(*words).difference(self.place))
         if new:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             found = [
@@ -69,7 +70,7 @@ class WordEncoder:
             size = np.fromiter(map(len, found), np.int64, len(found))
             self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
             self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, *(np.array(f, np.uint32) for f in found)])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()))
         out = []
         for own in words:
             at = np.fromiter(map(self.place.__getitem__, own), np.int64, len(own))
