@@ -74,7 +74,7 @@ def value_weighted_index(panel: DataFrame, by: Sequence[str] = (), cap_expr=None
     return _drop_first_date(out) if drop_first else out
 
 
-def market_indices_by_group(panel: DataFrame, by: Sequence[str]) -> DataFrame:
+def market_indices_by_group(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Equal- and value-weighted indices per group and date in one aggregate.
 
     The lagged cap is taken per security over the whole panel, whatever group the
@@ -94,19 +94,20 @@ def market_indices_by_group(panel: DataFrame, by: Sequence[str]) -> DataFrame:
     return _drop_first_date(out)
 
 
-def compare_with_published(published: DataFrame, vw: DataFrame, ew: DataFrame) -> DataFrame:
+def compare_with_published(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Published series beside the rebuilt ones, matched by calendar month.
 
-    Only months present in all three inputs are kept; rebuilt columns get the
+    ``rebuilt`` has both indices, as from :func:`market_indices_by_group`. Only months
+    present in both inputs are kept; rebuilt columns get the
     suffix ``_manual``; ``date`` is the published date.
     """
     pub = published.select(
         F.col("caldt").alias("date"), *INDEX_RETURN_SERIES, "totval", "totcnt",
         month_start("caldt").alias("_m"),
     )
-    v = vw.select(month_start("date").alias("_m"), *[F.col(c).alias(f"{c}_manual") for c in ("vwretd", "vwretx", "totval")])
-    e = ew.select(month_start("date").alias("_m"), *[F.col(c).alias(f"{c}_manual") for c in ("ewretd", "ewretx", "totcnt")])
-    return pub.join(v, "_m", "inner").join(e, "_m", "inner").select(
+    manual = ("vwretd", "vwretx", "totval", "ewretd", "ewretx", "totcnt")
+    own = rebuilt.select(month_start("date").alias("_m"), *[F.col(c).alias(f"{c}_manual") for c in manual])
+    return pub.join(own, "_m", "inner").select(
         "date", *INDEX_RETURN_SERIES, "totval", "totcnt",
         "vwretd_manual", "vwretx_manual", "totval_manual", "ewretd_manual", "ewretx_manual", "totcnt_manual",
     )

@@ -11,7 +11,7 @@ from panelspark.operators.describe import correlation_matrix
 from panelspark.operators.panel import DEFAULT_END, DEFAULT_START, PANEL_COLUMNS
 from panelspark.operators.timeseries import level_returns
 from panelspark.plans.panel import panel_of, store_panel
-from panelspark.session import table_path
+from panelspark.session import job_table
 from panelspark.sources.schemas import SCHEMAS
 from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import read_table
@@ -33,8 +33,7 @@ def value_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comparison(panel: DataFrame, published: DataFrame) -> DataFrame:
-    return indices.compare_with_published(
-        published, indices.value_weighted_index(panel), indices.equal_weighted_index(panel))
+    return indices.compare_with_published(published, indices.market_indices_by_group(panel))
 
 
 def market_index_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +51,12 @@ def market_index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """Whole market-index job: store the panel, rebuild both indices, store the comparison.
 
     The stored panel is read back for the indices, so the comparison is computed
-    from exactly the table other jobs will read.
+    from exactly the table that is stored (``market_index_panel``).
     """
-    panel_path = table_path(spark, "security_panel", out_dir)
+    panel_path = job_table(spark, "market_index_panel", data_dir, out_dir)
     store_panel(panel_of(spark, data_dir), panel_path)
     panel = read_written(spark, panel_path, PANEL_COLUMNS)
-    comp_path = table_path(spark, "market_index_comparison", out_dir)
+    comp_path = job_table(spark, "market_index_comparison", data_dir, out_dir)
     write_table(_comparison(panel, read_table(spark, data_dir, "index_series")), comp_path)
     return read_written(spark, comp_path, COMPARISON_COLUMNS)
 
@@ -73,7 +72,7 @@ def index_series_extract(spark: SparkSession, data_dir: str, start_date: str = D
     """Published index rows within a closed date range, stored as a table."""
     rows = read_table(spark, data_dir, "index_series").where(
         F.col("caldt").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date")))
-    path = table_path(spark, "index_series_extract", out_dir)
+    path = job_table(spark, "index_series_extract", data_dir, out_dir)
     write_table(rows, path)
     return read_written(spark, path, SCHEMAS["index_series"].fieldNames())
 

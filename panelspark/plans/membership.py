@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.calendar import month_start, years_between
 from panelspark.operators import membership as M
 from panelspark.plans.panel import panel_of, panel_snapshot
-from panelspark.session import table_path
+from panelspark.session import job_table
 from panelspark.sources.schemas import SCHEMAS
 from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import TableSet, read_table
@@ -22,7 +22,7 @@ APPROXIMATION_COLUMNS = (
 
 def membership_spells_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All membership spells with typed bounds, stored as a table."""
-    path = table_path(spark, "membership_spells", out_dir)
+    path = job_table(spark, "membership_spells", data_dir, out_dir)
     write_table(read_table(spark, data_dir, "membership"), path)
     return read_written(spark, path, SCHEMAS["membership"].fieldNames())
 
@@ -91,7 +91,7 @@ def _approximations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def membership_index_approximations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Approximations A and B with the published index, stored as a table."""
-    path = table_path(spark, "membership_index_approximations", out_dir)
+    path = job_table(spark, "membership_index_approximations", data_dir, out_dir)
     write_table(_approximations(spark, data_dir), path)
     return read_written(spark, path, APPROXIMATION_COLUMNS)
 

@@ -12,7 +12,7 @@ from panelspark.operators import reconcile, timeseries
 from panelspark.operators.describe import describe_columns
 from panelspark.operators.indices import with_lagged_cap
 from panelspark.operators.weighted import weighted_quantiles
-from panelspark.session import checkpoint_dir, table_path, unique_suffix
+from panelspark.session import job_table, stored_step
 from panelspark.sources.schemas import SOURCE_TABLES
 from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import TableSet, read_table
@@ -32,11 +32,10 @@ def panel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     Jobs that use the panel several times (dates, caps, weights, returns) read
     this snapshot instead of re-running the scan, shuffle and joins for every
     reference; the read keeps column pruning and filter pushdown. Each call writes
-    a new folder of its own, so concurrent jobs never share one.
+    a new folder of its own, so concurrent jobs never share one; it is removed when
+    the Python process ends.
     """
-    path = checkpoint_dir(spark).rstrip("/") + f"/panel-{unique_suffix()}"
-    panel_of(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stored_step(panel_of(spark, data_dir), "panel")
 
 
 def store_panel(panel: DataFrame, path: str) -> None:
@@ -52,10 +51,10 @@ def build_security_panel(spark: SparkSession, data_dir: str, start_date: str = P
     as ``security_panel_repeated_keys`` (see :func:`panel_key_check`); the panel
     itself has one row per key.
     """
-    path = table_path(spark, "security_panel", out_dir)
+    path = job_table(spark, "security_panel", data_dir, out_dir)
     stock = read_table(spark, data_dir, "stock_month")
     write_table(reconcile.duplicate_key_report(stock, ["permno", "date"]),
-                table_path(spark, "security_panel_repeated_keys", out_dir))
+                job_table(spark, "security_panel_repeated_keys", data_dir, out_dir))
     store_panel(panel_of(spark, data_dir, start_date, end_date), path)
     return read_written(spark, path, P.PANEL_COLUMNS)
 

@@ -10,7 +10,7 @@ from panelspark.operators.sketch import weighted_rank_summary
 from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
 from panelspark.operators.weighted import weighted_inverse_cdf, weighted_quantiles, weighted_std
-from panelspark.session import table_path
+from panelspark.session import job_table
 from panelspark.sources.sinks import write_table
 from panelspark.sources.tables import read_table
 
@@ -35,8 +35,8 @@ def repo_trades_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     table without listing its many date folders again.
     """
     clean, rejected = R.split_ingest(read_table(spark, data_dir, "repo_trades"))
-    write_table(rejected, table_path(spark, "repo_trades_quarantine", out_dir))
-    write_table(clean, table_path(spark, "repo_trades_clean", out_dir), ["start_date"], ["trade_id"])
+    write_table(rejected, job_table(spark, "repo_trades_quarantine", data_dir, out_dir))
+    write_table(clean, job_table(spark, "repo_trades_clean", data_dir, out_dir), ["start_date"], ["trade_id"])
     return clean
 
 

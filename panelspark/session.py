@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import gc
+import hashlib
 import time
 import uuid
 
@@ -106,11 +107,18 @@ def table_path(spark: SparkSession, name: str, base: str | None = None) -> str:
     return (base or output_root(spark)).rstrip("/") + "/" + name
 
 
+def job_table(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> str:
+    """Location of a job's table; by default tagged with the source folder.
+
+    A stored table belongs to one source, so a job over another folder never
+    replaces files that an earlier result still reads.
+    """
+    if out_dir is not None:
+        return table_path(spark, name, out_dir)
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return table_path(spark, f"{name}_{tag}")
+
+
 def streaming_checkpoint(spark: SparkSession, name: str) -> str:
     """Checkpoint location of the streaming query ``name`` inside the checkpoint folder."""
     return checkpoint_dir(spark).rstrip("/") + "/streams/" + name
-
-
-def unique_suffix() -> str:
-    """Short random suffix for folders a job creates for itself."""
-    return uuid.uuid4().hex[:12]

@@ -9,7 +9,6 @@ everything present and stops; without it the job keeps running.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from datetime import datetime
 
@@ -22,7 +21,7 @@ from panelspark.functions.numeric import nan_to_null
 from panelspark.operators import panel as P
 from panelspark.operators.repo import on_time
 from panelspark.operators.weighted import weighted_mean_expr
-from panelspark.session import table_path
+from panelspark.session import job_table
 from panelspark.sources.schemas import schema_of
 from panelspark.sources.sinks import read_written
 from panelspark.sources.tables import read_table
@@ -55,18 +54,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _sink(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
-    """Location of a streaming job's table; by default tagged with its source folder.
-
-    A stream's table and progress belong to one source, so two sources never
-    write into the same table by accident.
-    """
-    if out_dir is not None:
-        return table_path(spark, name, out_dir)
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return table_path(spark, f"{name}_{tag}")
-
-
 def _run(query_writer, available_now: bool):
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
     q = writer.start()
@@ -84,7 +71,7 @@ def panel_upsert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     static name and delisting tables, then upserted by (permno, date) into the
     panel table partitioned by year.
     """
-    path = _sink(spark, "security_panel_live", data_dir, out_dir)
+    path = job_table(spark, "security_panel_live", data_dir, out_dir)
     names = read_table(spark, data_dir, "name_history")
     delistings = read_table(spark, data_dir, "delistings")
     spec = P.PanelSpec()
@@ -165,7 +152,7 @@ def repo_hourly_last_rate_stream(spark: SparkSession, data_dir: str, out_dir: st
             F.sum("start_leg_amount").alias("total_amount"),
         )
 
-    path = _sink(spark, "repo_hourly_last_rate", data_dir, out_dir)
+    path = job_table(spark, "repo_hourly_last_rate", data_dir, out_dir)
     return _rate_stream(spark, data_dir, path, "hour", summarise, available_now, files_per_batch)
 
 
@@ -179,5 +166,5 @@ def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | No
             F.sum("start_leg_amount").alias("total_amount"),
         )
 
-    path = _sink(spark, "repo_daily_rate", data_dir, out_dir)
+    path = job_table(spark, "repo_daily_rate", data_dir, out_dir)
     return _rate_stream(spark, data_dir, path, "day", summarise, available_now, files_per_batch)

@@ -42,3 +42,8 @@ def test_panel_scan_prunes_and_pushes(spark, sf0001):
     plan = market.value_weighted_index(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,1964-12-29), LessThanOrEqual(date,2022-12-31)" in plan
     assert "cusip" not in plan.split("stock_month.parquet")[0].split("FileScan")[-1]
+
+
+def test_market_comparison_reads_the_stock_file_once(spark, sf001):
+    plan = market.market_index_comparison(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("stock_month.parquet") == 1

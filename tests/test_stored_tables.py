@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from panelspark.plans import panel, repo
+from panelspark.plans import market, panel, repo
 from panelspark.plans.reference_sql import REPO_TRADES_INGEST_SQL, SECURITY_PANEL_SQL
 from panelspark.sources.tables import read_table
 from tests.compare import assert_same_rows, duck
@@ -33,3 +33,18 @@ def test_panel_is_stored_by_year_with_key_report(spark, sf001, out_dir):
     assert_same_rows(out, duck(sf001), SECURITY_PANEL_SQL, "stored panel after a rerun")
     report = spark.read.parquet(os.path.join(out_dir, "security_panel_repeated_keys"))
     assert report.where(F.col("n_rows") < 2).count() == 0
+
+
+def test_jobs_and_sources_dont_replace_each_others_tables(spark, sf001, sf0001):
+    first = panel.build_security_panel(spark, sf001)
+    rows = first.count()
+    market.market_index_refresh(spark, sf001)
+    panel.build_security_panel(spark, sf0001)
+    assert first.agg(F.count("permno")).first()[0] == rows > 0
+
+
+def test_jobs_in_one_output_folder_stay_readable(spark, sf001, out_dir):
+    first = panel.build_security_panel(spark, sf001, out_dir=out_dir)
+    rows = first.count()
+    market.market_index_refresh(spark, sf001, out_dir=out_dir)
+    assert first.agg(F.count("permno")).first()[0] == rows > 0
