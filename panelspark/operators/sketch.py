@@ -1,16 +1,16 @@
 """Mergeable weighted rank summaries for approximate weighted quantiles.
 
-Each task summarises its own rows per group: rows sorted by value, running
+Each task summarises its rows per group, a bounded number at a time: rows sorted by value, running
 weight C_i, total T. For j = 1..K it keeps the first row whose C_i reaches
 j * T / K, carrying the weight of every row since the previous kept row (its
 "mass"). Every carried row has a value no larger than the kept row's, so the
 summary never overstates the weight at or below any value, and it understates it
-by less than T / K (the rows of one bucket before its crossing row). Summaries of
-all tasks are then unioned per group: the understatement adds up to less than
-sum(T_task) / K = W / K, a share of 1 / K of the group's weight, however the rows
-were spread over tasks.
+by less than T / K (the rows of one bucket before its crossing row). All summaries
+are then unioned per group: the understatement adds up to less than
+sum(T) / K = W / K, a share of 1 / K of the group's weight, however the rows
+were spread.
 
-Only the summaries (at most K + 1 rows per group per task) are shuffled, so a
+Only the summaries (at most K + 1 points of a group in ``CHUNK_ROWS`` rows) are shuffled, so a
 group holding a third of the table costs no more network than a small one. The
 per-task step is vectorised NumPy over Arrow batches inside Spark tasks.
 """
@@ -27,8 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 
-def weighted_rank_summary(df: DataFrame, value: str, weight: str, by: Sequence[str], rank_error: float) -> DataFrame:
-    """Per-task summaries ``(*by, value, mass)`` with weight-rank error below ``rank_error``.
+#: Rows that are summarised together, and the most that a task holds.
+CHUNK_ROWS = 500_000
+
+
+def weighted_rank_summary(df: DataFrame, value: str, weight: str, by: Sequence[str], rank_error: float,
+                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Summaries ``(*by, value, mass)`` with weight-rank error below ``rank_error``.
 
     Rows with a NULL value or a non-positive weight are ignored. Summing ``mass``
     per group gives the exact total weight.
@@ -51,13 +56,19 @@ def weighted_rank_summary(df: DataFrame, value: str, weight: str, by: Sequence[s
         return v[idx], np.diff(np.concatenate(([0.0], c[idx])))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf[pdf[value].notna() & pdf[weight].notna() & (pdf[weight] > 0)]
-        if pdf.empty:
-            return
+        frames, rows = [], 0
+        for batch in batches:
+            used = batch[batch[value].notna() & (batch[weight] > 0)]
+            if rows and rows + len(used) > chunk_rows:
+                yield summary(pd.concat(frames, ignore_index=True))
+                frames, rows = [], 0
+            if len(used):
+                frames.append(used)
+                rows += len(used)
+        if frames:
+            yield summary(pd.concat(frames, ignore_index=True))
+
+    def summary(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = []
         groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
         for key, g in groups:
@@ -67,7 +78,7 @@ def weighted_rank_summary(df: DataFrame, value: str, weight: str, by: Sequence[s
             for b, kv in zip(by, keys):
                 part[b] = kv
             parts.append(part)
-        yield pd.concat(parts, ignore_index=True)[[*by, value, "mass"]]
+        return pd.concat(parts, ignore_index=True)[[*by, value, "mass"]]
 
     return df.select(*by, F.col(value).cast("double").alias(value), F.col(weight).cast("double").alias(weight)).mapInPandas(
         summarise, out_schema)

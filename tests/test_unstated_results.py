@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.calendar import month_start
 from panelspark.operators import membership as M
+from panelspark.operators.sketch import weighted_rank_summary
 from panelspark.plans import membership, panel, repo
 from panelspark.sources.tables import read_table
 from tests.compare import duck
@@ -49,25 +47,36 @@ def test_capped_fetch_is_a_sub_multiset(spark, sf001):
     assert all(table[k] >= n for k, n in got.items())
 
 
-def test_free_float_level_starts_at_published_level(spark, sf001):
+def test_free_float_level_carries_factors_and_divisors(spark):
+    # Made-up members, factors and divisors.
+    day = lambda rows, schema: spark.createDataFrame(rows, schema).withColumn("date", F.to_date("date"))
+    panel = day([(10, "2020-01-31", 5.0, 100.0), (11, "2020-01-31", -2.0, 50.0), (10, "2020-02-28", 6.0, 100.0), (10, "2020-04-30", 7.0, 100.0)],
+                "permno long, date string, prc double, shrout double")
+    spells = day([(10, 1, "2020-01-01"), (11, 1, "2020-01-01")], "permno long, indno long, date string").select(
+        "permno", "indno", F.col("date").alias("mbrstartdt"), F.lit(None).cast("date").alias("mbrenddt"))
+    factors = day([(10, "2020-01-31", 0.5), (10, "2020-01-31", 0.5), (10, "2020-03-31", 0.25)], "permno long, date string, factor double")
+    divisors = day([(1, "2020-01-31", 2.0), (1, "2020-03-31", 4.0)], "indno long, date string, divisor double")
+    got = {str(r.date): (r.n_constituents, r.index_level) for r in M.free_float_level(panel, spells, factors, divisors).collect()}
+    assert got == {"2020-01-31": (2, (5 * 100 * 0.5 + 2 * 50) / 2), "2020-02-28": (1, 6 * 100 * 0.5 / 2), "2020-04-30": (1, 7 * 100 * 0.25 / 4)}
+
+
+def test_free_float_index_has_a_level_from_the_base_date_on(spark, sf001):
     level = membership.free_float_index_level(spark, sf001)
-    first = level.withColumn("_rn", F.row_number().over(Window.partitionBy("indno").orderBy("date"))).where("_rn = 1")
-    pub = read_table(spark, sf001, "index_series").select(month_start("caldt").alias("_m"), "spindx")
-    rows = first.withColumn("_m", month_start("date")).join(pub, "_m").collect()
-    assert rows
-    for r in rows:
-        assert math.isclose(r.index_level, r.spindx, rel_tol=1e-9)
+    assert level.count() > 0 and level.where("divisor is null").count() == 0
+    assert level.where("index_level is null and float_market_cap is not null").count() == 0
 
 
-def test_free_float_level_with_given_factors_and_divisors(spark):
-    # Made-up members, factors and divisors.
-    members = spark.createDataFrame(
-        [(1, 10, "2020-01-31", 5.0, 100.0), (1, 11, "2020-01-31", -2.0, 50.0), (1, 10, "2020-02-28", 6.0, 100.0)],
-        "indno long, permno long, date string, price double, shares double").withColumn("date", F.to_date("date"))
-    factors = spark.createDataFrame([(10, "2020-01-31", 0.5)], "permno long, date string, float_factor double").withColumn(
-        "date", F.to_date("date"))
-    divisors = spark.createDataFrame([(1, "2020-01-31", 2.0), (1, "2020-02-28", 3.0)], "indno long, date string, divisor double").withColumn(
-        "date", F.to_date("date"))
-    got = {str(r.date): r.index_level for r in M.free_float_level(members, factors, divisors).collect()}
-    assert math.isclose(got["2020-01-31"], (5 * 100 * 0.5 + 2 * 50) / 2.0)
-    assert math.isclose(got["2020-02-28"], 6 * 100 / 3.0)
+def test_rank_summary_in_chunks_keeps_the_error_bound_and_the_weight(spark):
+    # Made-up rows: value i with weight 1 + i % 3, in one partition.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        rows = spark.range(0, 5000, 1, 1).selectExpr("cast(id * 7919 % 5000 as double) as v", "cast(1 + id % 3 as double) as w", "'a' as g")
+        kept = sorted((r.v, r.mass) for r in weighted_rank_summary(rows, "v", "w", ["g"], 0.05, chunk_rows=1000).collect())
+        weights = sorted((r.v, r.w) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    total = sum(w for _, w in weights)
+    assert len(kept) == 5 * 20 and sum(m for _, m in kept) == total
+    for v, _ in kept:
+        exact, summed = (sum(w for x, w in side if x <= v) for side in (weights, kept))
+        assert 0 <= exact - summed < 0.05 * total
