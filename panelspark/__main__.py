@@ -13,12 +13,12 @@ import argparse
 import inspect
 import sys
 
-from panelspark.plans import fundamentals, market, membership, panel, repo
+from panelspark.plans import fundamentals, market, membership, panel, repo, studies
 from panelspark.session import build_session
 from panelspark.sources.sinks import write_table
 from panelspark.streaming import jobs as streaming
 
-MODULES = (panel, market, membership, fundamentals, repo, streaming)
+MODULES = (panel, market, membership, fundamentals, repo, studies, streaming)
 
 
 def available_jobs() -> dict:

@@ -1,34 +1,13 @@
-"""Column-level table helpers: reordering, suffixed joins and missing-value handling."""
+"""Order of a table's columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def move_columns_to_front(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same table with ``columns`` first, the rest in their order."""
     front = list(columns)
     return df.select(*front, *[c for c in df.columns if c not in front])
-
-
-def move_column(df: DataFrame, column: str, position: int = 0) -> DataFrame:
-    """The same table with ``column`` moved to ``position``."""
-    rest = [c for c in df.columns if c != column]
-    rest.insert(position, column)
-    return df.select(*rest)
-
-
-def join_with_suffix(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                     suffix: str = "_right") -> DataFrame:
-    """Join on ``on``; right-hand columns whose names collide with the left get ``suffix``."""
-    clash = set(left.columns) - set(on)
-    renamed = right.select(*[F.col(c).alias(f"{c}{suffix}" if c in clash else c) for c in right.columns])
-    return left.join(renamed, list(on), how)
-
-
-def drop_all_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """Drop rows where every column of ``subset`` is NULL."""
-    return df.na.drop(how="all", subset=list(subset))

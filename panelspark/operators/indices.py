@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import month_start
@@ -53,6 +53,12 @@ def with_lagged_cap(panel: DataFrame, cap_expr=None, id_col: str = "permno") ->
     return previous_month_value(panel.withColumn("cap", cap), "cap", "lag_cap", id_col=id_col)
 
 
+def value_weighted_return(column: str) -> Column:
+    """Aggregate of a return column, weighted by ``lag_cap`` where both are known."""
+    weight = F.when(F.col(column).isNotNull(), F.col("lag_cap"))
+    return F.try_divide(F.sum(weight * F.col(column)), F.sum(weight))
+
+
 def value_weighted_index(panel: DataFrame, by: Sequence[str] = (), cap_expr=None, drop_first: bool = True) -> DataFrame:
     """Per date (and group): returns weighted by the previous month's cap, and total cap.
 
@@ -62,14 +68,8 @@ def value_weighted_index(panel: DataFrame, by: Sequence[str] = (), cap_expr=None
     date has no lag and is dropped.
     """
     lagged = with_lagged_cap(panel, cap_expr)
-    lc = F.col("lag_cap")
-
-    def vw(r: str):
-        ok = lc.isNotNull() & F.col(r).isNotNull()
-        return F.try_divide(F.sum(F.when(ok, lc * F.col(r))), F.sum(F.when(ok, lc)))
-
     out = lagged.groupBy(*by, "date").agg(
-        vw("ret").alias("vwretd"), vw("retx").alias("vwretx"), F.sum("cap").alias("totval")
+        value_weighted_return("ret").alias("vwretd"), value_weighted_return("retx").alias("vwretx"), F.sum("cap").alias("totval")
     )
     return _drop_first_date(out) if drop_first else out
 
@@ -81,14 +81,8 @@ def market_indices_by_group(panel: DataFrame, by: Sequence[str] = ()) -> DataFra
     security was in the month before; each row counts in its current group.
     """
     lagged = with_lagged_cap(panel)
-    lc = F.col("lag_cap")
-
-    def vw(r: str):
-        ok = lc.isNotNull() & F.col(r).isNotNull()
-        return F.try_divide(F.sum(F.when(ok, lc * F.col(r))), F.sum(F.when(ok, lc)))
-
     out = lagged.groupBy(*by, "date").agg(
-        vw("ret").alias("vwretd"), vw("retx").alias("vwretx"), F.sum("cap").alias("totval"),
+        value_weighted_return("ret").alias("vwretd"), value_weighted_return("retx").alias("vwretx"), F.sum("cap").alias("totval"),
         F.avg("ret").alias("ewretd"), F.avg("retx").alias("ewretx"), F.count(F.lit(1)).alias("totcnt"),
     )
     return _drop_first_date(out)

@@ -110,13 +110,13 @@ def method_a(member_caps: DataFrame, published: DataFrame) -> DataFrame:
 def member_weights(panel: DataFrame, membership: DataFrame, start: str = MEMBERSHIP_START, end: str = MEMBERSHIP_END) -> DataFrame:
     """Cap weights of members per index and date, cap = |prc| * shrout.
 
-    Totals per (indno, date) are a partial aggregate joined back; adaptive
-    execution broadcasts them (one row per index and month).
+    Totals per (indno, date) are a partial aggregate, broadcast back: one row per
+    index and month.
     """
     in_range = panel.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     members = member_rows(in_range.withColumn("cap", F.abs(F.col("prc")) * F.col("shrout")), membership, ["cap"])
     totals = members.groupBy("indno", "date").agg(F.sum("cap").alias("_total"))
-    return members.join(totals, ["indno", "date"], "inner").select(
+    return members.join(F.broadcast(totals), ["indno", "date"], "inner").select(
         "indno", "date", "permno", "cap", F.try_divide(F.col("cap"), F.col("_total")).alias("weight")
     )
 
@@ -140,12 +140,15 @@ def rebalance_calendar(dates: DataFrame, months: Sequence[int] = REBALANCE_MONTH
 
 
 def rebalanced_weights(weights: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Weights set on each date's rebalance date, held unchanged (no drift)."""
+    """Weights set on each date's rebalance date, held unchanged (no drift).
+
+    The calendar has one row per month and is broadcast, so weights stay where they are.
+    """
     set_weights = weights.where(F.col("weight").isNotNull()).select(
         "indno", "permno", F.col("date").alias("rebalance_date"), "weight"
     )
     cal = calendar.select("date", "rebalance_date")
-    return cal.join(set_weights, "rebalance_date", "inner").select("indno", "date", "permno", "rebalance_date", "weight")
+    return set_weights.join(F.broadcast(cal), "rebalance_date", "inner").select("indno", "date", "permno", "rebalance_date", "weight")
 
 
 def rebalance_turnover(weights: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ def method_b(weights: DataFrame, calendar: DataFrame, panel: DataFrame, grid: Da
         "indno", "permno", F.col("date").alias("prev_rebalance_date"), "weight"
     )
     cal = calendar.where(F.col("prev_rebalance_date").isNotNull()).select("date", "prev_rebalance_date")
-    held = cal.join(set_weights, "prev_rebalance_date", "inner")
+    held = set_weights.join(F.broadcast(cal), "prev_rebalance_date", "inner")
     rets = panel.select("permno", "date", "retx")
     contrib = held.join(rets, ["permno", "date"], "left").groupBy("indno", "date").agg(
         F.sum(F.col("weight") * F.coalesce(F.col("retx"), F.lit(0.0))).alias("_r")
@@ -242,28 +245,27 @@ def tracking_summary(approx: DataFrame, years: float) -> DataFrame:
     )
 
 
-def free_float_level(
-    members: DataFrame,
-    float_factors: DataFrame | None,
-    divisors: DataFrame,
-) -> DataFrame:
-    """Free-float index level per index and date: sum(price * shares * factor) / divisor.
+def free_float_level(panel: DataFrame, membership: DataFrame, factors: DataFrame, divisors: DataFrame) -> DataFrame:
+    """Free-float index level per index and date: sum(|prc| * shrout * factor) / divisor.
 
-    ``members`` holds (indno, permno, date, price, shares); ``float_factors``
-    (permno, date, float_factor) defaults to a factor of 1; ``divisors`` holds
-    (indno, date, divisor).
+    ``factors`` has the share of a security that is free to trade (``permno``, ``date``, ``factor``).
+    A month without one takes the security's last known factor, and 1 before the first.
+    ``divisors`` (``indno``, ``date``, ``divisor``) hold until the next one of the index; before the first, and
+    on dates when no member has a price and shares, the level is NULL. There are a few per index, and they are broadcast.
     """
-    m = members
-    if float_factors is not None:
-        m = m.join(float_factors, ["permno", "date"], "left")
-    else:
-        m = m.withColumn("float_factor", F.lit(1.0))
-    factor = F.coalesce(F.col("float_factor"), F.lit(1.0))
-    caps = m.groupBy("indno", "date").agg(
-        F.sum(F.abs(F.col("price")) * F.col("shares") * factor).alias("float_market_cap"),
-        F.count(F.lit(1)).alias("n_constituents"),
-    )
-    return caps.join(divisors, ["indno", "date"], "inner").select(
+    dated = panel.select("permno", "date", (F.abs("prc") * F.col("shrout")).alias("_cap"), F.lit(None).cast("double").alias("factor"))
+    known = factors.where("factor is not null").groupBy("permno", "date").agg(F.max("factor").alias("factor")).select(
+        "permno", "date", F.lit(None).cast("double").alias("_cap"), "factor", F.lit(False).alias("_row"))
+    until = Window.partitionBy("permno").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    free = dated.withColumn("_row", F.lit(True)).unionByName(known).withColumn(
+        "_free", F.col("_cap") * F.coalesce(F.last("factor", ignorenulls=True).over(until), F.lit(1.0))).where("_row")
+    caps = member_rows(free, membership, ["_free"]).groupBy("indno", "date").agg(
+        F.count(F.lit(1)).alias("n_constituents"), F.sum("_free").alias("float_market_cap"))
+    order = Window.partitionBy("indno").orderBy("date")
+    spans = divisors.select(F.col("indno").alias("_i"), F.col("date").alias("_from"), F.lead("date").over(
+        order).alias("_until"), "divisor")
+    holds = (F.col("indno") == F.col("_i")) & (F.col("date") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("date") < F.col("_until")))
+    return caps.join(F.broadcast(spans), holds, "left").select(
         "indno", "date", "n_constituents", "float_market_cap", "divisor",
-        F.try_divide(F.col("float_market_cap"), F.col("divisor")).alias("index_level"),
+        F.try_divide("float_market_cap", "divisor").alias("index_level"),
     )

@@ -99,8 +99,9 @@ def interval_gaps(df: DataFrame, id_col: str, start_col: str, end_col: str) -> D
 def leave_one_out_sum(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
     """Group total of ``value`` minus the row's own value; NULL when the own value is NULL.
 
-    Group totals are a partial aggregate joined back null-safely (NULL keys form a
-    group), so a large group never lands in one task.
+    Groups are combinations of codes and calendar periods (NULL is a code of its own), whose
+    number doesn't grow with the rows. Their totals are broadcast, so a large group never
+    lands in one task.
     """
     totals = df.groupBy(*by).agg(F.sum(value).alias("_total")).select(
         *[F.col(b).alias(f"_t_{b}") for b in by], "_total")
@@ -108,5 +109,5 @@ def leave_one_out_sum(df: DataFrame, by: Sequence[str], value: str, out: str) ->
     for b in by:
         e = F.col(b).eqNullSafe(F.col(f"_t_{b}"))
         cond = e if cond is None else cond & e
-    return df.join(totals, cond, "left").withColumn(out, F.col("_total") - F.col(value)).drop(
+    return df.join(F.broadcast(totals), cond, "left").withColumn(out, F.col("_total") - F.col(value)).drop(
         "_total", *[f"_t_{b}" for b in by])

@@ -41,8 +41,8 @@ def weighted_average(df: DataFrame, value: str, weight: str, by: Sequence[str] =
 def weighted_average_joinback(df: DataFrame, value: str, weight: str, by: Sequence[str], out: str) -> DataFrame:
     """Every input row with its group's weighted mean in column ``out``.
 
-    The means are aggregated with partial aggregation and joined back null-safely
-    on the group key; adaptive execution broadcasts the small table of means.
+    Groups are codes or calendar periods, so their number doesn't grow with the rows.
+    The small table of means is broadcast and rows stay where they are.
     """
     means = weighted_average(df, value, weight, by, out)
     renamed = means.select(*[F.col(b).alias(f"_g_{b}") for b in by], out)
@@ -50,7 +50,7 @@ def weighted_average_joinback(df: DataFrame, value: str, weight: str, by: Sequen
     for b in by:
         c = F.col(b).eqNullSafe(F.col(f"_g_{b}"))
         cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"_g_{b}" for b in by])
+    return df.join(F.broadcast(renamed), cond, "left").drop(*[f"_g_{b}" for b in by])
 
 
 def weighted_std(df: DataFrame, value: str, weight: str, by: Sequence[str], ddofs: Sequence[int] = (1, 0), names: Sequence[str] | None = None) -> DataFrame:
@@ -59,7 +59,8 @@ def weighted_std(df: DataFrame, value: str, weight: str, by: Sequence[str], ddof
     Over rows with non-NULL value and weight: n rows (zero weights included),
     W = sum(w), mu = weighted mean; groups without such a row give NULLs; std = sqrt(sum(w (x - mu)^2) / (((n - ddof) / n) W)),
     NULL when W is 0 or n <= ddof. Computed in one pass from sum(w), sum(w x) and
-    sum(w x^2) around a per-group shift (the first-pass mean) for stability.
+    sum(w x^2) around a per-group shift (the first-pass mean) for stability. Groups are codes or
+    calendar periods; their few means are broadcast.
     """
     names = list(names or [f"weighted_std_ddof{d}" for d in ddofs])
     x, w = F.col(value), F.col(weight)
@@ -76,7 +77,7 @@ def weighted_std(df: DataFrame, value: str, weight: str, by: Sequence[str], ddof
             c = F.col(b).eqNullSafe(F.col(f"_s_{b}"))
             cond = c if cond is None else cond & c
         s = stats.select(*[F.col(b).alias(f"_s_{b}") for b in by], "_n", "_W", "_mu")
-        joined = rows.join(s, cond, "inner")
+        joined = rows.join(F.broadcast(s), cond, "inner")
     else:
         # One group: the statistics are one scalar subquery, no join needed.
         one = stats.select(F.struct("_n", "_W", "_mu")).scalar()

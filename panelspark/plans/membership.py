@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.calendar import month_start, years_between
+from panelspark.functions.calendar import years_between
 from panelspark.operators import membership as M
 from panelspark.plans.panel import panel_of, panel_snapshot
 from panelspark.session import job_table
@@ -19,6 +19,9 @@ APPROXIMATION_COLUMNS = (
     "ret_approx_A", "cumret_approx_A", "sp500_cumret", "ret_approx_B",
 )
 
+#: Panel columns that the membership indices use.
+MEMBER_COLUMNS = ("permno", "date", "retx", "prc", "shrout", "market_cap")
+
 
 def membership_spells_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All membership spells with typed bounds, stored as a table."""
@@ -59,7 +62,7 @@ def _calendar(panel: DataFrame) -> DataFrame:
 
 def rebalanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly rebalanced member weights held unchanged between rebalances."""
-    panel = panel_snapshot(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir, *MEMBER_COLUMNS)
     weights = M.member_weights(panel, read_table(spark, data_dir, "membership"))
     return M.rebalanced_weights(weights, _calendar(panel))
 
@@ -72,19 +75,19 @@ def _method_b(panel: DataFrame, membership: DataFrame) -> DataFrame:
 
 def rebalance_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Securities added and removed, and one-way turnover, at each quarterly rebalance."""
-    panel = panel_snapshot(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir, *MEMBER_COLUMNS)
     weights = M.member_weights(panel, read_table(spark, data_dir, "membership"))
     return M.rebalance_turnover(weights, _calendar(panel)).select("indno", "date", "n_added", "n_removed", "turnover")
 
 
 def membership_index_method_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximation B: returns of the quarterly rebalanced cap-weighted member portfolio."""
-    return _method_b(panel_snapshot(spark, data_dir), read_table(spark, data_dir, "membership"))
+    return _method_b(panel_snapshot(spark, data_dir, *MEMBER_COLUMNS), read_table(spark, data_dir, "membership"))
 
 
 def _approximations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TableSet(spark, data_dir)
-    panel = panel_snapshot(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir, *MEMBER_COLUMNS)
     a = M.method_a(M.member_market_cap(panel, t.membership), t.index_series)
     return M.approximations(a, _method_b(panel, t.membership))
 
@@ -118,28 +121,9 @@ def membership_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown.unionByName(reversed_)
 
 
-def free_float_index_level(spark: SparkSession, data_dir: str, float_factors: DataFrame | None = None,
-                           divisors: DataFrame | None = None) -> DataFrame:
-    """Free-float level per index and date: sum(|price| * shares * float factor) / divisor.
-
-    ``float_factors`` (permno, date, float_factor) defaults to 1 for every member.
-    ``divisors`` (indno, date, divisor) defaults to a constant divisor per index
-    that sets the level on the index's first date equal to the published level of
-    that month; with no corporate-action data the divisor is then held.
-    """
+def free_float_index_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-float level per index and date: members' cap that is free to trade, over the index divisor."""
     t = TableSet(spark, data_dir)
-    panel = panel_snapshot(spark, data_dir)
-    in_range = panel.where(F.col("date").between(F.lit(M.MEMBERSHIP_START).cast("date"), F.lit(M.MEMBERSHIP_END).cast("date")))
-    members = M.member_rows(in_range.withColumns({"price": F.col("prc"), "shares": F.col("shrout")}), t.membership,
-                            ["price", "shares"])
-    if divisors is None:
-        unit = M.free_float_level(members, float_factors, members.select("indno", "date").distinct().withColumn("divisor", F.lit(1.0)))
-        pub = t.index_series.select(month_start("caldt").alias("_m"), "spindx")
-        first = Window.partitionBy("indno").orderBy("date")
-        base = unit.withColumn("_m", month_start("date")).join(pub, "_m", "inner").withColumn(
-            "_rn", F.row_number().over(first)).where(F.col("_rn") == 1).select(
-            "indno", F.try_divide(F.col("float_market_cap"), F.col("spindx")).alias("divisor"))
-        divisors = members.select("indno", "date").distinct().join(base, "indno", "inner")
-    return M.free_float_level(members, float_factors, divisors)
-
-
+    in_range = panel_of(spark, data_dir).where(
+        F.col("date").between(F.lit(M.MEMBERSHIP_START).cast("date"), F.lit(M.MEMBERSHIP_END).cast("date")))
+    return M.free_float_level(in_range, t.membership, t.table("float_factors"), t.table("index_divisors"))

@@ -9,25 +9,33 @@ from panelspark.functions import calendar as cal
 from panelspark.functions.identifiers import cusip9, cusip_check_digit
 from panelspark.operators import panel as P
 from panelspark.operators import reconcile, timeseries
+from panelspark.operators.columns import move_columns_to_front
 from panelspark.operators.describe import describe_columns
 from panelspark.operators.indices import with_lagged_cap
 from panelspark.operators.weighted import weighted_quantiles
 from panelspark.session import job_table, stored_step
 from panelspark.sources.schemas import SOURCE_TABLES
 from panelspark.sources.sinks import read_written, write_table
+from panelspark.sources.sql import run_sql
 from panelspark.sources.tables import TableSet, read_table
 
 STOCK_NUMERIC_COLUMNS = ("ret", "retx", "prc", "altprc", "vol", "shrout", "cfacshr", "cfacpr")
 
 
+#: Monthly prices and returns, with the date as text.
+STOCK_EXTRACT = """
+SELECT cusip, permno, date_format(date, 'yyyy-MM-dd') AS date, shrout, prc, ret, retx FROM stock_month
+"""
+
+
 def panel_of(spark: SparkSession, data_dir: str, start_date: str = P.DEFAULT_START, end_date: str = P.DEFAULT_END) -> DataFrame:
     """The panel built from the raw tables of ``data_dir`` (not stored)."""
     t = TableSet(spark, data_dir)
     return P.build_panel(t.stock_month, t.name_history, t.delistings, P.PanelSpec(start_date, end_date))
 
 
-def panel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel written once as Parquet under the checkpoint folder and read back.
+def panel_snapshot(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the panel, by default all, written once as Parquet under the checkpoint folder and read back.
 
     Jobs that use the panel several times (dates, caps, weights, returns) read
     this snapshot instead of re-running the scan, shuffle and joins for every
@@ -35,7 +43,7 @@ def panel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     a new folder of its own, so concurrent jobs never share one; it is removed when
     the Python process ends.
     """
-    return stored_step(panel_of(spark, data_dir), "panel")
+    return stored_step(panel_of(spark, data_dir).select(*(columns or P.PANEL_COLUMNS)), "panel")
 
 
 def store_panel(panel: DataFrame, path: str) -> None:
@@ -207,6 +215,12 @@ def table_fetch_capped(spark: SparkSession, data_dir: str, table: str = "stock_m
     return read_table(spark, data_dir, table).select(*columns).limit(obs)
 
 
+def typed_sql_extract(spark: SparkSession, data_dir: str, query: str = STOCK_EXTRACT, date_columns: tuple[str, ...] = ("date",),
+                      leading: tuple[str, ...] = ("date", "permno")) -> DataFrame:
+    """Result of a query over the source tables, with ``date_columns`` as dates and ``leading`` columns first."""
+    return move_columns_to_front(run_sql(spark, data_dir, query, date_cols=date_columns), leading)
+
+
 def cusip_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored CUSIPs with their check digit and 9-character form."""
     c = read_table(spark, data_dir, "stock_month").select("cusip").where(F.col("cusip").isNotNull()).distinct()
@@ -228,7 +242,7 @@ def cross_section_return_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     On the panel's earliest date no security has a lagged cap, so it has no
     weighted rows; it is dropped from the date list on the small table of dates.
     """
-    panel = panel_snapshot(spark, data_dir)
+    panel = panel_snapshot(spark, data_dir, "permno", "date", "ret", "shrout", "altprc")
     lagged = with_lagged_cap(panel)
     dates = panel.select("date").distinct()
     dates = dates.withColumn("_first", F.min("date").over(Window.partitionBy())).where(

@@ -734,6 +734,58 @@ FROM b GROUP BY indno, date
 
 BUILD_SECURITY_PANEL_SQL = SECURITY_PANEL_SQL
 
+SIZE_DECILE_INDICES_SQL = _with_panel(f""", {_LAGGED_CAP.strip()}, deciles AS (
+  SELECT permno, year(date) + 1 AS held,
+    1 + (10 * (row_number() OVER w - 1)) // count(*) OVER (PARTITION BY year(date)) AS decile
+  FROM panel WHERE month(date) = 12 AND exchcd IN (1, 2, 3) AND market_cap > 0
+  WINDOW w AS (PARTITION BY year(date) ORDER BY market_cap, permno)
+)
+SELECT decile, date, count(*) AS n_securities,
+  sum(lag_cap * ret) / nullif(sum(lag_cap) FILTER (WHERE ret IS NOT NULL), 0) AS vwretd,
+  sum(lag_cap * retx) / nullif(sum(lag_cap) FILTER (WHERE retx IS NOT NULL), 0) AS vwretx, sum(cap) AS totval
+FROM lagged l JOIN deciles d ON d.permno = l.permno AND d.held = year(l.date) GROUP BY decile, date
+""")
+
+ROLLING_MARKET_BETA_SQL = _with_panel("""
+, pairs AS (
+  SELECT permno, date, year(date) * 12 + month(date) AS m, ret, vwretd AS x FROM panel LEFT JOIN index_series ON caldt = date
+), used AS (SELECT permno, m, ret, x FROM pairs WHERE ret IS NOT NULL AND x IS NOT NULL), fits AS (
+  SELECT p.permno, p.date, count(u.ret) AS n_months, regr_slope(u.ret, u.x) AS slope, regr_intercept(u.ret, u.x) AS level,
+    regr_syy(u.ret, u.x) AS yy, regr_sxy(u.ret, u.x) AS xy, min(u.x) < max(u.x) AS varies
+  FROM pairs p LEFT JOIN used u ON u.permno = p.permno AND u.m BETWEEN p.m - 59 AND p.m GROUP BY p.permno, p.date
+)
+SELECT permno, date, n_months, CASE WHEN n_months >= 24 AND varies THEN slope END AS beta,
+  CASE WHEN n_months >= 24 AND varies THEN level END AS alpha,
+  CASE WHEN n_months >= 24 AND varies THEN sqrt(greatest(yy - slope * xy, 0) / (n_months - 2)) END AS resid_std
+FROM fits
+""")
+
+DEALER_OPEN_POSITIONS_SQL = """
+WITH counted AS (
+  SELECT DISTINCT trade_id, dealer_id, start_date, tenor_days, upper(trim(trade_direction)) AS way, coalesce(start_leg_amount, 0) AS amount
+  FROM repo_trades WHERE upper(trim(trade_direction)) IN ('RECEIVED', 'DELIVERED') AND tenor_days > 0
+), days AS (SELECT dealer_id, way, amount, start_date + unnest(range(tenor_days))::INT AS day FROM counted)
+SELECT dealer_id, day, count(*) AS n_open, sum(CASE WHEN way = 'RECEIVED' THEN amount ELSE 0 END) AS received,
+  sum(CASE WHEN way = 'DELIVERED' THEN amount ELSE 0 END) AS delivered,
+  sum(CASE WHEN way = 'RECEIVED' THEN amount ELSE -amount END) AS net
+FROM days GROUP BY dealer_id, day
+"""
+
+TYPED_SQL_EXTRACT_SQL = "SELECT date, permno, cusip, shrout, prc, ret, retx FROM stock_month"
+
+ISSUER_GROUPS_SQL = """
+WITH RECURSIVE rows AS (
+  SELECT DISTINCT NULL::VARCHAR AS a, 'permno:' || permno AS b, 'permco:' || permco AS c FROM stock_month
+  UNION SELECT 'gvkey:' || gvkey, 'permno:' || lpermno, 'permco:' || lpermco FROM link_table WHERE linktype LIKE 'L%'
+), pairs AS (
+  SELECT DISTINCT x, y FROM (SELECT unnest([a, a, a, b, b, b, c, c, c]) AS x, unnest([a, b, c, a, b, c, a, b, c]) AS y FROM rows)
+  WHERE x IS NOT NULL AND y IS NOT NULL
+), reach AS (
+  SELECT x AS id, y AS other FROM pairs UNION SELECT r.id, p.y FROM reach r JOIN pairs p ON p.x = r.other
+)
+SELECT id, min(other) AS issuer_id, count(*) AS n_ids FROM reach GROUP BY id
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""

@@ -98,13 +98,12 @@ def grouped_weighted_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
     """Dealer rate quartiles within a weighted rank error, from mergeable summaries.
 
-    Each task summarises its own trades per dealer (at most 1 / ``rank_error``
-    points), only the summaries are shuffled, and the smallest summary rate whose
+    Tasks summarise trades per dealer (at most 1 / ``rank_error`` points for every
+    chunk of rows), only the summaries are shuffled, and the smallest summary rate whose
     cumulative amount share reaches q is returned. That rate is an observed trade
     rate; the share of amount strictly below it exceeds q by less than
-    ``rank_error`` and the share at or below it is at least q. The summaries per
-    dealer are bounded by tasks x points, so the final ordering runs as one small
-    window per dealer. ``n_trades`` is an exact count.
+    ``rank_error`` and the share at or below it is at least q. The points of a large
+    dealer are ordered by several tasks. ``n_trades`` is an exact count.
     """
     t = _trades(spark, data_dir)
     summary = weighted_rank_summary(t, "rate", "start_leg_amount", ["dealer_id"], rank_error)
@@ -159,3 +158,8 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_dealers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact report count and approximate distinct dealers per trade day."""
     return R.distinct_dealers_by_day(read_table(spark, data_dir, "repo_trades"))
+
+
+def dealer_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open repo book of every dealer on every calendar day."""
+    return R.open_positions(read_table(spark, data_dir, "repo_trades"))

@@ -48,6 +48,8 @@ _DDL = {
         "dealer_id BIGINT, trade_direction STRING, collateral_type STRING, tenor_days INT, "
         "rate DOUBLE, start_leg_amount DOUBLE"
     ),
+    "float_factors": "permno BIGINT, date DATE, factor DOUBLE",
+    "index_divisors": "indno BIGINT, date DATE, divisor DOUBLE",
 }
 
 
@@ -61,8 +63,8 @@ def _struct(ddl: str) -> StructType:
 
 SCHEMAS: dict[str, StructType] = {name: _struct(ddl) for name, ddl in _DDL.items()}
 
-#: Tables whose row counts the inventory job reports, in a fixed order.
-SOURCE_TABLES = tuple(_DDL)
+#: Tables whose row counts the inventory job reports, in a fixed order: those that a study starts from.
+SOURCE_TABLES = tuple(name for name in _DDL if name not in ("float_factors", "index_divisors"))
 
 
 def schema_of(name: str) -> StructType:

@@ -14,15 +14,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.sources.schemas import SCHEMAS
+from panelspark.sources.tables import read_table
 
-def run_sql(spark: SparkSession, query: str, args: Mapping[str, Any] | None = None,
-            date_cols: Sequence[str] = (), **frames: DataFrame) -> DataFrame:
+
+def run_sql(spark: SparkSession, data_dir: str, query: str, args: Mapping[str, Any] | None = None,
+            date_cols: Sequence[str] = ()) -> DataFrame:
     """Run ``query`` with named parameters ``:name`` bound from ``args``.
 
-    DataFrames passed as keyword arguments can be referenced as ``{name}`` in the
-    query. Columns in ``date_cols`` are cast to DATE.
+    The query sees the source tables of ``data_dir`` by name. They are views of a session of
+    their own, so the caller's views of the same names stay as they are. Columns in
+    ``date_cols`` are cast to DATE, in the caller's time zone.
     """
-    df = spark.sql(query, args=dict(args or {}), **frames)
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for name in SCHEMAS:
+        read_table(own, data_dir, name).createOrReplaceTempView(name)
+    df = own.sql(query, args=dict(args or {}))
     return df.withColumns({c: F.to_date(F.col(c)) for c in date_cols}) if date_cols else df
 
 
@@ -43,9 +51,3 @@ def read_jdbc(spark: SparkSession, url: str, query: str, properties: Mapping[str
     else:
         reader = reader.option("query", query)
     return reader.load()
-
-
-def fetch_table(df: DataFrame, columns: Sequence[str], obs: int | None = None) -> DataFrame:
-    """Chosen columns of a table, optionally capped at ``obs`` rows (a quick look)."""
-    out = df.select(*columns)
-    return out.limit(obs) if obs is not None else out

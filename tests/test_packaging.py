@@ -14,7 +14,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 def test_modules_import_without_a_session():
     code = (
         "import panelspark.plans.panel, panelspark.plans.market, panelspark.plans.membership, "
-        "panelspark.plans.fundamentals, panelspark.plans.repo, panelspark.streaming.jobs, "
+        "panelspark.plans.fundamentals, panelspark.plans.repo, panelspark.plans.studies, panelspark.streaming.jobs, "
         "panelspark.operators.sketch, panelspark.sources.sql, panelspark.operators.columns"
     )
     subprocess.run([sys.executable, "-c", code], cwd=ROOT, check=True)
