@@ -7,9 +7,9 @@ into bands of ``ROWS``; two linked sets agree on some band but for a chance of 5
 Equal sets are one class from the start, so exact copies never meet in pairs. Each
 band bucket then compares its members with one of them, the one that meets most others
 over all bands: among edited copies of a text, that text. Later only those members that
-ended up outside its component are compared with the rest of the bucket. A bucket of
-thousands of near copies therefore costs one comparison each, and no link between
-components is lost. Candidates must pass a check on the minima before their texts
+ended up outside its component are compared with the rest of the bucket, unless too many
+of their shingles are in no other set for any link. A bucket of thousands of near copies
+therefore costs little more than one comparison each, and no link between components is lost. Candidates must pass a check on the minima before their texts
 are fetched and the full sets decide.
 """
 
@@ -133,13 +133,13 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         "band", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")
     )
     home = found.select(F.col("node").alias("pivot"), F.col("component").alias("_home"))
-    outside = placed.join(home, "pivot", "left").where(F.coalesce("_home", "pivot") != F.col("component")).select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("_own")
-    )
-    others = placed.where("doc_id != pivot").select("band", F.col("doc_id").alias("b"), F.col("component").alias("_other"))
-    later_pairs = outside.join(others, "band").where("_own != _other").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    ).distinct()
+    outside = stored_step(placed.join(home, "pivot", "left").where(F.coalesce("_home", "pivot") != F.col("component")).select(
+        "band", "doc_id", "component"
+    ), "outside")
+    others = stored_step(placed.where("doc_id != pivot").join(outside.select("band").distinct(), "band", "left_semi").select(
+        "band", "doc_id", "component"
+    ), "others")
+    later_pairs = _possible_pairs(outside, others, _shared_sizes(docs, signed, others, words))
     found = components(links.unionByName(_links(docs, firsts, later_pairs, words)))
 
     grouped = filled.join(classes, ["set_a", "set_b"]).join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -148,6 +148,38 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     )
 
 
+def _shared_sizes(docs: DataFrame, signed: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``size`` of its set, and how many of its shingles another of ``members`` has too."""
+    chosen = members.select("doc_id").distinct()
+    sets = docs.join(chosen, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
+    alone = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")
+    ).where("doc_id = _last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_alone"))
+    return stored_step(signed.join(chosen, "doc_id", "left_semi").join(alone, "doc_id", "left").select(
+        "doc_id", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.coalesce("_alone", F.lit(0))).alias("shared")
+    ), "sizes")
+
+
+def _possible_pairs(outside: DataFrame, others: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a bucket, in different components, that may be similar enough.
+
+    Two sets have no more in common than what each shares with any set. Edited copies have
+    shingles of their own, so most that missed the central document can't be linked with anything
+    as large as the smallest member, and leave before pairs are made.
+    """
+    alike = lambda common, size, other: 100 * common >= SIMILARITY * (size + other - common)
+    members = others.join(sizes, "doc_id")
+    least = members.groupBy("band").agg(F.min("size").alias("_least"))
+    able = outside.join(sizes, "doc_id").join(least, "band").where(
+        alike(F.col("shared"), F.col("size"), F.greatest("_least", "shared"))
+    ).select("band", F.col("doc_id").alias("a"), F.col("component").alias("_ca"), F.col("size").alias("_na"), F.col("shared").alias("_sa"))
+    partners = members.select(
+        "band", F.col("doc_id").alias("b"), F.col("component").alias("_cb"), F.col("size").alias("_nb"), F.col("shared").alias("_sb"))
+    return able.join(partners, "band").where(
+        (F.col("_ca") != F.col("_cb")) & alike(F.least("_sa", "_sb"), F.col("_na"), F.col("_nb"))
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
     side = lambda name: signed.select(

@@ -53,6 +53,21 @@ def test_components_equal_all_pairs(make_docs, words):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == dict(enumerate(by_all_pairs(texts, words)))
 
 
+def test_copies_around_the_threshold_equal_all_pairs(make_docs):
+    """Invented copies with so many edits of their own that only some are linked."""
+    rng = random.Random(4)
+    page = [f"w{i}" for i in range(150)]
+    texts = []
+    for copy in range(80):
+        own = list(page[:rng.choice((150, 150, 60))])
+        for _ in range(rng.randint(0, 9)):
+            own[rng.randrange(len(own))] = f"edit{copy if copy % 3 else rng.randint(0, 3)}"
+        texts.append(" ".join(own))
+    rows = nd.near_duplicates(make_docs(texts).repartition(4), 5).collect()
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in rows}
+    assert found == dict(enumerate(by_all_pairs(texts, 5))) and 2 < len({c for _, c in found.values()}) < 70
+
+
 def test_report_on_sample_tables(spark, odd_dir):
     docs = sorted(spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect())
     expected = by_all_pairs([d.text for d in docs], 4)
