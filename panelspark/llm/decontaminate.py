@@ -2,8 +2,11 @@
 
 Passages and benchmark items are compared in the space that a singular value
 decomposition of all TF-IDF passages spans, where texts on the same matter are close.
-What comes close is then checked word by word: the longest common subsequence has to
-cover most of the item, and its answer has to be there as well.
+Each item is held against passages of about its own length, and what counts is how much
+of the item a passage holds there, whatever else it says. Word-for-word copies are looked
+up as well, so that none depends on the space. What is found is then checked word by
+word: the longest common subsequence has to cover most of the item, and its answer has to
+be there as well.
 
 Only words of the benchmark can tie a passage to an item, so documents are read once
 into lists of such words; everything later works on these. The benchmark, a fixed
@@ -24,12 +27,16 @@ from panelspark.llm.hashing import RollingHash, byte_values, find_words
 from panelspark.llm.shared import documents, on_workers, text_blocks
 from panelspark.session import stored_step
 
-#: Words in a step, and steps in a passage; passages start at every step.
+#: Words in a step, at each of which passages start, and steps in the passages that shape the space.
 STEP, STEPS = 16, 4
 #: Dimensions of the latent space.
 RANK = 256
-#: Least cosine of a candidate.
-CLOSE = 0.44
+#: Least part of an item that a candidate holds, as lengths along the item in the latent space.
+CLOSE = 0.25
+#: Words at the start of an item by which word-for-word copies are looked up.
+OPENING = 8
+#: Items that are compared in one go.
+ITEMS = 256
 #: How far strong directions, those of common words, are scaled down: 0 not at all, 1 to one length.
 POWER = 0.5
 #: Least share of an item's words in common with a passage, and of those of its answer.
@@ -233,26 +240,77 @@ def _common(place: dict[int, int], size: int, passage: list[int]) -> int:
     return size - row.bit_count()
 
 
+def _reach(size: int) -> int:
+    """Words of a passage for an item of ``size`` words: room for half as many more, and for a start inside a step."""
+    return size + size // 2 + STEP
+
+
+def _copies(terms: np.ndarray, items: list[Item]) -> dict[int, np.ndarray]:
+    """Where items stand word for word in ``terms``, by the items' places in the list."""
+    opening: dict[int, dict[int, list[int]]] = {}
+    for i, item in enumerate(items):
+        size = min(len(item.words), OPENING)
+        key = int(RollingHash(item.words[:size].astype(np.uint64)).windows(size)[0])
+        opening.setdefault(size, {}).setdefault(key, []).append(i)
+    found, text = {}, RollingHash(terms.astype(np.uint64))
+    for size, keys in opening.items():
+        windows = text.windows(size)
+        known = np.array(sorted(keys), np.uint64)
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows)
+        for key in np.unique(windows[hits]).tolist():
+            starts = hits[windows[hits] == np.uint64(key)]
+            for i in keys[key]:
+                words = items[i].words
+                at = starts[starts + len(words) <= len(terms)]
+                found[i] = at[(terms[at[:, None] + np.arange(len(words))] == words).all(axis=1)]
+    return found
+
+
 def _search(batches: Iterable[pa.RecordBatch], items: list[Item], space: np.ndarray) -> Iterator[pa.RecordBatch]:
     target = np.stack([space[i.words - 1].sum(axis=0) for i in items])
+    scaled = target / np.maximum((target * target).sum(axis=1, keepdims=True), 1e-12)
     places = [_places(i.words) for i in items]
-    target /= np.maximum(np.linalg.norm(target, axis=1, keepdims=True), 1e-12)
+    bits = np.zeros(len(space) + 1, np.uint64)
     for batch in _slices(batches):
         steps = _steps(batch)
-        sums = np.zeros((int(steps.first[-1]) + STEPS, space.shape[1]), np.float32)
-        sums[:-STEPS] = _sum_rows(steps.step, space, steps.term, int(steps.first[-1]))
+        lists = batch.column("terms")
+        terms = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        starts = np.append(0, ends)
+        count = int(steps.first[-1])
         doc = np.repeat(np.arange(batch.num_rows), np.diff(steps.first))
-        passage = sum(sums[k:len(sums) - STEPS + k] * (np.append(doc, [-1] * STEPS)[k:len(doc) + k] == doc)[:, None] for k in range(STEPS))
-        cosine = passage @ target.T / np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-12)
+        word = starts[doc] + (np.arange(count) - steps.first[doc]) * STEP
+        sums = _sum_rows(steps.step, space, steps.term, count)
+        copies = _copies(terms, items)
+        padded = np.append(terms, np.zeros(max(_reach(len(i.words)) for i in items), terms.dtype))
         best: dict[tuple[int, int], tuple] = {}
-        lists = batch.column("terms")
-        for step, i in zip(*np.nonzero(cosine >= CLOSE)):
-            item, d = items[i], int(doc[step])
-            begin = int(step - steps.first[d]) * STEP
-            words = lists[d].values.to_numpy()[begin:begin + max(STEP * STEPS, len(item.words) + STEP)]
-            share = _common(places[i], len(item.words), words.tolist()) / len(item.words)
-            if share >= COMMON and common_words(item.answer, words) >= ANSWERED * len(item.answer):
-                best[d, i] = max(best.get((d, i), (0,)), (share, -begin, float(cosine[step, i])))
+        last: dict[int, np.ndarray] = {}
+        for i, item in enumerate(items):
+            if i % ITEMS == 0:
+                held = np.zeros((min(ITEMS, len(items) - i), count + 1))
+                np.cumsum(scaled[i:i + ITEMS] @ sums.T, axis=1, out=held[:, 1:])
+            size, reach = len(item.words), _reach(len(item.words))
+            long = -(-reach // STEP)
+            if long not in last:
+                last[long] = np.minimum(np.arange(count) + long, steps.first[doc + 1])
+            near = np.flatnonzero(held[i % ITEMS].take(last[long]) - held[i % ITEMS][:-1] >= CLOSE)
+            bits[item.words] = np.uint64(1) << (np.arange(size) % 64).astype(np.uint64)
+            absent = np.bitwise_or.reduce(bits[item.words])
+            absent = absent & ~np.bitwise_or.reduce(bits.take(padded.take(word[near][:, None] + np.arange(reach))), axis=1)
+            bits[item.words] = 0
+            near = near[size - np.bitwise_count(absent).astype(np.int64) >= COMMON * size]
+            if len(copies.get(i, ())):
+                near = np.union1d(near, np.searchsorted(word, copies[i], "right") - 1)
+            for step in near.tolist():
+                d, begin = int(doc[step]), int(word[step])
+                share = _common(places[i], size, terms[begin:min(begin + reach, ends[d])].tolist()) / size
+                if share < COMMON or (share, starts[d] - begin) <= best.get((d, i), (0,))[:2]:
+                    continue
+                around = terms[begin:min(begin + max(STEP * STEPS, reach + _reach(len(item.answer))), ends[d])]
+                if common_words(item.answer, around) >= ANSWERED * len(item.answer):
+                    passage = sums[step:last[long][step]].sum(axis=0)
+                    cosine = passage @ target[i] / max(np.linalg.norm(passage) * np.linalg.norm(target[i]), 1e-12)
+                    best[d, i] = share, int(starts[d]) - begin, float(cosine)
         ids = batch.column("doc_id").to_pylist()
         rows = [(ids[d], items[i].item_id, -begin, cosine, share) for (d, i), (share, begin, cosine) in best.items()]
         if rows:

@@ -38,6 +38,19 @@ def test_copies_and_rewordings(spark, make_docs):
     assert dc.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_long_items_amid_words_of_other_items(spark, make_docs):
+    """Made-up items of 9 to 160 words; every sixth word of a rewording is another word of the benchmark."""
+    rng = random.Random(8)
+    prose = lambda n: rng.choices([f"w{i}" for i in range(900)], [1 / (i + 5) for i in range(900)], k=n)
+    items = [prose(n) for n in [9, 10, 12, 16, 30, 60, 160] * 6]
+    reworded = [[prose(1)[0] if i % 6 == 5 else w for i, w in enumerate(t)] for t in items]
+    docs = make_docs([" ".join([*prose(rng.randint(0, 200)), *t, *prose(150)]) for t in items + reworded])
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.benchmark_leaks(docs, benchmark).collect()}
+    assert {(i, i % len(items)) for i in range(2 * len(items)) if i < len(items) or len(items[i % len(items)]) > 12} <= found
+    assert len(found) <= 2 * len(items) + 8
+
+
 def test_sample_tables(spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
