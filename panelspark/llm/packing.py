@@ -2,18 +2,21 @@
 
 Documents wait in one queue per source. Every window takes from each queue the share
 that the source has in the corpus. Shares are rarely whole tokens; what a queue is owed
-is its deficit, carried into the next window, so the mixture never drifts. How much a
-queue has given after any number of windows follows from the totals alone. Every
-task can therefore fill its part of every window without waiting for another, and
-deficits carry over from task to task.
+is its deficit, carried into the next window, so the mixture never drifts. A small source
+waits until it is owed a useful piece and then gives that piece, so its share holds over
+several windows. How much a queue has given after any number of windows follows from the
+totals alone. Every task can therefore fill its part of every window without waiting for
+another, and deficits carry over from task to task.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelspark.llm.numbering import with_offsets
+from panelspark.llm.numbering import SLICES, with_offsets
 from panelspark.llm.shared import documents, on_workers, tokenizer_file
 from panelspark.session import stored_step
 
@@ -29,8 +32,10 @@ from panelspark.session import stored_step
 WINDOW, END_ID = 2048, 1
 #: File of the tokenizer.
 TOKENIZER = "word_bpe_49k.json"
-#: Sources with less than one part in so many share a queue, so that windows aren't made of crumbs.
+#: Sources with less than one part in so many take turns in one queue, so that windows aren't made of crumbs.
 LEAST_SHARE = 64
+#: Tokens that a small source is owed before its turn comes.
+TURN = 64
 #: Distinct words whose ids a task keeps.
 CACHE_WORDS = 250_000
 
@@ -116,26 +121,100 @@ def given(tokens: np.ndarray, queues: list[int]) -> list[np.ndarray]:
     return out
 
 
+class Turns(NamedTuple):
+    """How small sources take turns: a tree whose nodes each merge two streams of tokens into one.
+
+    Sources are the first nodes. Node i is merged into ``parent[i]`` (the root has -1) with a
+    stream of ``other[i]`` tokens, in ``rounds[i]`` rounds; in each, the one that is ``ahead``
+    gives its share first.
+    """
+
+    size: np.ndarray
+    other: np.ndarray
+    parent: np.ndarray
+    rounds: np.ndarray
+    ahead: np.ndarray
+
+
+def take_turns(sizes: list[int]) -> Turns:
+    """Merge the two smallest streams until one is left; the smaller gives ``TURN`` tokens or more at a time."""
+    size, other, parent, rounds = list(sizes), [0] * len(sizes), [-1] * len(sizes), [1] * len(sizes)
+    ahead = [True] * len(sizes)
+    waiting = [(n, i) for i, n in enumerate(sizes)]
+    heapq.heapify(waiting)
+    while len(waiting) > 1:
+        (less, i), (more, j) = heapq.heappop(waiting), heapq.heappop(waiting)
+        for child, beside in ((i, more), (j, less)):
+            other[child], parent[child], ahead[child] = beside, len(size), child == i
+            rounds[child] = min(max(less // TURN, 1), 1 << 31)  # products of two rounds must fit into 64 bits
+        heapq.heappush(waiting, (less + more, len(size)))
+        for column, value in ((size, less + more), (other, 0), (parent, -1), (rounds, 1), (ahead, True)):
+            column.append(value)
+    return Turns(*(np.array(c, t) for c, t in zip((size, other, parent, rounds, ahead), (np.int64,) * 4 + (bool,))))
+
+
+def _after(rounds: np.ndarray, size: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Tokens that streams of ``size`` have given after some of their ``of`` rounds."""
+    return rounds * (size // of) + rounds * (size % of) // of
+
+
+def in_turn(turns: Turns, source: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where stretches of small sources come in their common queue.
+
+    A stretch is cut where others have their turn. Returns for each part the stretch it is
+    from, its start there, its place in the queue and its length.
+    """
+    row, inside, node = np.arange(len(source)), np.zeros(len(source), np.int64), source
+    done: list[tuple[np.ndarray, ...]] = []
+    while len(row):
+        top = turns.parent[node] < 0
+        done.append((row[top], inside[top], start[top], length[top]))
+        row, inside, node, start, length = (c[~top] for c in (row, inside, node, start, length))
+        size, of = turns.size[node], turns.rounds[node]
+
+        def round_of(token: np.ndarray) -> np.ndarray:
+            guess = np.clip((token / (size / of)).astype(np.int64), 0, of - 1)
+            guess -= _after(guess, size, of) > token
+            return guess + (_after(guess + 1, size, of) <= token)
+
+        first = round_of(start)
+        count = round_of(start + length - 1) - first + 1
+        part = np.repeat(np.arange(len(row)), count)
+        turn = first[part] + np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+        size, of, other, own = size[part], of[part], turns.other[node][part], node[part]
+        begin = np.maximum(start[part], _after(turn, size, of))
+        end = np.minimum((start + length)[part], _after(turn + 1, size, of))
+        row, inside = row[part], inside[part] + begin - start[part]
+        start, length = begin + _after(turn + ~turns.ahead[own], other, of), end - begin
+        node = turns.parent[own]
+    return tuple(np.concatenate(c) for c in zip(*done)) if done else (row, inside, start, length)
+
+
 def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     """Place every token of ``tokens``, as :func:`tokenize` returns them, in a window.
 
     One row per piece of a document: ``start`` and ``length`` in its document, a checksum
     of its ids, ``doc_tokens``, the window ``sequence_id`` and the ``offset`` there. All windows are full
-    but the last. A null source is a source of its own; an empty table gives no rows.
+    but the last. A null source is a source of its own; an empty table gives no rows. The
+    totals of all sources must fit into the memory of a task.
     """
-    totals = tokens.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum("n").alias("n"))
-    everything = totals.agg(F.sum("n")).first()[0] or 0
-    large = sorted(((r["n"], r["source"]) for r in totals.where(F.col("n") * LEAST_SHARE >= everything).collect()), reverse=True)
-    rest = everything - sum(n for n, _ in large)
+    named = tokens.select("doc_id", "ids", "n", F.coalesce("source", F.lit("")).alias("source"))
+    totals = sorted(((r["n"], r["source"]) for r in named.groupBy("source").agg(F.sum("n").alias("n")).collect()), reverse=True)
+    everything = sum(n for n, _ in totals)
+    large = sum(n * LEAST_SHARE >= everything for n, _ in totals)
+    rest = sum(n for n, _ in totals[large:])
     while large and 0 < rest * LEAST_SHARE < everything:
-        rest += large.pop()[0]
-    queues = [*(n for n, _ in large), rest]
-    number = F.lit(len(large))
-    for i, (_, source) in enumerate(large):
-        number = F.when(F.coalesce("source", F.lit("")) == source, i).otherwise(number)
-    queued = with_offsets(tokens.select("doc_id", "ids", "n", number.alias("queue")), "queue", "doc_id", "n", "before")
-    return queued.select("doc_id", "ids", "n", "queue", "before").mapInArrow(
-        lambda batches: (_pieces(part, queues, window) for b in batches for part in _parts(b)), PIECES
+        large -= 1
+        rest += totals[large][0]
+    queues = [*(n for n, _ in totals[:large]), rest]
+    turns = take_turns([n for n, _ in totals[large:]])
+    slices = lambda n: min(SLICES, n * LEAST_SHARE * SLICES // max(everything, 1) + 1)
+    numbers = tokens.sparkSession.createDataFrame(
+        [(source, i, slices(n)) for i, (n, source) in enumerate(totals)], "source string, number int, slices int"
+    )
+    queued = with_offsets(named.join(F.broadcast(numbers), "source").drop("source"), "number", "doc_id", "n", "before", F.col("slices"))
+    return queued.select("doc_id", "ids", "n", "number", "before").mapInArrow(
+        lambda batches: (_pieces(part, queues, turns, window) for b in batches for part in _parts(b)), PIECES
     )
 
 
@@ -144,11 +223,17 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, 1000)
 
 
-def _pieces(batch: pa.RecordBatch, queues: list[int], window: int) -> pa.RecordBatch:
+def _pieces(batch: pa.RecordBatch, queues: list[int], turns: Turns, window: int) -> pa.RecordBatch:
     total = sum(queues)
     whole = object if total * total >= 1 << 62 else np.int64  # products must stay exact
-    column = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "n", "queue", "before")}
-    queue, before, n = column["queue"], column["before"], column["n"]
+    column = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "n", "number", "before")}
+    small = np.flatnonzero(column["number"] >= len(queues) - 1)
+    own = np.flatnonzero(column["number"] < len(queues) - 1)
+    part, inside, place, size = in_turn(turns, column["number"][small] - len(queues) + 1, column["before"][small], column["n"][small])
+    row = np.append(own, small[part])
+    skipped = np.append(np.zeros(len(own), np.int64), inside)
+    queue = np.append(column["number"][own], np.full(len(part), len(queues) - 1))
+    before, n = np.append(column["before"][own], place), np.append(column["n"][own], size)
 
     def progress(windows: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens that queue ``of`` and those ahead of it have given before a window."""
@@ -158,7 +243,7 @@ def _pieces(batch: pa.RecordBatch, queues: list[int], window: int) -> pa.RecordB
         return done[of, row], ahead[of, row]
 
     def window_of(token: np.ndarray) -> np.ndarray:
-        """The window that a token of each document's queue falls into."""
+        """The window that a token of each stretch's queue falls into."""
         low, high = np.zeros(len(token), np.int64), np.full(len(token), -(-total // window), np.int64)
         while (high - low > 1).any():
             middle = (low + high) // 2
@@ -177,10 +262,11 @@ def _pieces(batch: pa.RecordBatch, queues: list[int], window: int) -> pa.RecordB
     used = length > 0
     doc, sequence, length, start = doc[used], sequence[used], length[used], start[used]
     offset = (ahead_later - ahead)[used] + start - begin[used]
-    start -= before[doc]
+    start += skipped[doc] - before[doc]
+    doc = row[doc]
     ids = batch.column("ids").to_pylist()
     checks = [zlib.crc32(memoryview(ids[d])[4 * s:4 * (s + k)]) for d, s, k in zip(doc.tolist(), start.tolist(), length.tolist())]
-    columns = [column["doc_id"][doc], start, length, np.array(checks, np.int64), n[doc], sequence, offset]
+    columns = [column["doc_id"][doc], start, length, np.array(checks, np.int64), column["n"][doc], sequence, offset]
     names = [field.split()[0] for field in PIECES.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 

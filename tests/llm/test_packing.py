@@ -69,6 +69,42 @@ def test_every_window_has_the_mixture(spark):
         assert abs(sum(r.length for r in found if r.sequence_id == sequence and of[r.doc_id] == "a") - 60) <= 1
 
 
+def test_small_sources_keep_their_share(spark):
+    """A hundred sources of about one percent, and some that are far smaller."""
+    rng, rows = random.Random(9), []
+    sizes = {f"s{i}": rng.randint(3800, 4200) for i in range(100)} | {"rare": 700, "tiny": 5}
+    for source, left in sizes.items():
+        while left:
+            n = min(left, rng.randint(1, 900))
+            rows.append((len(rows), source, bytes(np.full(n, len(rows), np.uint32)), n))
+            left -= n
+    found = pk.pack(spark.createDataFrame(rows, "doc_id long, source string, ids binary, n long")).collect()
+    check(found, {d: [d] * n for d, _, _, n in rows}, pk.WINDOW)
+    of, total = {d: s for d, s, _, _ in rows}, sum(sizes.values())
+    given = {s: np.zeros(-(-total // pk.WINDOW), int) for s in sizes}
+    for r in found:
+        given[of[r.doc_id]][r.sequence_id] += r.length
+    done = np.minimum(np.arange(1, -(-total // pk.WINDOW) + 1) * pk.WINDOW, total)
+    for source, tokens in given.items():
+        assert abs(np.cumsum(tokens) - done * sizes[source] / total).max() <= 2 * pk.TURN
+
+
+def test_turns_fill_the_queue_without_gaps():
+    for sizes in ([], [5], [1, 1], [70, 3], [640, 641, 9, 1000, 64, 128, 5000], [10**12, 3 * 10**12]):
+        turns = pk.take_turns(sizes)
+        source = np.arange(len(sizes))
+        if sum(sizes) < 10**6:
+            part, inside, place, length = pk.in_turn(turns, source, np.zeros(len(sizes), np.int64), np.array(sizes, np.int64))
+            order = np.argsort(place)
+            assert (place[order] == np.cumsum(length[order]) - length[order]).all() and length.sum() == sum(sizes)
+            for i in source:
+                mine = np.argsort(place[part == i])
+                assert (inside[part == i][mine] == np.cumsum(length[part == i][mine]) - length[part == i][mine]).all()
+        else:
+            ends = pk.in_turn(turns, source, np.array(sizes) - 1, np.ones(len(sizes), np.int64))[2]
+            assert ends.max() == sum(sizes) - 1
+
+
 def test_given_is_exact_for_huge_totals():
     queues = [10**15, 3 * 10**14 + 1, 7]
     done = np.stack(pk.given(np.array([0, 1, 10**15, sum(queues) - 1, sum(queues)], object), queues))
