@@ -41,7 +41,7 @@ ITEMS = 256
 POWER = 0.5
 #: Least share of an item's words in common with a passage, and of those of its answer.
 COMMON, ANSWERED = 0.7, 0.5
-#: Items with fewer words are too short to tell a copy from chance.
+#: Items with fewer words are too short to tell a rewording from chance: they and their answers must be there in full.
 LEAST_WORDS = 8
 #: Rows that are summed in one go.
 RUN = 64
@@ -81,14 +81,14 @@ def _hashes(text: str) -> np.ndarray:
 def read_benchmark(benchmark: DataFrame) -> Benchmark:
     """Read items with an ``item_id``, a ``text`` and perhaps an ``answer``.
 
-    Without an answer, the last sentence of the text is taken for it. Null and very
-    short items are left out.
+    Without an answer, the last sentence of the text is taken for it. Null items
+    and those without a word are left out.
     """
     columns = ["item_id", "text", *(["answer"] if "answer" in benchmark.columns else [])]
     texts = []
     for row in benchmark.select(*columns).where("item_id is not null and text is not null").collect():
         words = _hashes(row["text"])
-        if len(words) >= LEAST_WORDS:
+        if len(words):
             sentences = [s for s in row["text"].replace("\n", " ").split(".") if s.strip()]
             texts.append((row["item_id"], words, _hashes((row["answer"] if len(columns) > 2 else None) or sentences[-1])))
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.concatenate(t[1:]) for t in texts)]))
@@ -270,6 +270,7 @@ def _search(batches: Iterable[pa.RecordBatch], items: list[Item], space: np.ndar
     target = np.stack([space[i.words - 1].sum(axis=0) for i in items])
     scaled = target / np.maximum((target * target).sum(axis=1, keepdims=True), 1e-12)
     places = [_places(i.words) for i in items]
+    needed = [(COMMON, ANSWERED) if len(i.words) >= LEAST_WORDS else (1, 1) for i in items]
     bits = np.zeros(len(space) + 1, np.uint64)
     for batch in _slices(batches):
         steps = _steps(batch)
@@ -298,16 +299,16 @@ def _search(batches: Iterable[pa.RecordBatch], items: list[Item], space: np.ndar
             absent = np.bitwise_or.reduce(bits[item.words])
             absent = absent & ~np.bitwise_or.reduce(bits.take(padded.take(word[near][:, None] + np.arange(reach))), axis=1)
             bits[item.words] = 0
-            near = near[size - np.bitwise_count(absent).astype(np.int64) >= COMMON * size]
+            near = near[size - np.bitwise_count(absent).astype(np.int64) >= COMMON * size] if size >= LEAST_WORDS else near[:0]
             if len(copies.get(i, ())):
                 near = np.union1d(near, np.searchsorted(word, copies[i], "right") - 1)
             for step in near.tolist():
                 d, begin = int(doc[step]), int(word[step])
                 share = _common(places[i], size, terms[begin:min(begin + reach, ends[d])].tolist()) / size
-                if share < COMMON or (share, starts[d] - begin) <= best.get((d, i), (0,))[:2]:
+                if share < needed[i][0] or (share, starts[d] - begin) <= best.get((d, i), (0,))[:2]:
                     continue
                 around = terms[begin:min(begin + max(STEP * STEPS, reach + _reach(len(item.answer))), ends[d])]
-                if common_words(item.answer, around) >= ANSWERED * len(item.answer):
+                if common_words(item.answer, around) >= needed[i][1] * len(item.answer):
                     passage = sums[step:last[long][step]].sum(axis=0)
                     cosine = passage @ target[i] / max(np.linalg.norm(passage) * np.linalg.norm(target[i]), 1e-12)
                     best[d, i] = share, int(starts[d]) - begin, float(cosine)

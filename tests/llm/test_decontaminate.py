@@ -32,7 +32,8 @@ def test_copies_and_rewordings(spark, make_docs):
     docs = make_docs([*held, *(" ".join(prose(300)) for _ in range(60)), None, "", items[3]])
     benchmark = spark.createDataFrame([*enumerate(items), (98, None), (None, "x"), (99, "so it is")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in dc.benchmark_leaks(docs, benchmark).collect()}
-    assert found == {*((i, i % 20) for i in range(40)), (102, 3)}
+    short = {(i, 99) for i, t in enumerate([*held, *[""] * 62, items[3]]) if "so it is" in t.lower().replace(".", " ")}
+    assert found == {*((i, i % 20) for i in range(40)), (102, 3)} | short and len(short) > 20
     assert dc.drop_leaks(docs, benchmark).count() == 62
     assert dc.benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert dc.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
@@ -51,6 +52,13 @@ def test_short_and_long_items_amid_words_of_other_items(spark, make_docs):
     assert len(found) <= 2 * len(items) + 8
 
 
+def test_short_items_need_all_words_and_the_answer(spark, make_docs):
+    """Made-up questions of fewer words than a rewording can be told by."""
+    docs = make_docs(["ab. Who won the cup? Red Team, they say", "who won the cup is not known", "who has won the red team cup", "Why? So."])
+    benchmark = spark.createDataFrame([(1, "Who won the cup?", "red team"), (2, "Why?", "so"), (3, "?", "red")], "item_id long, text string, answer string")
+    assert {(r.doc_id, r.item_id) for r in dc.benchmark_leaks(docs, benchmark).collect()} == {(0, 1), (3, 2)}
+
+
 def test_sample_tables(spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
