@@ -192,12 +192,17 @@ def fit_field(features: np.ndarray, labels: np.ndarray, before: np.ndarray, step
 def fit(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Field:
     """Fit a field to documents whose ``quality`` (1 good, 0 bad) is given in ``labels``.
 
-    About ``train_docs`` labelled documents are used, chosen by a hash of ``doc_id``. Null
-    labels are skipped. Without both kinds of documents every line counts as content.
+    About ``train_docs`` labelled documents are used, chosen by a hash of ``doc_id``. Of a
+    rare kind more are taken than its share, a tenth of that number or all there are, so that
+    it is learned from as well. Null labels are skipped. Without both kinds of documents every
+    line counts as content.
     """
     on_workers(docs.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    share = train_docs / max(known.count(), 1)
+    counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    share = F.lit(0.0)
+    for quality, count in counts.items():
+        share = F.when(F.col("quality") == quality, max(train_docs / sum(counts.values()), train_docs / 10 / count)).otherwise(share)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(
         _training_lines, "quality int, features array<smallint>"

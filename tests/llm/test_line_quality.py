@@ -42,6 +42,14 @@ def test_verdicts_on_labels_not_learned_from(spark, sf001):
     assert np.mean(good) > 0.97 and np.mean(bad) < 0.2, (np.mean(good), np.mean(bad), len(good), len(bad))
 
 
+def test_rare_bad_documents_are_learned_from(spark, make_docs):
+    """Made-up texts; eight of 4000 are bad."""
+    bad = range(0, 4000, 500)
+    docs = make_docs(["$$ ## || 1 2 3\n" * 9 if i in bad else f"The {i} words of a plain sentence stand here.\n" * 3 for i in range(4000)])
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in range(4000)], "doc_id long, quality int")
+    assert lq.fit(docs, labels, train_docs=80).pairs.any()
+
+
 def test_decoding_finds_the_best_labels():
     rng = np.random.default_rng(3)
     field = lq.Field(rng.normal(size=(lq.FEATURES, 2)), rng.normal(size=(2, 2)) * 2)
