@@ -33,8 +33,8 @@ STATES, BUCKETS, ROUNDS = 4, 1 << 16, 5
 ADDED = 0.1
 #: Expected words that pull a state's lifts towards 1.
 PRIOR = 100.0
-#: Words that are worked on side by side as one stretch, and words encoded together.
-STRETCH, BLOCK_WORDS = 64, 1 << 20
+#: Words of a stretch, words encoded together, and words whose paths are summed together.
+STRETCH, BLOCK_WORDS, PATH_WORDS = 64, 1 << 20, 1 << 18
 
 #: Stands for the end of a text among the hashes of words.
 _END = 0
@@ -113,6 +113,15 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, dict]]:
             yield Block(*arrays, row["words"].values.to_numpy()), row
 
 
+def _pieces(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Some texts at a time, and where their words are; a longer text is taken whole."""
+    ends = np.cumsum(sizes)
+    cuts = [0, *np.flatnonzero(np.diff((ends - 1) // PATH_WORDS)) + 1, len(sizes)]
+    for first, last in zip(cuts, cuts[1:]):
+        if last > first:
+            yield slice(first, last), slice(ends[first] - sizes[first], ends[last - 1])
+
+
 class Paths:
     """All paths of states through some texts laid end to end.
 
@@ -120,34 +129,35 @@ class Paths:
     """
 
     def __init__(self, model: Model, buckets: np.ndarray, sizes: np.ndarray):
-        self.model, self.buckets, self.sizes = model, buckets, sizes
-        self.lift = np.concatenate([model.lift, np.ones((len(model.start), 1))], axis=1)  # the last one is found at -1
+        self.model, self.sizes = model, sizes
         stretches = -(-sizes // STRETCH)
         self.text = np.repeat(np.arange(len(sizes)), stretches)
         self.number = np.arange(len(self.text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
         begin = (np.cumsum(sizes) - sizes)[self.text] + self.number * STRETCH
         length = np.minimum(sizes[self.text] - self.number * STRETCH, STRETCH)
         self.order = np.argsort(-length, kind="stable")  # those that are still read come first
-        self.begin = begin[self.order]
-        self.reading = np.searchsorted(-length[self.order], -np.arange(STRETCH), "left")
+        self.reading = np.searchsorted(-length[self.order], -np.arange(length.max(initial=0)), "left")
+        # the first words of all stretches, then the second ones, and so on
+        self.buckets = buckets[np.concatenate([begin[self.order[:now]] + step for step, now in enumerate(self.reading)] or [begin])]
+        self.lift = np.append(model.lift, np.ones((len(model.start), 1)), axis=1)[:, self.buckets]  # -1 finds the last column
+        self.ends = np.cumsum(self.reading)
         self.first = np.cumsum(stretches) - stretches
         self.longest = np.argsort(-stretches, kind="stable")
         self.open = np.searchsorted(-stretches[self.longest], -np.arange(stretches.max(initial=0)), "left")
 
-    def _lifts(self, step: int) -> np.ndarray:
-        return self.lift[:, self.buckets[self.begin[:self.reading[step]] + step]]
+    def _steps(self) -> Iterator[tuple[int, int, slice]]:
+        """Number of each step, how many stretches are still read then, and where their words are."""
+        for step, (now, end) in enumerate(zip(self.reading.tolist(), self.ends.tolist())):
+            yield step, now, slice(end - now, end)
 
     def _matrices(self) -> tuple[np.ndarray, np.ndarray]:
         """From every state before a stretch to every state after it, and the logarithm of what was divided out."""
-        k, n = len(self.model.start), len(self.begin)
+        k, n = len(self.model.start), len(self.order)
         product = np.repeat(np.eye(k)[:, :, None], n, axis=2)
         scale = np.zeros(n)
-        for step in range(STRETCH):
-            now = self.reading[step]
-            if not now:
-                break
-            product[:, :, :now] = np.matmul(self.model.move.T, product[:, :, :now]) * self._lifts(step)
-            if step % 8 == 7 or step == STRETCH - 1:
+        for step, now, words in self._steps():
+            product[:, :, :now] = np.matmul(self.model.move.T, product[:, :, :now]) * self.lift[:, words]
+            if step % 8 == 7:
                 most = product[:, :, :now].max(axis=(0, 1))
                 product[:, :, :now] /= most
                 scale[:now] += np.log(most)
@@ -186,22 +196,21 @@ class Paths:
             left = np.einsum("ijn,jn->in", product[:, :, at], after[:, at])
             after[:, at - 1] = left / left.sum(axis=0)
         before, after = before[:, self.order], after[:, self.order]
-        ahead = []
-        for step in range(STRETCH):
-            now = self.reading[step]
-            if not now:
-                break
-            ahead.append(before[:, :now])
-            new = (model.move.T @ before[:, :now]) * self._lifts(step)
+        ahead, share = [], np.empty_like(self.lift)
+        for _, now, words in self._steps():
+            moved = model.move.T @ before[:, :now]
+            ahead.append((now, words, before[:, :now], moved))
+            new = moved * self.lift[:, words]
             before = new / new.sum(axis=0)
-        moves, share = np.zeros((k, k)), np.empty((k, len(self.buckets)))
-        for step in range(len(ahead) - 1, -1, -1):
-            now, state = self.reading[step], ahead[step]
-            onward = after[:, :now] * self._lifts(step)
+        moves = np.zeros((k, k))
+        while ahead:
+            now, words, state, moved = ahead.pop()
+            onward = after[:, :now] * self.lift[:, words]
+            here = moved * onward
+            total = here.sum(axis=0)
+            share[:, words] = here / total
+            moves += ((state / total) @ onward.T) * model.move
             left = model.move @ onward
-            state = state / (state * left).sum(axis=0)
-            moves += (state @ onward.T) * model.move
-            share[:, self.begin[:now] + step] = (model.move.T @ state) * onward
             after[:, :now] = left / left.sum(axis=0)
         first = self.number[self.order] == 0
         start = model.start[:, None] * after[:, first]
@@ -237,10 +246,10 @@ def improve(blocks: DataFrame, corpus: Corpus, model: Model) -> Model:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, moves, words = np.zeros((k, 1)), np.zeros((k, k)), np.zeros((k, width))
         for block, _ in _blocks(batches):
-            learned = ~block.held_out
-            if learned.any():
-                buckets = bucket_of(block.words)[block.codes[np.repeat(learned, block.sizes)]]
-                one, two, three = Paths(model, buckets, block.sizes[learned]).expected()
+            buckets = bucket_of(block.words)[block.codes[np.repeat(~block.held_out, block.sizes)]]
+            sizes = block.sizes[~block.held_out]
+            for texts, at in _pieces(sizes):
+                one, two, three = Paths(model, buckets[at], sizes[texts]).expected()
                 start[:, 0] += one
                 moves += two
                 words += three
@@ -294,7 +303,8 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> Data
             added = lambda x: np.diff(np.append(0, np.cumsum(x[block.codes]))[np.append(0, ends)])
             known = added((count > 0).astype(np.int64))
             base = np.add.reduceat(np.log10(corpus.probability(count))[block.codes], ends - block.sizes)
-            score = base + Paths(model, buckets, block.sizes).log_total() / np.log(10)
+            lifts = [Paths(model, buckets[at], block.sizes[texts]).log_total() for texts, at in _pieces(block.sizes)]
+            score = base + np.concatenate(lifts) / np.log(10)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(block.ids), pa.array(block.held_out), pa.array(block.sizes), pa.array(known),
                  pa.array(np.full(len(known), corpus.words)), pa.array(base), pa.array(score)],
