@@ -7,12 +7,19 @@ import gc
 import hashlib
 import time
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 #: Conf key naming the folder where jobs store their tables when no path is given.
 OUTPUT_DIR_CONF = "spark.panelspark.output.dir"
 
+#: Bytes of a row group in stored steps; a task that writes holds one in memory.
+STEP_ROW_GROUP = 32 << 20
+
+#: Folders of stored steps that are still there, by the table that reads them.
+_steps: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 #: Settings the jobs are tuned for. AQE re-plans joins and coalesces partitions at
 #: run time; skew-join splitting covers hot keys; the session zone is pinned so
 #: calendar functions never depend on the machine's zone. Batch jobs need no web
@@ -67,9 +74,17 @@ def stored_step(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/steps/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", STEP_ROW_GROUP).parquet(path)
     atexit.register(_remove_step, spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _steps[table] = path
+    return table
+
+
+def drop_steps(*steps: DataFrame) -> None:
+    """Remove stored steps that no later result reads, before the process ends."""
+    for step in steps:
+        _remove_step(step.sparkSession, _steps.pop(step))
 
 
 def free_shuffles(spark: SparkSession) -> None:
