@@ -104,13 +104,12 @@ class Block(NamedTuple):
     words: np.ndarray
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, dict]]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     kinds = {"ids": np.int64, "sizes": np.int64, "held_out": bool, "codes": np.int32}
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            arrays = [np.frombuffer(row[name].as_buffer(), kind) for name, kind in kinds.items()]
-            yield Block(*arrays, row["words"].values.to_numpy()), row
+            arrays = [np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in kinds.items()]
+            yield Block(*arrays, batch.column("words")[i].values.to_numpy())
 
 
 def _pieces(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
@@ -245,7 +244,7 @@ def improve(blocks: DataFrame, corpus: Corpus, model: Model) -> Model:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, moves, words = np.zeros((k, 1)), np.zeros((k, k)), np.zeros((k, width))
-        for block, _ in _blocks(batches):
+        for block in _blocks(batches):
             buckets = bucket_of(block.words)[block.codes[np.repeat(~block.held_out, block.sizes)]]
             sizes = block.sizes[~block.held_out]
             for texts, at in _pieces(sizes):
@@ -291,28 +290,25 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = ROUNDS) -> Data
     free_shuffles(spark)
 
     words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    counts = words.join(learned, "word", "left").groupBy("block").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("at", F.coalesce("count", F.lit(0)).alias("n")))), lambda w: w["n"]).alias("counts")
-    )
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, row in _blocks(batches):
-            count = row["counts"].values.to_numpy()
-            buckets = np.where(count > 0, bucket_of(block.words), -1)[block.codes]
-            ends = np.cumsum(block.sizes)
-            added = lambda x: np.diff(np.append(0, np.cumsum(x[block.codes]))[np.append(0, ends)])
-            known = added((count > 0).astype(np.int64))
-            base = np.add.reduceat(np.log10(corpus.probability(count))[block.codes], ends - block.sizes)
-            lifts = [Paths(model, buckets[at], block.sizes[texts]).log_total() for texts, at in _pieces(block.sizes)]
-            score = base + np.concatenate(lifts) / np.log(10)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block.ids), pa.array(block.held_out), pa.array(block.sizes), pa.array(known),
-                 pa.array(np.full(len(known), corpus.words)), pa.array(base), pa.array(score)],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-            )
-
-    return blocks.drop("uses").join(counts, "block").mapInArrow(
-        run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    counts = words.join(learned, "word").select(F.col("block").alias("in_block"), "at", "count")
+
+    def score(encoded: pa.Table, known: pa.Table) -> pa.Table:
+        (block,) = _blocks(encoded.to_batches())
+        count = np.zeros(len(block.words), np.int64)
+        count[known.column("at").to_numpy()] = known.column("count").to_numpy()
+        buckets = np.where(count > 0, bucket_of(block.words), -1)[block.codes]
+        first = np.cumsum(block.sizes) - block.sizes
+        base = np.add.reduceat(np.log10(corpus.probability(count))[block.codes], first)
+        lifts = [Paths(model, buckets[at], block.sizes[texts]).log_total() for texts, at in _pieces(block.sizes)]
+        columns = {
+            "doc_id": block.ids, "held_out": block.held_out, "n_tokens": block.sizes,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64)[block.codes], first),
+            "train_tokens": np.full(len(first), corpus.words), "base_score": base, "score": base + np.concatenate(lifts) / np.log(10),
+        }
+        return pa.table(columns)
+
+    return blocks.drop("uses").groupBy("block").cogroup(counts.groupBy("in_block")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

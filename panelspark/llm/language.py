@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -36,7 +37,9 @@ UNKNOWN = "und"
 #: File of the pieces.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Characters such as ½ or Ⅷ, which regular expressions take for parts of words.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 class Pieces(NamedTuple):
@@ -264,6 +267,10 @@ def language_report(spark: SparkSession, data_dir: str, vocabulary: str | None =
 
 
 def drop_unknown_language(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Documents whose text is in one of the languages that the table labels, all columns kept."""
+    """Documents whose text is in a language, all columns kept: those without a letter go.
+
+    ``docs`` has a unique ``doc_id``, a ``text`` and a ``lang``. If no text with a letter has a label, nothing is known and all go.
+    """
     model = fit(docs, Pieces.read(vocabulary or tokenizer_file(VOCABULARY)))
-    return detect(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    unknown = detect(docs.select("doc_id", "text"), model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    return docs.join(stored_step(unknown, "unknown-language"), "doc_id", "left_anti").select(*docs.columns)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.hashing import RollingHash, byte_values, find_words, mix, within
 from panelspark.llm.shared import Block, documents, on_workers, text_blocks
-from panelspark.session import checkpoint_dir, stored_step
+from panelspark.session import checkpoint_dir, drop_steps, stored_step
 
 #: Minima per document, and how many of them form a band.
 MINIMA, ROWS = 128, 4
@@ -132,15 +132,18 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")
     )
+    # all have been compared with the central document, so only members of different components can give a new link
+    compared = placed.where("doc_id != pivot")
+    mixed = compared.groupBy("band").agg(F.min("component").alias("_first"), F.max("component").alias("_last")).where("_first != _last")
+    others = stored_step(compared.join(mixed, "band", "left_semi"), "others")
     home = found.select(F.col("node").alias("pivot"), F.col("component").alias("_home"))
-    outside = stored_step(placed.join(home, "pivot", "left").where(F.coalesce("_home", "pivot") != F.col("component")).select(
+    outside = stored_step(others.join(home, "pivot", "left").where(F.coalesce("_home", "pivot") != F.col("component")).select(
         "band", "doc_id", "component"
     ), "outside")
-    others = stored_step(placed.where("doc_id != pivot").join(outside.select("band").distinct(), "band", "left_semi").select(
-        "band", "doc_id", "component"
-    ), "others")
-    later_pairs = _possible_pairs(outside, others, _shared_sizes(docs, signed, others, words))
-    found = components(links.unionByName(_links(docs, firsts, later_pairs, words)))
+    sizes = _shared_sizes(docs, signed, others, words)
+    later_links = _links(docs, firsts, _possible_pairs(outside, others.drop("pivot"), sizes), words)
+    drop_steps(meetings, members, others, outside, sizes)
+    found = components(links.unionByName(later_links))
 
     grouped = filled.join(classes, ["set_a", "set_b"]).join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")).unionByName(
@@ -197,10 +200,12 @@ def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, words: int) ->
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_sb")), "b"
     )
     both = F.size(F.array_intersect("_sa", "_sb"))
-    return stored_step(
+    links = stored_step(
         full.withColumn("_both", both).where(100 * F.col("_both") >= SIMILARITY * (F.col("_na") + F.col("_nb") - F.col("_both")))
         .select("a", "b"), "links"
     )
+    drop_steps(likely, sets)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:

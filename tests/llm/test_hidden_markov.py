@@ -82,7 +82,7 @@ def test_probabilities_add_up_and_rounds_raise_them(spark, make_docs):
         by_word = model.lift[:, hm.bucket_of(np.array(list(share)))] @ np.array(list(share.values()))
         assert np.allclose(by_word + corpus.probability(0), 1)
         scores.append(sum(hm.Paths(model, hm.bucket_of(b.words)[b.codes], b.sizes).log_total().sum()
-                          for b, _ in hm._blocks(blocks.select("ids", "sizes", "held_out", "codes", "words").toArrow().to_batches())))
+                          for b in hm._blocks(blocks.select("ids", "sizes", "held_out", "codes", "words").toArrow().to_batches())))
         model = hm.improve(blocks, corpus, model)
     assert scores == sorted(scores) and scores[-1] > scores[0] + 10
 

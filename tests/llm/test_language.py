@@ -68,3 +68,17 @@ def test_odd_rows(spark, make_docs, vocabulary):
     assert rows[5].lang_pred in model.languages and all(0 <= r.score <= 1 for r in rows.values())
     assert lg.fit(make_docs(["a"], lang=[None]), lg.Pieces.read(vocabulary)) is None
     assert lg.detect(docs, None).where("lang_pred = 'und'").count() == 6
+
+
+def test_numerals_are_not_letters(spark, make_docs, vocabulary):
+    model = lg.fit(make_docs(["the cat", "le chat"], lang=["en", "fr"]), lg.Pieces.read(vocabulary))
+    rows = {r.doc_id: r for r in lg.detect(make_docs(["½ ²", "Ⅷ ③", "½ the", "一"]), model).collect()}
+    assert [(rows[i].lang_pred, rows[i].score) for i in range(2)] == [("und", 0), ("und", 0)]
+    assert rows[2].lang_pred == "en" and rows[3].lang_pred != "und"
+
+
+def test_own_columns_stay(spark, make_docs, vocabulary):
+    docs = make_docs(["the cat", "12", None, "a dog"]).selectExpr("*", "0.25 AS score", "'mine' AS lang_pred")
+    kept = lg.drop_unknown_language(docs, vocabulary)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, float(r.score), r.lang_pred) for r in kept.collect()) == [(0, 0.25, "mine"), (3, 0.25, "mine")]

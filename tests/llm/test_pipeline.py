@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+import re
+
 import corpus_pipeline as cp
+from panelspark.llm.near_dedup import near_duplicates
+
+
+def texts(docs) -> dict:
+    return {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
 
 
 def test_stages_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
-    columns, before = docs.columns, docs.count()
+    columns, before = docs.columns, texts(docs)
+    items = [r.text for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").collect() if r.text]
     for name, stage in cp.STAGES[:-1]:
+        groups = near_duplicates(docs).where("doc_id != component_id") if name == "near_duplicates" else None
+        copies = {r.doc_id for r in groups.collect()} if groups else set()
         docs = cp.stored_step(stage(spark, docs, odd_dir), name)
-        after = docs.count()
-        assert docs.columns == columns and 0.7 * before < after <= before, name
+        after = texts(docs)
+        gone = {i: before[i] for i in before.keys() - after.keys()}
+        assert docs.columns == columns and after.keys() <= before.keys()
+        if name == "language":
+            assert gone == {i: t for i, t in before.items() if not any(c.isalpha() for c in t)}
+        elif name == "near_duplicates":
+            assert gone.keys() == copies and copies
+        elif name == "repeated_text":
+            assert sum(map(len, after.values())) < sum(map(len, before.values()))
+            assert all(len(t) <= 200 or t[:100] not in "\n".join(u for j, u in after.items() if j < i) for i, t in after.items())
+        else:
+            words = lambda t: " ".join(re.findall(r"\w+", t.lower()))
+            held = {i for i, t in before.items() if any(words(x) in words(t) for x in items)}
+            assert held <= gone.keys() and len(gone) < len(before) / 10
+        if name != "repeated_text":
+            assert all(after[i] == before[i] for i in after)
         before = after
     pieces = cp.STAGES[-1][1](spark, docs, odd_dir)
-    assert pieces.select("doc_id").distinct().count() == before
+    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == before.keys()
