@@ -130,8 +130,15 @@ FREQUENCIES = (
 )
 
 
+#: Other names of the same frequencies.
+ALIASES = {
+    "Q": "QE", "A": "YE", "Y": "YE", "AS": "YS", "BM": "BME", "BQ": "BQE", "BA": "BYE", "BY": "BYE", "BAS": "BYS",
+    "H": "h", "T": "min", "S": "s", "L": "ms", "U": "us",
+}
+
+
 def period_label(ts: Column | str, freq: str) -> Column:
-    """Label of the period of frequency ``freq`` that contains ``ts``.
+    """Label of the period of frequency ``freq``, or of one that it is an alias of, that contains ``ts``.
 
     Day and longer frequencies give a DATE (start or end of the period, business
     variants moved to the nearest Monday-to-Friday day inside it); hour and
@@ -162,6 +169,7 @@ def period_label(ts: Column | str, freq: str) -> Column:
         "ms": lambda: _truncated_time(t, "ms"),
         "us": lambda: t.cast("timestamp_ntz"),
     }
+    freq = ALIASES.get(freq, freq)
     if freq in ("ns", "N"):
         raise ValueError("nanosecond periods are finer than Spark timestamps (microseconds)")
     if freq not in labels:

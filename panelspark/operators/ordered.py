@@ -75,3 +75,20 @@ def _running_by_range(base: DataFrame, by: list[str], order: list[Column], names
     out = joined.withColumns({f"_cum_{n}": F.col(f"_off_{n}") + F.sum(f"_m_{n}").over(within) for n in names})
     drop = ["_pid", "_o_pid", *[f"_o_{b}" for b in by], *[f"_off_{n}" for n in names]]
     return _finish(out.drop(*drop), names)
+
+
+def next_known(df: DataFrame, by: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Replace ``columns`` by their first non-NULL value at or after each row of its group.
+
+    ``order`` has no ties within a group. As in :func:`running_totals`, a large group is
+    spread over tasks by range; what a range doesn't hold comes from a small table with the first
+    values of every later one.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*by, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    firsts = ranged.groupBy(*by, "_pid").agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_f_{c}") for c in columns])
+    later = Window.partitionBy(*by).orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
+    ahead = firsts.select(*by, "_pid", *[F.first(f"_f_{c}", ignorenulls=True).over(later).alias(f"_later_{c}") for c in columns])
+    within = Window.partitionBy(*by, "_pid").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = {c: F.coalesce(F.last(c, ignorenulls=True).over(within), F.col(f"_later_{c}")) for c in columns}
+    return ranged.join(ahead, [*by, "_pid"]).select(*[known.get(c, F.col(c)).alias(c) for c in df.columns])

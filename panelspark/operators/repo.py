@@ -8,13 +8,16 @@ through the skew-safe running totals in :mod:`panelspark.operators.ordered`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions import calendar as cal
 from panelspark.functions.numeric import nan_to_null
-from panelspark.operators.ordered import running_totals
-from panelspark.operators.weighted import weighted_mean_expr
+from panelspark.operators.ordered import next_known, running_totals
+from panelspark.operators.weighted import weighted_mean_expr, weighted_quantiles
+from panelspark.session import stored_step
 
 #: Accepted trade directions after normalisation.
 DIRECTIONS = ("RECEIVED", "DELIVERED")
@@ -162,3 +165,94 @@ def open_positions(raw: DataFrame) -> DataFrame:
     return started.withColumn("day", F.explode(F.sequence("start_date", last))).groupBy("dealer_id", "day").agg(
         *[F.sum(c).alias(c) for c in ("n_open", "received", "delivered")]
     ).withColumn("net", F.col("received") - F.col("delivered"))
+
+
+def fifo_matches(raw: DataFrame) -> DataFrame:
+    """Match each dealer's delivered amounts with its received amounts, first in, first out.
+
+    Laid end to end, a dealer's received trades cut its total amount into stretches, and so do its
+    delivered trades. Between two neighbouring cuts lies one trade of each side, and the distance is what they
+    match. Amounts count in whole cents. Both sides are ordered by range, so a heavy dealer is spread over many tasks.
+    """
+    cents = F.col("start_leg_amount").cast("decimal(28,2)")
+    finite = F.col("start_leg_amount").isNotNull() & ~F.isnan("start_leg_amount") & (F.abs("start_leg_amount") < 1e24)
+    counted = raw.dropDuplicates(["trade_id"]).withColumn("trade_direction", normalized_direction()).where(
+        F.col("trade_direction").isin(*DIRECTIONS) & finite
+    ).select("dealer_id", "trade_direction", "trade_ts", "trade_id", cents.alias("amount")).where("amount > 0")
+    placed = running_totals(counted, ["dealer_id", "trade_direction"], ["trade_ts", "trade_id"], {"amount": "amount"}).withColumn(
+        "trade", F.struct("trade_id", (F.col("_cum_amount") - F.col("amount")).alias("begin")))
+    side = lambda d: F.max(F.when(F.col("trade_direction") == d, F.col("trade"))).alias(d.lower())
+    cuts = placed.groupBy("dealer_id", F.col("_cum_amount").alias("cut")).agg(*map(side, DIRECTIONS))
+    met = next_known(cuts, ["dealer_id"], "cut", ["received", "delivered"]).where("received IS NOT NULL AND delivered IS NOT NULL")
+    return met.select(
+        "dealer_id", F.col("received.trade_id").alias("received_trade_id"), F.col("delivered.trade_id").alias("delivered_trade_id"),
+        (F.col("cut") - F.greatest("received.begin", "delivered.begin")).cast("double").alias("amount"),
+    )
+
+
+def trailing_median(t: DataFrame, days: int = 5) -> DataFrame:
+    """Amount-weighted median rate per collateral type over all trades of its last ``days`` trading days.
+
+    Each trade counts on its own and the next few days with trades of its type. Equal rates and amounts are
+    collapsed before they are ordered. ``median_rate`` is NULL until a type has had ``days`` days.
+    """
+    known = t.select("collateral_type", trade_day().alias("_day"), nan_to_null("rate").alias("rate"), nan_to_null("start_leg_amount").alias("amount"))
+    order = Window.partitionBy("collateral_type").orderBy("_day")  # a row per day
+    calendar = known.select("collateral_type", "_day").distinct().select(
+        "collateral_type", "_day", F.row_number().over(order).alias("_nth"),
+        F.array_compact(F.array("_day", *[F.lead("_day", i).over(order) for i in range(1, days)])).alias("_days"))
+    same = F.col("collateral_type").eqNullSafe(F.col("_type")) & (F.col("_day") == F.col("_on"))
+    counts = calendar.select(F.col("collateral_type").alias("_type"), F.col("_day").alias("_on"), "_days")
+    spread = known.where("rate IS NOT NULL AND amount > 0").join(counts, same).select("collateral_type", F.explode("_days").alias("day"), "rate", "amount")
+    medians = weighted_quantiles(spread, "rate", "amount", (0.5,), ["collateral_type", "day"]).select(
+        F.col("collateral_type").alias("_type"), F.col("day").alias("_on"), "quantile", "n")
+    return calendar.join(medians, same, "left").select(
+        "collateral_type", F.col("_day").alias("day"), F.coalesce("n", F.lit(0)).cast("long").alias("n_trades"),
+        F.when(F.col("_nth") >= days, F.col("quantile")).alias("median_rate"))
+
+
+def trades_by_frequency(raw: DataFrame, frequencies: Sequence[str]) -> DataFrame:
+    """Number and amount of trades per period of every frequency; see :func:`~panelspark.functions.calendar.period_label`."""
+    labels = [F.struct(F.lit(f).alias("frequency"), cal.period_label("trade_ts", f).cast("timestamp_ntz").alias("period")) for f in frequencies]
+    return raw.select("trade_id", "trade_ts", "start_leg_amount").dropDuplicates(["trade_id"]).select(
+        F.explode(F.array(*labels)).alias("_p"), "start_leg_amount"
+    ).groupBy("_p.frequency", "_p.period").agg(F.count(F.lit(1)).alias("n_trades"), F.sum("start_leg_amount").alias("total_amount"))
+
+
+def daily_dealer_summaries(raw: DataFrame, log_size: int = 14) -> DataFrame:
+    """``day``, exact ``n_reports`` and a mergeable sketch of the dealers that reported trades of that day."""
+    return raw.groupBy(trade_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("n_reports"), F.hll_sketch_agg("dealer_id", log_size).alias("dealers"))
+
+
+def dealers_by_span(summaries: DataFrame, spans: DataFrame, longest: int) -> DataFrame:
+    """Reports and approximate distinct dealers of ``spans`` (``first_day``, ``last_day``) of up to ``longest`` days.
+
+    Sketches of one day are merged into sketches of 2, 4, 8, ... days. A span is the union of two of them,
+    one at each end, since days in both count once. Reports are the difference of two running totals.
+    A longer span, one that ends before it starts, or one with a NULL is left out.
+    """
+    width = F.datediff("last_day", "first_day") + 1
+    asked = spans.select("first_day", "last_day").distinct().where(width.between(1, longest)).withColumn("_level", F.floor(F.log2(width)).cast("int"))
+    level = summaries.select("day", "dealers")
+    levels = level.withColumn("_level", F.lit(0))
+    for i in range(1, longest.bit_length()):
+        # a block starts on every day from which it reaches a day with trades
+        earlier = level.withColumn("day", F.date_sub("day", 1 << (i - 1)))
+        level = stored_step(level.unionByName(earlier).groupBy("day").agg(F.hll_union_agg("dealers").alias("dealers")), "dealer-sketches")
+        levels = levels.unionByName(level.withColumn("_level", F.lit(i)))
+    second = F.date_sub(F.date_add("last_day", 1), F.pow(F.lit(2), F.col("_level")).cast("int"))
+    halves = asked.select("first_day", "last_day", "_level", F.explode(F.array_distinct(F.array(F.col("first_day"), second))).alias("day"))
+    merged = halves.join(levels, ["day", "_level"]).groupBy("first_day", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("dealers")).alias("n_dealers_approx"))
+    # one row per day and span end; a span's own rows come after the day's reports at its end and before them at its start
+    total = Window.partitionBy().orderBy("day", "_after")
+    marks = summaries.select("day", F.lit(1).alias("_after"), "n_reports", F.lit(None).cast("date").alias("other")).unionByName(
+        asked.select(F.col("first_day").alias("day"), F.lit(0).alias("_after"), F.lit(0).cast("long").alias("n_reports"), F.col("last_day").alias("other"))
+    ).unionByName(
+        asked.select(F.col("last_day").alias("day"), F.lit(2).alias("_after"), F.lit(0).cast("long").alias("n_reports"), F.col("first_day").alias("other")))
+    sums = marks.withColumn("_sum", F.sum("n_reports").over(total.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    ends = sums.where("_after = 2").select(F.col("other").alias("first_day"), F.col("day").alias("last_day"), F.col("_sum").alias("_to"))
+    begins = sums.where("_after = 0").select(F.col("day").alias("first_day"), F.col("other").alias("last_day"), F.col("_sum").alias("_before"))
+    return ends.join(begins, ["first_day", "last_day"]).join(merged, ["first_day", "last_day"], "left").select(
+        "first_day", "last_day", (F.col("_to") - F.col("_before")).alias("n_reports"), F.coalesce("n_dealers_approx", F.lit(0)).cast("long").alias("n_dealers_approx"))

@@ -11,11 +11,17 @@ from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
 from panelspark.operators.weighted import weighted_inverse_cdf, weighted_quantiles, weighted_std
 from panelspark.session import job_table
-from panelspark.sources.sinks import write_table
+from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import read_table
 
 QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 QUARTILES = (0.25, 0.5, 0.75)
+#: Frequencies that trades are counted by unless the caller names others.
+COUNTED_FREQUENCIES = (
+    "B", "D", "W", "ME", "Q", "A", "MS", "QS", "AS", "BM", "BQ", "BA", "BMS", "BQS", "BAS", "H", "T", "S", "L", "U",
+)
+#: Lengths in days of the spans that end on every trade day.
+SPAN_DAYS = (7, 30, 365)
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +169,34 @@ def approx_distinct_dealers_by_day(spark: SparkSession, data_dir: str) -> DataFr
 def dealer_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open repo book of every dealer on every calendar day."""
     return R.open_positions(read_table(spark, data_dir, "repo_trades"))
+
+
+def repo_fifo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received and delivered trades of every dealer, matched first in, first out."""
+    return R.fifo_matches(read_table(spark, data_dir, "repo_trades"))
+
+
+def trailing_median_rate(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+    """Amount-weighted median rate per collateral type over its last trading days."""
+    return R.trailing_median(_trades(spark, data_dir), days)
+
+
+def trades_by_frequency(spark: SparkSession, data_dir: str, frequencies: tuple[str, ...] = COUNTED_FREQUENCIES) -> DataFrame:
+    """Number and amount of trades per calendar period, at the frequencies that the caller names."""
+    return R.trades_by_frequency(read_table(spark, data_dir, "repo_trades"), frequencies)
+
+
+def distinct_dealers_by_span(spark: SparkSession, data_dir: str, spans: DataFrame | None = None, longest: int = max(SPAN_DAYS),
+                             out_dir: str | None = None) -> DataFrame:
+    """Store one summary of reporting dealers per trade day, and answer ``spans`` from the stored summaries.
+
+    ``spans`` has ``first_day`` and ``last_day``, at most ``longest`` days apart; by default spans of
+    :data:`SPAN_DAYS` days end on every trade day.
+    """
+    path = job_table(spark, "dealer_summaries", data_dir, out_dir)
+    write_table(R.daily_dealer_summaries(read_table(spark, data_dir, "repo_trades")), path)
+    summaries = read_written(spark, path, ["day", "n_reports", "dealers"])
+    if spans is None:
+        spans = summaries.select(F.explode(F.array(*map(F.lit, SPAN_DAYS))).alias("_n"), F.col("day").alias("last_day")).select(
+            F.date_sub("last_day", F.col("_n") - 1).alias("first_day"), "last_day")
+    return R.dealers_by_span(summaries, spans, longest)
