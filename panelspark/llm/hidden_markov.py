@@ -41,7 +41,7 @@ _END = 0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_ENCODED = "block string, ids binary, sizes binary, held_out binary, codes binary, words array<long>, uses array<long>"
+_ENCODED = "block long, ids binary, sizes binary, held_out binary, codes binary, words array<long>, uses array<long>"
 
 
 class Model(NamedTuple):
@@ -76,7 +76,7 @@ def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.bincount(codes[np.repeat(~held_out, sizes)], minlength=len(words))
         columns = [c.tobytes() for c in (ids.astype(np.int64), sizes.astype(np.int64), held_out, codes.astype(np.int32))]
         return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex]), *(pa.array([c], pa.binary()) for c in columns),
+            [pa.array([uuid.uuid4().int >> 65]), *(pa.array([c], pa.binary()) for c in columns),
              pa.array([words], pa.list_(pa.int64())), pa.array([uses], pa.list_(pa.int64()))],
             names=[f.split()[0] for f in _ENCODED.split(", ")],
         )

@@ -32,7 +32,8 @@ MINIMA, ROWS = 128, 4
 #: Least similarity of linked documents, in percent.
 SIMILARITY = 80
 #: Equal minima that a pair needs before its sets are compared. Linked pairs have
-#: 102 on average; fewer than 75 occur with a chance below 1e-8.
+#: 102 on average; fewer than 75 occur with a chance below 1e-8. Only their last bytes are
+#: kept for this, which are equal wherever the minima are.
 AGREEING = 75
 
 _RNG = np.random.default_rng(7)
@@ -41,7 +42,7 @@ _SHIFT = _RNG.integers(0, 1 << 32, MINIMA, dtype=np.uint64).astype(np.uint32)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, minima array<int>, bands array<long>"
+SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, minima array<tinyint>, bands array<long>"
 
 
 def _shingles(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +80,7 @@ def _signatures(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Re
         edge = np.arange(0, wide.shape[0] * wide.shape[1] * (ROWS + 1), ROWS + 1)
         yield pa.RecordBatch.from_arrays(
             [pa.array(block.ids, pa.int64()), pa.array(size), pa.array(one), pa.array(two),
-             _lists(np.ascontiguousarray(minima.T).view(np.int32)),
+             _lists(minima.T.astype(np.uint8).view(np.int8)),
              _lists(bands.slices(edge, edge + ROWS + 1).view(np.int64).reshape(len(count), -1))],
             names=["doc_id", "n_shingles", "set_a", "set_b", "minima", "bands"],
         )
