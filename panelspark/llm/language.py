@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -37,9 +36,16 @@ UNKNOWN = "und"
 #: File of the pieces.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-#: Characters such as ½ or Ⅷ, which regular expressions take for parts of words.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
-_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def _words(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
+    found = _LETTERS.findall(text.lower())
+    if not found or "".join(found).isalpha():
+        return found
+    # regular expressions take numerals such as ½ or Ⅷ for parts of words
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 class Pieces(NamedTuple):
@@ -171,7 +177,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, Counter] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            counts.setdefault(lang, Counter()).update(_LETTERS.findall(text.lower()))
+            counts.setdefault(lang, Counter()).update(_words(text))
         rows = [(lang, w.encode(), n) for lang, own in counts.items() for w, n in own.items()]
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -204,7 +210,7 @@ class Scorer:
 
     def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Number of words of each text, and its log-probability in each language."""
-        words = [_LETTERS.findall(t.lower()) if t else [] for t in texts]
+        words = [_words(t) if t else [] for t in texts]
         if len(self.place) > CACHE_WORDS:
             self.place.clear()
             self.scores = self.scores[:0]
