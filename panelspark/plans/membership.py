@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import years_between
 from panelspark.operators import membership as M
+from panelspark.operators.attribution import industry_contributions
+from panelspark.operators.replication import held_returns, replicating_weights
 from panelspark.plans.panel import panel_of, panel_snapshot
-from panelspark.session import job_table
+from panelspark.session import job_table, stored_step
 from panelspark.sources.schemas import SCHEMAS
 from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import TableSet, read_table
@@ -109,6 +111,28 @@ def membership_tracking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.tracking_summary(_approximations(spark, data_dir), years_between(M.MEMBERSHIP_START, M.MEMBERSHIP_END))
 
 
+def index_return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributions of industries to every index's yearly return; they add up to it."""
+    panel = panel_snapshot(spark, data_dir, "permno", "date", "retx", "prc", "shrout", "siccd")
+    membership = read_table(spark, data_dir, "membership")
+    return industry_contributions(M.member_weights(panel, membership), _calendar(panel), panel, _method_b(panel, membership))
+
+
+def index_replication(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return weights of few members that tracked each index best; store what they earned later beside them."""
+    panel = panel_snapshot(spark, data_dir, "permno", "date", "retx", "prc", "shrout")
+    membership = read_table(spark, data_dir, "membership")
+    calendar = _calendar(panel)
+    weights = stored_step(M.member_weights(panel, membership), "weights")
+    grid = M.index_date_grid(membership, M.study_dates(panel))
+    returns = stored_step(M.method_b(weights, calendar, panel, grid), "index-returns")
+    portfolios, earned = (job_table(spark, name, data_dir, out_dir) for name in ("replicating_weights", "replicating_returns"))
+    write_table(replicating_weights(weights, calendar.select("rebalance_date").distinct(), panel, returns), portfolios)
+    stored = read_written(spark, portfolios, ["indno", "rebalance_date", "permno", "weight", "tracking_error"])
+    write_table(held_returns(stored, calendar, panel, returns), earned)
+    return stored
+
+
 def membership_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership spells naming unknown securities or ending before they start."""
     t = TableSet(spark, data_dir)

@@ -339,6 +339,21 @@ MEMBERSHIP_INDEX_METHOD_B_SQL = _with_panel(f""", {_METHOD_B}
 SELECT indno, date, ret_approx_B FROM method_b
 """)
 
+INDEX_RETURN_ATTRIBUTION_SQL = _with_panel(f""", {_METHOD_B},
+growth AS (
+  SELECT indno, date, coalesce(product(1 + coalesce(ret_approx_B, 0)) OVER (
+      PARTITION BY indno, year(date) ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS growth,
+    product(1 + coalesce(ret_approx_B, 0)) OVER (PARTITION BY indno, year(date)) - 1 AS index_return
+  FROM method_b
+)
+SELECT h.indno, year(p.date)::INT AS year, floor(x.siccd / 100)::INT AS industry, count(DISTINCT h.permno) AS n_securities,
+  sum(g.growth * h.weight * coalesce(x.retx, 0)) AS contribution, min(g.index_return) AS index_return
+FROM prev p JOIN held h ON h.date = p.prev_date
+JOIN panel x ON x.permno = h.permno AND x.date = p.date
+JOIN growth g ON g.indno = h.indno AND g.date = p.date
+GROUP BY ALL
+""")
+
 _METHOD_A = f"""
 mcap AS (
   SELECT g.indno, g.date, coalesce(sum(m.market_cap), 0.0) AS sp500_market_cap, count(m.permno) AS n_constituents
@@ -786,6 +801,8 @@ WITH RECURSIVE rows AS (
 SELECT id, min(other) AS issuer_id, count(*) AS n_ids FROM reach GROUP BY id
 """
 
+OPEN_REPO_BOOK_STREAM_SQL = DEALER_OPEN_POSITIONS_SQL
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""

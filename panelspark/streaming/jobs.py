@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from panelspark.functions.calendar import hour_floor
 from panelspark.functions.numeric import nan_to_null
 from panelspark.operators import panel as P
-from panelspark.operators.repo import on_time
+from panelspark.operators.repo import on_time, open_positions
 from panelspark.operators.weighted import weighted_mean_expr
-from panelspark.session import job_table
+from panelspark.session import drop_steps, job_table, stored_step
 from panelspark.sources.schemas import schema_of
 from panelspark.sources.sinks import read_written
 from panelspark.sources.tables import read_table
@@ -31,6 +31,12 @@ from panelspark.streaming.upsert import path_exists, upsert_partitions
 #: reports are this much newer than its end.
 LATENESS = "INTERVAL 3 DAYS"
 
+#: Keeps the ids of counted trades on the executors' disks instead of in their memory.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 TRADE_COLUMNS = ("trade_id", "trade_ts", "report_ts", "collateral_type", "rate", "start_leg_amount")
 
 
@@ -54,9 +60,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _run(query_writer, available_now: bool):
+def _run(query_writer, available_now: bool, spark: SparkSession | None = None, **settings: str):
+    """Start a stream; ``settings`` hold for it alone, as a stream takes over the session's when it starts."""
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
-    q = writer.start()
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        q = writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if available_now:
         q.awaitTermination()
         q.stop()
@@ -168,3 +182,31 @@ def repo_daily_rate_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
     path = job_table(spark, "repo_daily_rate", data_dir, out_dir)
     return _rate_stream(spark, data_dir, path, "day", summarise, available_now, files_per_batch)
+
+
+def open_repo_book_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          available_now: bool = True, files_per_batch: int = 1) -> DataFrame:
+    """Keep every dealer's open repo book current as trade reports arrive.
+
+    The stream remembers which trades it has counted, so a repeated report adds nothing however late it comes. What a batch's
+    new trades add to each dealer's days, past and future ones, is added to the stored book. Only
+    the months with such days are written anew, so the work follows the new reports and not the trades so far.
+    """
+    path = job_table(spark, "open_repo_book", data_dir, out_dir)
+    columns = ("dealer_id", "day", "n_open", "received", "delivered", "net")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("dealer_id", "day", "month").agg(*[F.sum(c).alias(c) for c in columns[2:5]]).withColumn(
+            "net", F.col("received") - F.col("delivered"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Stored first: the batch must be read once and whole for the stream to remember its trades.
+        added = stored_step(open_positions(batch).withColumn("month", F.trunc("day", "month")), "open-book")
+        upsert_partitions(added, path, ["dealer_id", "day"], "month", batch_id, add_up)
+        drop_steps(added)
+
+    reports = stream_table(spark, data_dir, "repo_trades", files_per_batch).select(
+        "trade_id", "dealer_id", "start_date", "tenor_days", "trade_direction", "start_leg_amount").dropDuplicates(["trade_id"])
+    _run(reports.writeStream.foreachBatch(merge).option("checkpointLocation", path + "_progress"), available_now, spark, **STATE_STORE)
+    _with_schema(spark, path, open_positions(read_table(spark, data_dir, "repo_trades")))
+    return read_written(spark, path, columns)
