@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Distinct labelled URLs that the trees are fitted to, roughly, at any size of the table.
 TRAIN_URLS = 20_000
+#: Of a rare verdict, at least so many examples are taken, or all there are.
+RARE_URLS = 2_000
 TREES, DEPTH = 10, 3
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "suffix_urls", "suffix_blocked")
 
@@ -76,25 +78,34 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, train_ur
 
     The verdict is the rule's where one fits and the trees' elsewhere. If the rules
     decide no URL of the table, the rest is allowed; if they give one verdict only, the
-    rest gets that one. Repeated URLs are learned from once.
+    rest gets that one. Repeated URLs are learned from once. Hosts fall into two halves, and an example
+    is told how its host's suffix fares in the other half only, so it never sees its own verdict.
     """
     urls = pages.select("page_id", "url")
     host, path = url_parts(F.col("url"))
     urls = urls.withColumns({"host": F.coalesce(host, F.lit("")), "path": F.coalesce(path, F.lit(""))})
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     urls = _spelling(urls.withColumns({"rule": rule, "_known": verdict}))
+    urls = urls.withColumn("_half", F.pmod(F.xxhash64("host"), F.lit(2)))
     blocked = (F.col("_known") == "block").cast("double")
-    suffixes = urls.groupBy("_suffix").agg(
-        F.log1p(F.count(F.lit(1))).alias("suffix_urls"), ((F.coalesce(F.sum(blocked), F.lit(0)) + 1) / (F.count("_known") + 2)).alias("suffix_blocked")
+    known = urls.select("url", "_suffix", "_half", "_known").distinct().groupBy("_suffix").agg(
+        F.log1p(F.count(F.lit(1))).alias("suffix_urls"),
+        *[F.struct(F.count(F.when(F.col("_half") == half, F.col("_known"))).alias("n"),
+                   F.coalesce(F.sum(F.when(F.col("_half") == half, blocked)), F.lit(0.0)).alias("blocked")).alias(f"_in_{half}") for half in (0, 1)],
     )
-    examples = urls.where("_known is not null").select("url", *FEATURES[:-2], "_suffix", blocked.alias("label")).distinct()
+    share_of = lambda n, bad: (bad + 1) / (n + 2)
+    examples = urls.where("_known is not null").select("url", *FEATURES[:-2], "_suffix", "_half", blocked.alias("label")).distinct()
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    rows = urls.join(suffixes, "_suffix", "left")
+    rows = urls.join(known, "_suffix", "left").withColumn(
+        "suffix_blocked", share_of(F.col("_in_0.n") + F.col("_in_1.n"), F.col("_in_0.blocked") + F.col("_in_1.blocked")))
     if len(sizes) < 2:
         only = "block" if 1.0 in sizes else "allow"
         return rows.select("page_id", "host", "path", "rule", F.coalesce("_known", F.lit(only)).alias("verdict"))
-    share = train_urls / sum(sizes.values())
-    chosen = examples.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30)).join(suffixes, "_suffix")
+    taken = {label: max(train_urls / sum(sizes.values()), RARE_URLS / size) for label, size in sizes.items()}
+    share = F.when(F.col("label") == 1.0, taken[1.0]).otherwise(taken[0.0])
+    other = F.when(F.col("_half") == 0, F.col("_in_1")).otherwise(F.col("_in_0"))
+    chosen = examples.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30)).join(known, "_suffix").withColumn(
+        "suffix_blocked", share_of(other["n"], other["blocked"]))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     trees = GBTClassifier(
         featuresCol="_features", labelCol="label", predictionCol="_blocked", maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1

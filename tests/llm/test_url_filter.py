@@ -41,6 +41,21 @@ def test_trees_follow_the_spelling(spark):
     assert found[5000] == "block" and found[5001] == "allow"
 
 
+def test_trees_learn_what_holds_for_other_hosts(spark):
+    """Made-up URLs, each on a host of its own. Digits tell the verdict in nine of ten examples, the host's suffix in none.
+
+    The endings have the same letters, so that length and entropy don't give them away.
+    """
+    digits, words = (lambda i: f"{i * 7919:09d}{i:09d}"), (lambda i: f"about-us/{chr(97 + i % 26)}")
+    rules = [uf.Rule("block", "abc", "/"), uf.Rule("allow", "bca", "/")]
+    rows = [(i, f"http://s{i}.abc/{(words if i % 10 == 0 else digits)(i)}") for i in range(400)]
+    rows += [(1000 + i, f"http://s{i}.bca/{(digits if i % 10 == 0 else words)(i)}") for i in range(400)]
+    rows += [(5000 + i, f"http://s{i}.cab/{(digits if i % 2 else words)(i)}") for i in range(200)]
+    verdicts = {r.page_id: r.verdict for r in uf.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    right = sum(verdicts[5000 + i] == ("block" if i % 2 else "allow") for i in range(200))
+    assert right >= 190
+
+
 def test_one_kind_of_example_or_none(spark):
     pages = spark.createDataFrame([(1, "http://a.com/de/"), (2, "http://a.net/")], "page_id long, url string")
     assert {r.verdict for r in uf.judge_urls(pages).collect()} == {"block"}
