@@ -15,6 +15,7 @@ import heapq
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelspark.llm.numbering import SLICES, with_offsets
-from panelspark.llm.shared import documents, on_workers, tokenizer_file
+from panelspark.llm.shared import documents, on_workers, text_blocks, tokenizer_file
 from panelspark.session import stored_step
 
 #: Tokens in a window, and the id that ends every document.
@@ -36,8 +37,11 @@ TOKENIZER = "word_bpe_49k.json"
 LEAST_SHARE = 64
 #: Tokens that a small source is owed before its turn comes.
 TURN = 64
-#: Distinct words whose ids a task keeps.
-CACHE_WORDS = 250_000
+#: Distinct words whose ids a worker keeps, give or take those of one block of texts.
+CACHE_WORDS = 150_000
+
+#: A control character that stands between words that are encoded together.
+MARK = "\x02"
 
 #: White space on which Python and tokenizers may differ; texts with it are encoded whole.
 _UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -47,41 +51,72 @@ PIECES = (
 )
 
 
+def _stretches(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Indices of all elements of the stretches that begin at ``first``, one stretch after the other."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class WordEncoder:
     """Token ids of texts, for tokenizers that never join what white space separates.
 
-    Words recur, so each is encoded once and looked up from then on.
+    Words recur, so each is encoded once and looked up from then on. When there are too many, the half that was
+    used most is kept. New words are encoded many at a time, with a control character between them whose id tells them apart.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.first, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+        self.first, self.size, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        mark = self._plain([MARK])[0]
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        kept = np.argsort(-self.uses, kind="stable")[:CACHE_WORDS // 2]
+        words = list(self.place)
+        self.place = {words[old]: new for new, old in enumerate(kept.tolist())}
+        self.ids = self.ids[_stretches(self.first[kept], self.size[kept])]
+        self.size, self.uses = self.size[kept], self.uses[kept] // 2
+        self.first = np.cumsum(self.size) - self.size
+
+    def _learn(self, words: list[str]) -> None:
+        alone = [w for w in words if self.mark is None or MARK in w]
+        together = words if not alone else [w for w in words if self.mark is not None and MARK not in w]
+        self.place.update(zip(chain(together, alone), range(len(self.place), len(self.place) + len(words))))
+        ids, sizes = [self.ids], [self.size]
+        for at in range(0, len(together), 100):
+            found = np.array(self._plain([f" {MARK} ".join([*together[at:at + 100], ""])])[0], np.uint32)
+            ends = np.flatnonzero(found == self.mark)
+            ids.append(found[found != self.mark])
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+        for own in self._plain(alone):
+            ids.append(np.array(own, np.uint32))
+            sizes.append(np.array([len(own)]))
+        self.ids, self.size = np.concatenate(ids), np.concatenate(sizes)
+        self.first = np.cumsum(self.size) - self.size
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [[t] if _UNUSUAL_SPACE.search(t) else t.split() for t in texts]
         if len(self.place) > CACHE_WORDS:
-            self._clear()
+            self._forget()
         new = list(set().union(*words).difference(self.place))
         if new:
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            found = [
-                e.ids for first in range(0, len(new), 2000)
-                for e in self.tokenizer.encode_batch_fast(new[first:first + 2000], add_special_tokens=False)
-            ]
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
-            self.size = np.concatenate([self.size, size])
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()))
-        out = []
-        for own in words:
-            at = np.fromiter(map(self.place.__getitem__, own), np.int64, len(own))
-            size = self.size[at]
-            out.append(self.ids[np.repeat(self.first[at] - np.cumsum(size) + size, size) + np.arange(size.sum())])
-        return out
+            self._learn(new)
+        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
+        self.uses += np.bincount(at, minlength=len(self.uses))
+        size = self.size[at]
+        ends = np.append(0, np.cumsum(size))[np.cumsum([len(own) for own in words])]
+        return np.split(self.ids[_stretches(self.first[at], size)], ends[:-1])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with its words for the next tasks of a worker."""
+    return WordEncoder(path)
 
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -92,15 +127,14 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     on_workers(docs.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                ids = [np.append(i, np.uint32(END_ID)) for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("source"), pa.array([i.tobytes() for i in ids], pa.binary()),
-                     pa.array([len(i) for i in ids], pa.int64())], names=["doc_id", "source", "ids", "n"],
-                )
+        encoder = word_encoder(tokenizer)
+        for block in text_blocks(batches):
+            part = block.rows
+            ids = [np.append(i, np.uint32(END_ID)) for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("source"), pa.array([i.tobytes() for i in ids], pa.binary()),
+                 pa.array([len(i) for i in ids], pa.int64())], names=["doc_id", "source", "ids", "n"],
+            )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(
         run, "doc_id long, source string, ids binary, n long"
@@ -195,7 +229,7 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
 
     One row per piece of a document: ``start`` and ``length`` in its document, a checksum
     of its ids, ``doc_tokens``, the window ``sequence_id`` and the ``offset`` there. All windows are full
-    but the last. A null source is a source of its own; an empty table gives no rows. The
+    but the last. A null source counts as the empty name; an empty table gives no rows. The
     totals of all sources must fit into the memory of a task.
     """
     named = tokens.select("doc_id", "ids", "n", F.coalesce("source", F.lit("")).alias("source"))

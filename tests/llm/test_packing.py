@@ -47,6 +47,17 @@ def check(rows, ids: dict[int, list[int]], window: int) -> None:
             assert at == sizes[key]
 
 
+def test_words_that_are_kept_and_words_with_the_mark(tokenizer, monkeypatch):
+    """Made-up words come back after others were forgotten; some hold the character that stands between new words."""
+    monkeypatch.setattr(pk, "CACHE_WORDS", 40)
+    encoder, whole = pk.WordEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    rng = random.Random(3)
+    for turn in range(30):
+        texts = [" ".join(f"Wört{int(rng.expovariate(0.05))}'s" for _ in range(30)), "", f"a\x02 \x02 \x02b{turn} c", "don't 'tis ΑΣ, İx e\u0301"]
+        assert [i.tolist() for i in encoder.encode(texts)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+        assert len(encoder.place) == len(encoder.size) == len(encoder.uses)
+
+
 def test_report_on_sample_tables(spark, odd_dir, tokenizer):
     whole = Tokenizer.from_file(tokenizer)
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
