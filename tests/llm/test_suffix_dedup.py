@@ -52,6 +52,16 @@ def test_spans_equal_a_direct_search(spark, make_docs, parts, monkeypatch):
         assert keep.tolist() == [not g for g in gone], i
 
 
+def test_slices_share_out_all_stretches(make_docs):
+    """What is exchanged at once is a part of the stretches, and no stretch is lost or found twice."""
+    batch = make_docs(made_up_texts()).toArrow().combine_chunks().to_batches()
+    rows = lambda found: [tuple(r.values()) for b in found for r in b.to_pylist()]
+    slices = [rows(sd._stretches_of(i)(batch)) for i in range(sd.SLICES)]
+    everything = rows(sd._stretches(batch))
+    assert sorted(map(str, sum(slices, []))) == sorted(map(str, everything))
+    assert max(map(len, slices)) < 0.6 * len(everything)
+
+
 def test_report_on_sample_tables(spark, odd_dir):
     rows = sd.repeated_byte_report(spark, odd_dir).collect()
     docs = sorted(spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect())
