@@ -29,6 +29,11 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def tasks_for(stored: DataFrame, rows: int = 50_000) -> int:
+    """How many tasks a table needs if each is to get about ``rows`` rows; counting a stored table reads no column."""
+    return max(1, -(-stored.count() // rows))
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],

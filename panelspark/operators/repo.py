@@ -148,23 +148,30 @@ def on_time(t: DataFrame) -> DataFrame:
     return t.where(F.col("report_ts") <= F.col("trade_ts") + F.expr(f"INTERVAL {LATE_AFTER}"))
 
 
-def open_positions(raw: DataFrame) -> DataFrame:
+def open_positions(raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """Open trades and the amounts received and delivered per dealer and calendar day.
 
     A trade is open from its ``start_date`` for ``tenor_days`` days. Trades of one dealer, start
     and tenor are summed before they are spread over days, so the rows made depend on the
-    calendar and not on the number of trades.
+    calendar and not on the number of trades. They are dealt to ``tasks`` by dealer and month before that, so
+    that a task holds few dealers' days; without a number Spark chooses one.
     """
-    counted = raw.select(
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+    counted = (raw.repartition(tasks, "trade_id") if tasks else raw).select(
         "trade_id", "dealer_id", "start_date", "tenor_days", normalized_direction().alias("trade_direction"), "start_leg_amount"
     ).where(F.col("trade_direction").isin(*DIRECTIONS) & (F.col("tenor_days") > 0)).distinct()
     amount = {d: F.sum(F.when(F.col("trade_direction") == d, F.coalesce("start_leg_amount", F.lit(0.0))).otherwise(0.0)) for d in DIRECTIONS}
     started = counted.groupBy("dealer_id", "start_date", "tenor_days").agg(
         F.count(F.lit(1)).alias("n_open"), amount["RECEIVED"].alias("received"), amount["DELIVERED"].alias("delivered"))
     last = F.date_add("start_date", F.col("tenor_days") - 1)
-    return started.withColumn("day", F.explode(F.sequence("start_date", last))).groupBy("dealer_id", "day").agg(
+    months = started.withColumn("_last", last).withColumn("_month", F.explode(F.sequence(
+        F.trunc("start_date", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH"))))
+    days = F.sequence(F.greatest("start_date", "_month"), F.least("_last", F.last_day("_month")))
+    return dealt(months, "dealer_id", "_month").withColumn("day", F.explode(days)).groupBy("dealer_id", "_month", "day").agg(
         *[F.sum(c).alias(c) for c in ("n_open", "received", "delivered")]
-    ).withColumn("net", F.col("received") - F.col("delivered"))
+    ).drop("_month").withColumn("net", F.col("received") - F.col("delivered"))
 
 
 def fifo_matches(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import repo as R
+from panelspark.operators.ordered import tasks_for
 from panelspark.operators.sketch import weighted_rank_summary
 from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
@@ -168,7 +169,8 @@ def approx_distinct_dealers_by_day(spark: SparkSession, data_dir: str) -> DataFr
 
 def dealer_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open repo book of every dealer on every calendar day."""
-    return R.open_positions(read_table(spark, data_dir, "repo_trades"))
+    reports = read_table(spark, data_dir, "repo_trades")
+    return R.open_positions(reports, tasks_for(reports))
 
 
 def repo_fifo_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,7 @@ def test_open_positions_cover_the_tenor_and_count_repeats_once(spark):
     rows = [(1, 5, friday, 1, " received ", 10.0), (1, 5, friday, 1, " received ", 10.0), (2, 5, friday, 2, "DELIVERED", None),
             (3, 5, friday, 2, "DELIVERED", 4.0), (4, 5, friday, 3, None, 1.0), (5, 5, friday, 0, "RECEIVED", 1.0)]
     raw = spark.createDataFrame(rows, "trade_id long, dealer_id long, start_date date, tenor_days int, trade_direction string, start_leg_amount double")
+    assert open_positions(raw, 3).rdd.getNumPartitions() == 3, "the caller decides how few days a task holds"
     assert sorted(map(tuple, open_positions(raw).collect())) == [(5, friday, 3, 10.0, 4.0, 6.0), (5, D(2020, 1, 4), 2, 0.0, 4.0, -4.0)]
 
 
