@@ -9,6 +9,7 @@ through the skew-safe running totals in :mod:`panelspark.operators.ordered`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -218,12 +219,28 @@ def trailing_median(t: DataFrame, days: int = 5) -> DataFrame:
         F.when(F.col("_nth") >= days, F.col("quantile")).alias("median_rate"))
 
 
-def trades_by_frequency(raw: DataFrame, frequencies: Sequence[str]) -> DataFrame:
-    """Number and amount of trades per period of every frequency; see :func:`~panelspark.functions.calendar.period_label`."""
-    labels = [F.struct(F.lit(f).alias("frequency"), cal.period_label("trade_ts", f).cast("timestamp_ntz").alias("period")) for f in frequencies]
-    return raw.select("trade_id", "trade_ts", "start_leg_amount").dropDuplicates(["trade_id"]).select(
-        F.explode(F.array(*labels)).alias("_p"), "start_leg_amount"
-    ).groupBy("_p.frequency", "_p.period").agg(F.count(F.lit(1)).alias("n_trades"), F.sum("start_leg_amount").alias("total_amount"))
+def trades_by_frequency(raw: DataFrame, frequencies: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Number and amount of trades per period of every frequency; see :func:`~panelspark.functions.calendar.period_label`.
+
+    Periods shorter than an hour can be as many as the trades. They are counted where the trades of their minute
+    are, in ``tasks`` tasks. Longer periods are summed up from minutes.
+    """
+    short = [f for f in frequencies if cal.ALIASES.get(f, f) in ("min", "s", "ms", "us")]
+    long = [f for f in frequencies if f not in short]
+
+    def periods(rows: DataFrame, time: str, names: Sequence[str], *by: str) -> DataFrame:
+        labels = [F.struct(F.lit(f).alias("frequency"), cal.period_label(time, f).cast("timestamp_ntz").alias("period")) for f in names]
+        return rows.withColumn("_p", F.explode(F.array(*labels))).groupBy(*by, "_p.frequency", "_p.period").agg(
+            F.sum("n_trades").alias("n_trades"), F.sum("total_amount").alias("total_amount")).drop(*by)
+
+    keys = lambda c: (tasks, c) if tasks else (c,)
+    counted = raw.select("trade_id", "trade_ts", "start_leg_amount").repartition(*keys("trade_id")).dropDuplicates(["trade_id"]).select(
+        "trade_ts", cal.period_label("trade_ts", "min").alias("_minute"), F.lit(1).cast("long").alias("n_trades"),
+        F.col("start_leg_amount").alias("total_amount")).repartition(*keys("_minute"))
+    minutes = counted.groupBy("_minute").agg(F.sum("n_trades").alias("n_trades"), F.sum("total_amount").alias("total_amount"))
+    found = [periods(counted, "trade_ts", short, "_minute")] if short else []
+    found += [periods(minutes, "_minute", long)] if long else []
+    return reduce(DataFrame.unionByName, found)
 
 
 def daily_dealer_summaries(raw: DataFrame, log_size: int = 14) -> DataFrame:

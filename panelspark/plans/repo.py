@@ -185,7 +185,8 @@ def trailing_median_rate(spark: SparkSession, data_dir: str, days: int = 5) -> D
 
 def trades_by_frequency(spark: SparkSession, data_dir: str, frequencies: tuple[str, ...] = COUNTED_FREQUENCIES) -> DataFrame:
     """Number and amount of trades per calendar period, at the frequencies that the caller names."""
-    return R.trades_by_frequency(read_table(spark, data_dir, "repo_trades"), frequencies)
+    reports = read_table(spark, data_dir, "repo_trades")
+    return R.trades_by_frequency(reports, frequencies, tasks_for(reports))
 
 
 def distinct_dealers_by_span(spark: SparkSession, data_dir: str, spans: DataFrame | None = None, longest: int = max(SPAN_DAYS),

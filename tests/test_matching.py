@@ -205,5 +205,6 @@ def test_trades_are_counted_at_every_frequency(spark, sf0001):
     cut = saturday.replace
     assert got == {k: dt.datetime(2020, *v) for k, v in midnight.items()} | {
         "H": cut(minute=0, second=0, microsecond=0), "T": cut(second=0, microsecond=0), "S": cut(microsecond=0), "L": cut(microsecond=123000), "U": saturday}
+    assert R.trades_by_frequency(raw, ["us"], 3).rdd.getNumPartitions() == 3, "short periods are counted where their trades are"
     sums = rp.trades_by_frequency(spark, sf0001).groupBy("frequency").agg(F.sum("n_trades").alias("n")).collect()
     assert len(sums) == 20 and len({r.n for r in sums}) == 1
