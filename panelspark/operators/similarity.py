@@ -13,6 +13,9 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that may share the names with one three-letter string.
+SHARES = 8
+
 #: Upper-case Latin letters with accents, and the letter below each.
 _ACCENTED = {c: base for c in map(chr, range(0x80, 0x2130)) if c.isupper() and (base := unicodedata.normalize("NFD", c)[0]).isascii()}
 
@@ -30,6 +33,12 @@ def trigrams(name: Column) -> Column:
     return F.when(F.length(name) >= 3, F.array_distinct(every)).otherwise(F.array())
 
 
+def dealt(grams: DataFrame, share: Column) -> DataFrame:
+    """Deal names to tasks by string and share, since a few short rows that meet in one task can make very many pairs."""
+    tasks = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return grams.withColumn("_share", share).repartition(tasks, "gram", "_share")
+
+
 def similar_names(left: DataFrame, right: DataFrame, percent: int = 70) -> DataFrame:
     """``left_name``, ``right_name`` and ``score`` of all distinct names at least ``percent`` alike.
 
@@ -47,8 +56,10 @@ def similar_names(left: DataFrame, right: DataFrame, percent: int = 70) -> DataF
         return ordered.select(F.col("name").alias(f"{side}_name"), F.col("size").alias(f"_{side}"), F.explode(first).alias("_f")).select(
             f"{side}_name", f"_{side}", "_f.gram")
 
+    ones = dealt(rarest(each[0], "left"), F.pmod(F.hash("left_name"), F.lit(SHARES)))
+    others = dealt(rarest(each[1], "right"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     close = 100 * F.least("_left", "_right") >= percent * F.greatest("_left", "_right")
-    met = rarest(each[0], "left").join(rarest(each[1], "right"), "gram").where(close).select("left_name", "right_name", "_left", "_right").distinct()
+    met = ones.join(others, ["gram", "_share"]).where(close).select("left_name", "right_name", "_left", "_right").distinct()
     both = met.withColumn("_both", F.size(F.array_intersect(trigrams(F.col("left_name")), trigrams(F.col("right_name")))))
     either = F.col("_left") + F.col("_right") - F.col("_both")
     return both.where(100 * F.col("_both") >= percent * either).select("left_name", "right_name", (F.col("_both") / either).alias("score"))

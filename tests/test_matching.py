@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators import repo as R
+from panelspark.operators import similarity
 from panelspark.operators.similarity import plain_name, similar_names
 from panelspark.operators.timeline import security_timeline
 from panelspark.plans import repo as rp, studies as su
@@ -41,6 +42,12 @@ def test_names_lose_accents_case_and_punctuation(spark):
     assert [r[0] for r in rows] == [plainly(n) for n in names] == ["SOCIETE GENERALE S A", "ANGSTROM AB", "STRASSE 7", "ETUDE", "", ""]
 
 
+def test_names_with_one_string_are_shared_by_tasks(spark):
+    names = spark.range(1000).select(F.col("id").alias("left_name"), F.lit("ABC").alias("gram"))
+    places = similarity.dealt(names, F.pmod(F.hash("left_name"), F.lit(similarity.SHARES))).select(F.spark_partition_id()).distinct()
+    assert places.count() > 2
+
+
 def test_similar_names_equal_all_pairs(spark):
     words = ["NORTHERN", "NORTH", "STEEL", "STEELS", "HOLDING", "HOLDINGS", "AB", "CO"]
     names = [" ".join(words[(i * k + j) % 8] for j in range(1 + i % 3)) for i in range(40) for k in (1, 3, 5)] + ["AB", "ABC", "", "AAAAAA"]
