@@ -39,27 +39,28 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column | str],
     measures: Mapping[str, Column | str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``_cum_<m>`` (running total through the row) and ``_tot_<m>`` per group.
 
     ``order`` must be a total order within each group, otherwise rows tied on it
-    get an arbitrary split of their running total.
+    get an arbitrary split of their running total. ``tasks`` is the number of ranges, by default Spark's.
     """
     by = list(by)
     order_cols = [_as_col(o) for o in order]
     base = df.withColumns({f"_m_{name}": _as_col(expr) for name, expr in measures.items()})
-    return _running_by_range(base, by, order_cols, list(measures))
+    return _running_by_range(base, by, order_cols, list(measures), tasks)
 
 
 def _finish(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[f"_m_{n}" for n in names])
 
 
-def _running_by_range(base: DataFrame, by: list[str], order: list[Column], names: list[str]) -> DataFrame:
+def _running_by_range(base: DataFrame, by: list[str], order: list[Column], names: list[str], tasks: int | None) -> DataFrame:
     spark = base.sparkSession
     checkpoint_dir(spark)
     ranged = (
-        base.repartitionByRange(*[F.col(b).asc_nulls_last() for b in by], *order)
+        base.repartitionByRange(*([tasks] if tasks else []), *[F.col(b).asc_nulls_last() for b in by], *order)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -76,6 +77,8 @@ def _running_by_range(base: DataFrame, by: list[str], order: list[Column], names
     for b in by:
         cond = cond & F.col(b).eqNullSafe(F.col(f"_o_{b}"))
     joined = ranged.join(offsets, cond, "inner")
+    if tasks:
+        joined = joined.repartition(tasks, "_pid")
     within = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumns({f"_cum_{n}": F.col(f"_off_{n}") + F.sum(f"_m_{n}").over(within) for n in names})
     drop = ["_pid", "_o_pid", *[f"_o_{b}" for b in by], *[f"_off_{n}" for n in names]]

@@ -198,11 +198,11 @@ def fifo_matches(raw: DataFrame) -> DataFrame:
     )
 
 
-def trailing_median(t: DataFrame, days: int = 5) -> DataFrame:
+def trailing_median(t: DataFrame, days: int = 5, tasks: int | None = None) -> DataFrame:
     """Amount-weighted median rate per collateral type over all trades of its last ``days`` trading days.
 
     Each trade counts on its own and the next few days with trades of its type. Equal rates and amounts are
-    collapsed before they are ordered. ``median_rate`` is NULL until a type has had ``days`` days.
+    collapsed before they are ordered, in ``tasks`` tasks. ``median_rate`` is NULL until a type has had ``days`` days.
     """
     known = t.select("collateral_type", trade_day().alias("_day"), nan_to_null("rate").alias("rate"), nan_to_null("start_leg_amount").alias("amount"))
     order = Window.partitionBy("collateral_type").orderBy("_day")  # a row per day
@@ -211,8 +211,10 @@ def trailing_median(t: DataFrame, days: int = 5) -> DataFrame:
         F.array_compact(F.array("_day", *[F.lead("_day", i).over(order) for i in range(1, days)])).alias("_days"))
     same = F.col("collateral_type").eqNullSafe(F.col("_type")) & (F.col("_day") == F.col("_on"))
     counts = calendar.select(F.col("collateral_type").alias("_type"), F.col("_day").alias("_on"), "_days")
-    spread = known.where("rate IS NOT NULL AND amount > 0").join(counts, same).select("collateral_type", F.explode("_days").alias("day"), "rate", "amount")
-    medians = weighted_quantiles(spread, "rate", "amount", (0.5,), ["collateral_type", "day"]).select(
+    used = known.where("rate IS NOT NULL AND amount > 0")
+    used = used.repartition(tasks, "rate", "amount") if tasks else used
+    spread = used.join(F.broadcast(counts), same).select("collateral_type", F.explode("_days").alias("day"), "rate", "amount")
+    medians = weighted_quantiles(spread, "rate", "amount", (0.5,), ["collateral_type", "day"], tasks=tasks).select(
         F.col("collateral_type").alias("_type"), F.col("day").alias("_on"), "quantile", "n")
     return calendar.join(medians, same, "left").select(
         "collateral_type", F.col("_day").alias("day"), F.coalesce("n", F.lit(0)).cast("long").alias("n_trades"),

@@ -106,6 +106,7 @@ def weighted_quantiles(
     qs: Sequence[float],
     by: Sequence[str] = (),
     old_style: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Exact weighted quantiles per group, long format ``(*by, q, quantile, n)``.
 
@@ -113,7 +114,7 @@ def weighted_quantiles(
     row i sits at p_i = (S_i - w_i / 2) / W with S_i the running weight. The
     q-quantile interpolates linearly between the neighbouring positions and takes
     the first or last value outside [p_1, p_n]. ``n`` counts the rows used. Groups
-    without a qualifying row are absent. ``q`` must lie in [0, 1].
+    without a qualifying row are absent. ``q`` must lie in [0, 1]. ``tasks`` is as in :func:`running_totals`.
 
     With ``old_style`` the positions are first rescaled to run from 0 at the first
     row to 1 at the last; that equals evaluating the plain rule at
@@ -127,7 +128,7 @@ def weighted_quantiles(
     runs = _collapse(rows, by, [value, weight])
     cum = running_totals(
         runs, by, [F.col(value), F.col(weight)],
-        {"w": F.col(weight) * F.col("_copies"), "n": F.col("_copies")}
+        {"w": F.col(weight) * F.col("_copies"), "n": F.col("_copies")}, tasks
     )
     W = F.col("_tot_w")
     w = F.col(weight)

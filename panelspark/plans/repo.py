@@ -180,7 +180,9 @@ def repo_fifo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_median_rate(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
     """Amount-weighted median rate per collateral type over its last trading days."""
-    return R.trailing_median(_trades(spark, data_dir), days)
+    reports = read_table(spark, data_dir, "repo_trades")
+    tasks = tasks_for(reports)
+    return R.trailing_median(R.trades(reports.repartition(tasks, "trade_id")), days, tasks)
 
 
 def trades_by_frequency(spark: SparkSession, data_dir: str, frequencies: tuple[str, ...] = COUNTED_FREQUENCIES) -> DataFrame:

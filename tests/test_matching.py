@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import repo as R
 from panelspark.operators import similarity
+from panelspark.operators.ordered import running_totals
 from panelspark.operators.similarity import plain_name, similar_names
 from panelspark.operators.timeline import security_timeline
 from panelspark.plans import repo as rp, studies as su
@@ -163,6 +164,13 @@ def plain_median(rows):
     return r1 if after == 0 or p1 < 0.5 else r0 + (0.5 - p0) / (p1 - p0) * (r1 - r0)
 
 
+def test_the_caller_sets_the_number_of_ranges(spark):
+    rows = spark.range(100).select((F.col("id") % 2).alias("g"), "id")
+    totals = running_totals(rows, ["g"], ["id"], {"n": F.lit(1)}, tasks=3)
+    assert totals.rdd.getNumPartitions() == 3
+    assert {r._cum_n - r.id // 2 for r in totals.collect()} == {1}
+
+
 def test_trailing_median_equals_sorting_each_window(spark, odd_dir):
     by_day = defaultdict(lambda: defaultdict(dict))
     for r in TableSet(spark, odd_dir).repo_trades.collect():
