@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import corpus_pipeline as cp
 from panelspark.llm.near_dedup import near_duplicates
+from panelspark.session import checkpoint_dir
 
 
 def texts(docs) -> dict:
@@ -39,3 +41,11 @@ def test_stages_on_odd_rows(spark, odd_dir):
         before = after
     pieces = cp.STAGES[-1][1](spark, docs, odd_dir)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == before.keys()
+
+
+def test_a_run_removes_steps_that_were_read(spark, odd_dir, monkeypatch):
+    same = lambda spark, docs, data_dir: docs
+    monkeypatch.setattr(cp, "STAGES", [("read-step", same), ("needed-step", same), ("last", same)])
+    rows = cp.run(spark, odd_dir)
+    left = [name.rsplit("-", 1)[0] for name in os.listdir(checkpoint_dir(spark).removeprefix("file:") + "/steps")]
+    assert "read-step" not in left and left.count("needed-step") == 1 and rows.count() > 0
