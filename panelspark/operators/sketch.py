@@ -10,9 +10,10 @@ are then unioned per group: the understatement adds up to less than
 sum(T) / K = W / K, a share of 1 / K of the group's weight, however the rows
 were spread.
 
-Only the summaries (at most K + 1 points of a group in ``CHUNK_ROWS`` rows) are shuffled, so a
-group holding a third of the table costs no more network than a small one. The
-per-task step is vectorised NumPy over Arrow batches inside Spark tasks.
+Rows of a group are brought together first, a large group in several tasks, as a task can
+only shorten a group that it holds many rows of. What is ordered afterwards are the
+summaries (at most K + 1 points of a group in ``CHUNK_ROWS`` rows). All groups of a chunk are
+summarised at once with NumPy, so many small groups cost no more than a few large ones.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 
 #: Rows that are summarised together, and the most that a task holds.
@@ -33,28 +34,19 @@ CHUNK_ROWS = 500_000
 
 def weighted_rank_summary(df: DataFrame, value: str, weight: str, by: Sequence[str], rank_error: float,
                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Summaries ``(*by, value, mass)`` with weight-rank error below ``rank_error``.
+    """Summaries ``(*by, value, mass, n)`` with weight-rank error below ``rank_error``.
 
     Rows with a NULL value or a non-positive weight are ignored. Summing ``mass``
-    per group gives the exact total weight.
+    per group gives the exact total weight, and summing ``n`` the number of rows.
     """
     by = list(by)
     k = int(math.ceil(1.0 / rank_error))
     out_schema = StructType(
-        [df.schema[b] for b in by] + [StructField(value, DoubleType()), StructField("mass", DoubleType())]
+        [df.schema[b] for b in by] + [StructField(value, DoubleType()), StructField("mass", DoubleType()), StructField("n", LongType())]
     )
 
     # Defined inside so that the task function ships by value and workers need
     # only NumPy and pandas, not this package.
-    def kept_points(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.lexsort((weights, values))
-        v, w = values[order], weights[order]
-        c = np.cumsum(w)
-        thresholds = c[-1] * np.arange(1, k + 1) / k
-        idx = np.minimum(np.searchsorted(c, thresholds, side="left"), len(c) - 1)
-        idx = np.unique(np.append(idx, len(c) - 1))
-        return v[idx], np.diff(np.concatenate(([0.0], c[idx])))
-
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames, rows = [], 0
         for batch in batches:
@@ -69,16 +61,22 @@ def weighted_rank_summary(df: DataFrame, value: str, weight: str, by: Sequence[s
             yield summary(pd.concat(frames, ignore_index=True))
 
     def summary(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        groups = pdf.groupby(by, dropna=False, sort=False) if by else [((), pdf)]
-        for key, g in groups:
-            vals, mass = kept_points(g[value].to_numpy(dtype=float), g[weight].to_numpy(dtype=float))
-            part = pd.DataFrame({value: vals, "mass": mass})
-            keys = key if isinstance(key, tuple) else (key,)
-            for b, kv in zip(by, keys):
-                part[b] = kv
-            parts.append(part)
-        return pd.concat(parts, ignore_index=True)[[*by, value, "mass"]]
+        group = pdf.groupby(by, dropna=False, sort=False).ngroup().to_numpy() if by else np.zeros(len(pdf), np.int64)
+        order = np.lexsort((pdf[weight].to_numpy(), pdf[value].to_numpy(), group))
+        pdf, group = pdf.iloc[order], group[order]
+        running = pdf[weight].groupby(group).cumsum().to_numpy()
+        last = np.append(group[1:] != group[:-1], True)
+        first = np.append(True, last[:-1])
+        total = running[last][group]
+        # how many of the thresholds j * T / K a row's running weight has reached, despite rounding
+        reached = np.floor(running / total * k)
+        reached += total * (reached + 1) / k <= running
+        reached -= total * reached / k > running
+        kept = np.flatnonzero(last | (reached > np.where(first, 0, np.append(0, reached[:-1]))))
+        begins = np.append(True, group[kept][1:] != group[kept][:-1])
+        before = np.where(begins, 0.0, np.append(0.0, running[kept][:-1]))
+        out = pdf.iloc[kept][[*by, value]]
+        return out.assign(mass=running[kept] - before, n=np.diff(kept, prepend=-1))
 
-    return df.select(*by, F.col(value).cast("double").alias(value), F.col(weight).cast("double").alias(weight)).mapInPandas(
-        summarise, out_schema)
+    rows = df.select(*by, F.col(value).cast("double").alias(value), F.col(weight).cast("double").alias(weight))
+    return (rows.hint("rebalance", *by) if by else rows).mapInPandas(summarise, out_schema)

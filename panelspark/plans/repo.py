@@ -11,7 +11,7 @@ from panelspark.operators.sketch import weighted_rank_summary
 from panelspark.operators.timeseries import trailing_mean
 from panelspark.operators import weighted as WS
 from panelspark.operators.weighted import weighted_inverse_cdf, weighted_quantiles, weighted_std
-from panelspark.session import job_table
+from panelspark.session import job_table, stored_step
 from panelspark.sources.sinks import read_written, write_table
 from panelspark.sources.tables import read_table
 
@@ -106,17 +106,16 @@ def approx_weighted_quantiles(spark: SparkSession, data_dir: str, rank_error: fl
     """Dealer rate quartiles within a weighted rank error, from mergeable summaries.
 
     Tasks summarise trades per dealer (at most 1 / ``rank_error`` points for every
-    chunk of rows), only the summaries are shuffled, and the smallest summary rate whose
+    chunk of rows), only the stored summaries are ordered, and the smallest summary rate whose
     cumulative amount share reaches q is returned. That rate is an observed trade
     rate; the share of amount strictly below it exceeds q by less than
     ``rank_error`` and the share at or below it is at least q. The points of a large
     dealer are ordered by several tasks. ``n_trades`` is an exact count.
     """
     t = _trades(spark, data_dir)
-    summary = weighted_rank_summary(t, "rate", "start_leg_amount", ["dealer_id"], rank_error)
+    summary = stored_step(weighted_rank_summary(t, "rate", "start_leg_amount", ["dealer_id"], rank_error), "rank-summaries")
     qs = weighted_inverse_cdf(summary, "rate", "mass", QUARTILES, ["dealer_id"])
-    counts = t.where(F.col("rate").isNotNull() & (F.col("start_leg_amount") > 0)).groupBy("dealer_id").agg(
-        F.count(F.lit(1)).alias("_exact_n"))
+    counts = summary.groupBy("dealer_id").agg(F.sum("n").alias("_exact_n"))
     qs = qs.join(counts, "dealer_id", "left").select("dealer_id", "q", "quantile", F.col("_exact_n").alias("n"))
     return _per_dealer(_raw(spark, data_dir, "dealer_id"), qs)
 

@@ -80,3 +80,13 @@ def test_rank_summary_in_chunks_keeps_the_error_bound_and_the_weight(spark):
     for v, _ in kept:
         exact, summed = (sum(w for x, w in side if x <= v) for side in (weights, kept))
         assert 0 <= exact - summed < 0.05 * total
+
+
+def test_rank_summary_shortens_groups_that_lie_in_many_partitions(spark):
+    # Made-up rows: 50 groups of 400, a few of each in every partition.
+    rows = spark.range(0, 20_000, 1, 40).selectExpr("id * 7919 % 20000 as i").repartition(40).selectExpr(
+        "i % 50 as g", "cast(i as double) as v", "cast(1 + i % 3 as double) as w")
+    kept = weighted_rank_summary(rows, "v", "w", ["g"], 0.05).groupBy("g").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("n").alias("n"), F.sum("mass").alias("mass")).collect()
+    weights = {r.g: r.w for r in rows.groupBy("g").agg(F.sum("w").alias("w")).collect()}
+    assert len(kept) == 50 and all(r.points <= 21 and r.n == 400 and r.mass == weights[r.g] for r in kept)
