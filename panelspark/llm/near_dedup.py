@@ -36,6 +36,9 @@ SIMILARITY = 80
 #: kept for this, which are equal wherever the minima are.
 AGREEING = 75
 
+#: Rows of the map that tells which texts may be needed; each stands for 64 hashes.
+MAP_ROWS = 1 << 18
+
 _RNG = np.random.default_rng(7)
 _FACTOR = (_RNG.integers(0, 1 << 31, MINIMA) * 2 + 1).astype(np.uint32)
 _SHIFT = _RNG.integers(0, 1 << 32, MINIMA, dtype=np.uint64).astype(np.uint32)
@@ -152,10 +155,25 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     )
 
 
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents in ``ids``, which has each id once.
+
+    Few texts are needed, so the others are left out before any text is exchanged. Every task gets a map of the
+    needed ids' hashes for this. It has a fixed size; the texts that it lets through by chance go in the join.
+    """
+    hashed = F.xxhash64(F.col("doc_id").cast("long"))
+    row, bit = F.shiftrightunsigned(hashed, 6).bitwiseAND(F.lit(MAP_ROWS - 1)), hashed.bitwiseAND(F.lit(63)).cast("int")
+    needed = ids.select(row.alias("_row"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit")).groupBy("_row").agg(
+        F.bit_or("_bit").alias("_bits"))
+    likely = docs.withColumn("_row", row).join(F.broadcast(needed), "_row").where(F.getbit("_bits", bit) == 1).select(*docs.columns)
+    # Spark would move a semi join ahead of the map, and exchange all texts for it
+    return likely.join(ids, "doc_id").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
+
+
 def _shared_sizes(docs: DataFrame, signed: DataFrame, members: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``size`` of its set, and how many of its shingles another of ``members`` has too."""
     chosen = members.select("doc_id").distinct()
-    sets = docs.join(chosen, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
+    sets = _sets_of(docs, chosen, words)
     alone = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")
     ).where("doc_id = _last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_alone"))
@@ -195,8 +213,7 @@ def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, words: int) ->
         pairs.join(side("a"), "a").join(side("b"), "b").where(near & (agree >= AGREEING)).select("a", "b", "_na", "_nb"), "pairs"
     )
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id", "left_semi").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
-    sets = stored_step(sets, "sets")
+    sets = stored_step(_sets_of(docs, needed, words), "sets")
     full = likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_sa")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_sb")), "b"
     )

@@ -77,6 +77,18 @@ def test_report_on_sample_tables(spark, odd_dir):
         assert (r.n_shingles, r.component_id, r.kept) == (size, docs[first].doc_id, docs[first].doc_id == d.doc_id)
 
 
+def test_only_needed_texts_are_exchanged(spark, make_docs, monkeypatch):
+    """Also with a map so small that it lets most texts through."""
+    docs = make_docs([f"w{i} a b c d" for i in range(400)])
+    ids = spark.createDataFrame([(i,) for i in range(0, 400, 40)], "doc_id long")
+    for rows in (nd.MAP_ROWS, 1):
+        monkeypatch.setattr(nd, "MAP_ROWS", rows)
+        sets = nd._sets_of(docs, ids, 5)
+        assert sorted(r.doc_id for r in sets.collect()) == list(range(0, 400, 40))
+        plan = sets._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.index("Join Inner, (doc_id") < plan.index("getbit"), "texts are left out before the join with the ids"
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(200, 230)] + [(3, 229), (7, 7)]
