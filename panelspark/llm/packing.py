@@ -12,15 +12,15 @@ another, and deficits carry over from task to task.
 from __future__ import annotations
 
 import heapq
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,13 +38,15 @@ LEAST_SHARE = 64
 #: Tokens that a small source is owed before its turn comes.
 TURN = 64
 #: Distinct words whose ids a worker keeps, give or take those of one block of texts.
-CACHE_WORDS = 150_000
+CACHE_WORDS = 300_000
+#: Bytes of text whose words are looked up together.
+BLOCK_BYTES = 2 << 20
 
 #: A control character that stands between words that are encoded together.
 MARK = "\x02"
 
-#: White space on which Python and tokenizers may differ; texts with it are encoded whole.
-_UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: White space that only some tokenizers split at; texts with it are encoded whole.
+_UNUSUAL_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -60,7 +62,8 @@ class WordEncoder:
     """Token ids of texts, for tokenizers that never join what white space separates.
 
     Words recur, so each is encoded once and looked up from then on. When there are too many, the half that was
-    used most is kept. New words are encoded many at a time, with a control character between them whose id tells them apart.
+    used most is kept. A comma or full stop after a word is one of its own if the tokenizer splits there. New words are encoded many at a time. Where one ends follows from the lengths of its tokens
+    or, if those don't add up, from a control character between the words whose id tells them apart.
     """
 
     def __init__(self, path: str):
@@ -70,6 +73,17 @@ class WordEncoder:
         self.first, self.size, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         mark = self._plain([MARK])[0]
         self.mark = mark[0] if len(mark) == 1 else None
+        self.apart = "".join(c for c in ",." if self._splits(c))
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = self.tokenizer.get_vocab()
+        self.letters = np.zeros(max(tokens.values(), default=0) + 1, np.int64)
+        self.letters[list(tokens.values())] = [len(t.removesuffix(suffix)) for t in tokens]
+
+    def _splits(self, sign: str) -> bool:
+        """Whether the tokenizer takes a word and a sign after it as if there were a space between them."""
+        split = self.tokenizer.pre_tokenizer
+        return split is not None and [t for t, _ in split.pre_tokenize_str(f"word{sign}")] == ["word", sign] and (
+            self._plain([f"word{sign}"]) == self._plain([f"word {sign}"]))
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -82,16 +96,31 @@ class WordEncoder:
         self.size, self.uses = self.size[kept], self.uses[kept] // 2
         self.first = np.cumsum(self.size) - self.size
 
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words without the mark, one after the other, and how many each has."""
+        text = " ".join(words)
+        if text.isascii():  # other letters may change their length
+            found = np.array(self._plain([text])[0], np.uint32)
+            letters, ends = self.letters[found], np.cumsum([len(w) for w in words])
+            reached = np.cumsum(letters)
+            if letters.all() and letters.sum() == ends[-1] > 0:
+                last = np.searchsorted(reached, ends)
+                if (reached[last] == ends).all():
+                    return found, np.diff(last, prepend=-1)
+        found = np.array(self._plain([f" {MARK} ".join([*words, ""])])[0], np.uint32)
+        return found[found != self.mark], np.diff(np.flatnonzero(found == self.mark), prepend=-1) - 1
+
     def _learn(self, words: list[str]) -> None:
         alone = [w for w in words if self.mark is None or MARK in w]
         together = words if not alone else [w for w in words if self.mark is not None and MARK not in w]
+        together = sorted(together, key=str.isascii)
+        ascii_from = len(together) - sum(map(str.isascii, together))
         self.place.update(zip(chain(together, alone), range(len(self.place), len(self.place) + len(words))))
         ids, sizes = [self.ids], [self.size]
-        for at in range(0, len(together), 100):
-            found = np.array(self._plain([f" {MARK} ".join([*together[at:at + 100], ""])])[0], np.uint32)
-            ends = np.flatnonzero(found == self.mark)
-            ids.append(found[found != self.mark])
-            sizes.append(np.diff(ends, prepend=-1) - 1)
+        for at in chain(range(0, ascii_from, 100), range(ascii_from, len(together), 100)):
+            found, size = self._together(together[at:min(at + 100, ascii_from if at < ascii_from else len(together))])
+            ids.append(found)
+            sizes.append(size)
         for own in self._plain(alone):
             ids.append(np.array(own, np.uint32))
             sizes.append(np.array([len(own)]))
@@ -100,17 +129,31 @@ class WordEncoder:
         self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [[t] if _UNUSUAL_SPACE.search(t) else t.split() for t in texts]
+        column = pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(column, _UNUSUAL_SPACE)
+        column = pc.if_else(whole, "", column)
+        if self.apart:
+            column = pc.replace_substring_regex(column, rf"([A-Za-z])([{self.apart}])(\s|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(column)
+        found = words.flatten().dictionary_encode()
+        distinct, word = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
         if len(self.place) > CACHE_WORDS:
             self._forget()
-        new = list(set().union(*words).difference(self.place))
-        if new:
+        known = np.fromiter(map(self.place.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(known < 0)
+        if len(missing):
+            new = [distinct[i] for i in missing.tolist()]
             self._learn(new)
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
-        self.uses += np.bincount(at, minlength=len(self.uses))
+            known[missing] = [self.place[w] for w in new]
+        self.uses[known] += np.bincount(word, minlength=len(distinct))
+        at = known[word]
         size = self.size[at]
-        ends = np.append(0, np.cumsum(size))[np.cumsum([len(own) for own in words])]
-        return np.split(self.ids[_stretches(self.first[at], size)], ends[:-1])
+        ends = np.append(0, np.cumsum(size))[np.cumsum(words.value_lengths().to_numpy())]
+        ids = np.split(self.ids[_stretches(self.first[at], size)], ends[:-1])
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist()
+        for row, own in zip(rows, self._plain([texts[r] for r in rows])):
+            ids[row] = np.array(own, np.uint32)
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -128,7 +171,7 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, BLOCK_BYTES):
             part = block.rows
             ids = [np.append(i, np.uint32(END_ID)) for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
             yield pa.RecordBatch.from_arrays(

@@ -58,6 +58,26 @@ def test_words_that_are_kept_and_words_with_the_mark(tokenizer, monkeypatch):
         assert len(encoder.place) == len(encoder.size) == len(encoder.uses)
 
 
+def test_new_words_are_encoded_once_and_with_nothing_between(tokenizer, monkeypatch):
+    """Made-up words; only those with letters that may change their length need a mark."""
+    encoder, whole, seen = pk.WordEncoder(tokenizer), Tokenizer.from_file(tokenizer), []
+    plain = encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda texts: seen.extend(texts) or plain(texts))
+    words = [f"Word{i}'s,<{i}" for i in range(150)]
+    for texts in ([" ".join(words)], [" ".join(words[::-1]), "wörd word1's,<1"]):
+        assert [i.tolist() for i in encoder.encode(texts)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert sorted(w for t in seen for w in t.split() if t.isascii() and pk.MARK not in t) == sorted([*words, "word1's,<1"])
+    assert [t.split() for t in seen if pk.MARK in t] == [["wörd", pk.MARK]]
+
+
+def test_commas_and_full_stops_make_no_new_words(tokenizer):
+    """Invented text in which signs follow words, other signs and each other."""
+    encoder, whole = pk.WordEncoder(tokenizer), Tokenizer.from_file(tokenizer)
+    texts = ["one two", "one, two. One,two one., two.. One.", "six,\x0btwo,\ttwo. 1, é. e\u0301, <|endoftext|>. it's. 's, a.\n"]
+    assert [i.tolist() for i in encoder.encode(texts)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert "one" in encoder.place and not {"one,", "two.", "One."} & set(encoder.place)
+
+
 def test_report_on_sample_tables(spark, odd_dir, tokenizer):
     whole = Tokenizer.from_file(tokenizer)
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
