@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.shared import documents, on_workers, tokenizer_file
+from panelspark.llm.shared import documents, on_workers, release_memory, tokenizer_file
 from panelspark.session import stored_step
 
 #: Labelled documents per language that the model is fitted on, roughly, at any size of the table.
@@ -251,6 +251,8 @@ def detect(docs: DataFrame, model: Model | None) -> DataFrame:
                     beliefs = np.where(size > 0, share, 0.0)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names), pa.array(beliefs)],
                                                  names=[*part.schema.names, "lang_pred", "score"])
+        del scorer
+        release_memory()
 
     return kept.mapInArrow(run, schema)
 

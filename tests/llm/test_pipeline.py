@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline as cp
 from panelspark.llm.near_dedup import near_duplicates
+from panelspark.llm.shared import text_blocks
 from panelspark.session import checkpoint_dir
 
 
@@ -49,3 +53,18 @@ def test_a_run_removes_steps_that_were_read(spark, odd_dir, monkeypatch):
     rows = cp.run(spark, odd_dir)
     left = [name.rsplit("-", 1)[0] for name in os.listdir(checkpoint_dir(spark).removeprefix("file:") + "/steps")]
     assert "read-step" not in left and left.count("needed-step") == 1 and rows.count() > 0
+
+
+def test_workers_give_free_memory_back():
+    """Small pieces between which a few stay, as after a task whose results are kept."""
+    def resident() -> int:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    pieces = [np.ones(8000, np.uint8) for _ in range(20_000)]
+    kept = pieces[::100]
+    full = resident()
+    del pieces
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["made-up text"]})
+    assert len(list(text_blocks([batch]))) == 1 and len(kept) == 200
+    assert full - resident() > 100_000_000

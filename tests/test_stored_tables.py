@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from panelspark.plans import market, panel, repo
 from panelspark.plans.reference_sql import REPO_TRADES_INGEST_SQL, SECURITY_PANEL_SQL
+from panelspark.session import stored_step
 from panelspark.sources.tables import read_table
 from tests.compare import assert_same_rows, duck
 
@@ -48,3 +50,17 @@ def test_jobs_in_one_output_folder_stay_readable(spark, sf001, out_dir):
     rows = first.count()
     market.market_index_refresh(spark, sf001, out_dir=out_dir)
     assert first.agg(F.count("permno")).first()[0] == rows > 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    """Invented texts of 5 kB; the session's own setting comes back afterwards."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("words"), 1000).alias("text"))
+    stored = stored_step(texts.mapInArrow(sizes, "size long"), "sizes")
+    found = [r["size"] for r in stored.collect()]
+    assert sum(found) >= 15_000_000 and max(found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
