@@ -6,9 +6,9 @@ into bands of ``ROWS``; two linked sets agree on some band but for a chance of 5
 
 Equal sets are one class from the start, so exact copies never meet in pairs. Each
 band bucket then compares its members with one of them, the one that meets most others
-over all bands: among edited copies of a text, that text. Later only those members that
-ended up outside its component are compared with the rest of the bucket, unless too many
-of their shingles are in no other set for any link. A bucket of thousands of near copies
+over all bands: among edited copies of a text, that text. Members that ended up outside
+its component can still be linked with others of the bucket. Such pairs differ from most of the bucket
+in the same shingles, and are found by the rarest of these. A bucket of thousands of near copies
 therefore costs little more than one comparison each, and no link between components is lost. Candidates must pass a check on the minima before their texts
 are fetched and the full sets decide.
 """
@@ -16,7 +16,7 @@ are fetched and the full sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -139,14 +139,14 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     # all have been compared with the central document, so only members of different components can give a new link
     compared = placed.where("doc_id != pivot")
     mixed = compared.groupBy("band").agg(F.min("component").alias("_first"), F.max("component").alias("_last")).where("_first != _last")
-    others = stored_step(compared.join(mixed, "band", "left_semi"), "others")
     home = found.select(F.col("node").alias("pivot"), F.col("component").alias("_home"))
-    outside = stored_step(others.join(home, "pivot", "left").where(F.coalesce("_home", "pivot") != F.col("component")).select(
-        "band", "doc_id", "component"
-    ), "outside")
-    sizes = _shared_sizes(docs, signed, others, words)
-    later_links = _links(docs, firsts, _possible_pairs(outside, others.drop("pivot"), sizes), words)
-    drop_steps(meetings, members, others, outside, sizes)
+    others = compared.join(mixed, "band", "left_semi").select("pivot", "doc_id", "component").distinct().join(home, "pivot", "left").select(
+        "pivot", "doc_id", "component", (F.coalesce("_home", "pivot") != F.col("component")).alias("outside"))
+    others = stored_step(others, "others")
+    differing = _differences(docs, others, words)
+    later_pairs = _possible_pairs(differing)
+    later_links = _links(docs, firsts, later_pairs, words)
+    drop_steps(meetings, members, others, differing, later_pairs)
     found = components(links.unionByName(later_links))
 
     grouped = filled.join(classes, ["set_a", "set_b"]).join(found.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -170,36 +170,60 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return likely.join(ids, "doc_id").mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
 
 
-def _shared_sizes(docs: DataFrame, signed: DataFrame, members: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``size`` of its set, and how many of its shingles another of ``members`` has too."""
-    chosen = members.select("doc_id").distinct()
-    sets = _sets_of(docs, chosen, words)
-    alone = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last")
-    ).where("doc_id = _last").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_alone"))
-    return stored_step(signed.join(chosen, "doc_id", "left_semi").join(alone, "doc_id", "left").select(
-        "doc_id", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.coalesce("_alone", F.lit(0))).alias("shared")
-    ), "sizes")
+def _differences(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``members`` with ``differing``, the shingles in which a document differs from most others with the same ``pivot``.
 
-
-def _possible_pairs(outside: DataFrame, others: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of a bucket, in different components, that may be similar enough.
-
-    Two sets have no more in common than what each shares with any set. Edited copies have
-    shingles of their own, so most that missed the central document can't be linked with anything
-    as large as the smallest member, and leave before pairs are made.
+    That is, it lacks one that more than half of them have, or has another. ``weight`` tells how far it is from the usual set: two documents
+    are similar enough if their differences have at least the sum of their weights, over ``2 * (100 + SIMILARITY)``, in common.
+    """
+    sets = stored_step(members.join(_sets_of(docs, members.select("doc_id").distinct(), words), "doc_id"), "sets")
+    size = sets.groupBy("pivot").agg(F.count(F.lit(1)).alias("_size"))
+    usual = sets.select("pivot", F.explode("shingles").alias("_s")).groupBy("pivot", "_s").agg(F.count(F.lit(1)).alias("_uses")).join(
+        size, "pivot").where("2 * _uses > _size").groupBy("pivot").agg(F.collect_list("_s").alias("_usual"))
+    most = F.coalesce("_usual", F.array().cast("array<long>"))
+    differing = F.concat(F.array_except("shingles", most), F.array_except(most, "shingles"))
+    found = stored_step(sets.join(usual, "pivot", "left").withColumn("differing", differing).select(
+        *members.columns, "differing", ((100 + SIMILARITY) * F.size("differing") - (100 - SIMILARITY) * F.size("shingles")).alias("weight")
+    ), "differing")
+    drop_steps(sets)
+    return found
+
+
+def _possible_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` with the same pivot, in different components, that may be similar enough.
+
+    If the weights of two add up to no more than 0, both are linked with the one of least weight, and need no
+    pair of their own. All others that are linked have differences in common. With these ordered by rarity, such a pair already meets
+    in the first ones: of ``n`` shingles, ``k`` of which must be common, one of the first ``n - k + 1``. Few copies that were edited in
+    different places meet there.
     """
-    alike = lambda common, size, other: 100 * common >= SIMILARITY * (size + other - common)
-    members = others.join(sizes, "doc_id")
-    least = members.groupBy("band").agg(F.min("size").alias("_least"))
-    able = outside.join(sizes, "doc_id").join(least, "band").where(
-        alike(F.col("shared"), F.col("size"), F.greatest("_least", "shared"))
-    ).select("band", F.col("doc_id").alias("a"), F.col("component").alias("_ca"), F.col("size").alias("_na"), F.col("shared").alias("_sa"))
-    partners = members.select(
-        "band", F.col("doc_id").alias("b"), F.col("component").alias("_cb"), F.col("size").alias("_nb"), F.col("shared").alias("_sb"))
-    return able.join(partners, "band").where(
-        (F.col("_ca") != F.col("_cb")) & alike(F.least("_sa", "_sb"), F.col("_na"), F.col("_nb"))
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    unit = 2 * (100 + SIMILARITY)
+    each = members.select("pivot", "doc_id", F.explode("differing").alias("shingle"))
+    common = each.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    ordered = each.join(common, ["pivot", "shingle"]).groupBy("pivot", "doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("_shared"))
+    least = members.groupBy("pivot").agg(
+        F.min(F.when(F.col("outside"), F.col("weight"))).alias("_outside"), F.min(F.when(~F.col("outside"), F.col("weight"))).alias("_inside"))
+    ranked = stored_step(members.drop("differing").join(ordered, ["pivot", "doc_id"]).join(least, "pivot"), "ranked")
+
+    def first(rows: DataFrame, least_other: str, side: str) -> DataFrame:
+        needed = F.greatest(F.lit(1), F.ceil((F.col("weight") + F.col(least_other)) / unit)).cast("int")
+        shared = F.size("_shared")
+        return rows.select(
+            "pivot", F.col("doc_id").alias(side), F.col("component").alias(f"_c{side}"), F.col("weight").alias(f"_w{side}"),
+            shared.alias(f"_n{side}"), F.explode(F.slice("_shared", F.lit(1), F.greatest(shared - needed + 1, F.lit(0)))).alias("_s")
+        ).withColumn("shingle", F.col("_s.shingle")).drop("_s")
+
+    outside, inside = ranked.where("outside"), ranked.where("NOT outside")
+    able = (F.col("_ca") != F.col("_cb")) & (unit * F.least("_na", "_nb") >= F.col("_wa") + F.col("_wb"))
+    met = [first(outside, least_other, "a").join(first(others, "_outside", "b"), ["pivot", "shingle"]).where(able)
+           for others, least_other in ((inside, "_inside"), (outside, "_outside"))]
+    nearest = members.groupBy("pivot").agg(F.min(F.struct("weight", "doc_id", "component")).alias("_n"))
+    close = members.join(nearest, "pivot").where((F.col("weight") + F.col("_n.weight") <= 0) & (F.col("component") != F.col("_n.component")))
+    met.append(close.select(F.col("doc_id").alias("a"), F.col("_n.doc_id").alias("b")))
+    pairs = stored_step(reduce(DataFrame.unionByName, [m.select("a", "b") for m in met]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "possible")
+    drop_steps(ranked)
+    return pairs
 
 
 def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, words: int) -> DataFrame:

@@ -68,6 +68,24 @@ def test_copies_around_the_threshold_equal_all_pairs(make_docs):
     assert found == dict(enumerate(by_all_pairs(texts, 5))) and 2 < len({c for _, c in found.values()}) < 70
 
 
+def test_few_copies_below_the_threshold_are_paired(make_docs, monkeypatch):
+    """Invented copies of a page, each with three words of its own and without four others. Only the last two are linked."""
+    rng = random.Random(5)
+    page = [f"w{i}" for i in range(150)]
+    texts = [" ".join(page)]
+    for copy in range(200):
+        at = rng.sample(range(150), 7)
+        own = [f"own{copy}-{i}" if i in at[:3] else w for i, w in enumerate(page)]
+        texts.append(" ".join(w for i, w in enumerate(own) if i not in at[3:]))
+    texts.append(texts[-1] + " end")
+    compared, links = [], nd._links
+    monkeypatch.setattr(nd, "_links", lambda docs, signed, pairs, words: compared.append(pairs.count()) or links(docs, signed, pairs, words))
+    rows = nd.near_duplicates(make_docs(texts).repartition(4), 4).collect()
+    expected = by_all_pairs(texts, 4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == dict(enumerate(expected)) and expected[-1][1] == expected[-2][1]
+    assert len(compared) == 2 and compared[1] < len(texts) ** 2 / 20
+
+
 def test_report_on_sample_tables(spark, odd_dir):
     docs = sorted(spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect())
     expected = by_all_pairs([d.text for d in docs], 4)
